@@ -222,7 +222,7 @@ _DATE_TEXT = r"^[0-9]{8}$"
 
 def _yyyymmdd(text_col) -> F.Column:
     """A real calendar date from yyyyMMdd text, else null."""
-    return F.when(text_col.rlike(_DATE_TEXT), F.try_to_date(text_col, F.lit("yyyyMMdd")))
+    return F.when(text_col.rlike(_DATE_TEXT), F.try_to_date(text_col, "yyyyMMdd"))
 
 
 def service_days(calendar: DataFrame, exceptions: DataFrame) -> DataFrame:
