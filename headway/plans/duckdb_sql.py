@@ -549,3 +549,24 @@ STATEMENTS = {
     "check_unique": CHECK_UNIQUE_SQL,
     "check_foreign_keys": CHECK_FOREIGN_KEYS_SQL,
 }
+
+EXPORT_TYPES_SQL = f"""
+SELECT CAST(line_no AS BIGINT) AS line_no, stop_id, CAST(stop_code AS BIGINT) AS stop_code, stop_name,
+       CAST(CAST(lat AS VARCHAR) AS DOUBLE) AS lat, CAST(CAST(long AS VARCHAR) AS DOUBLE) AS long,
+       CAST(wheelchair AS BIGINT) AS wheelchair
+FROM ({CITY_STOPS_SQL})
+"""
+
+SAMPLE_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM (SELECT '{name}' AS table_name, line_no FROM ({sql}) ORDER BY line_no LIMIT 70000)"
+    for name, sql in (
+        ("city_routes", CITY_ROUTES_SQL),
+        ("city_shapes", CITY_SHAPES_SQL),
+        ("city_trips", CITY_TRIPS_SQL),
+        ("city_stops", CITY_STOPS_SQL),
+        ("city_stop_times", CITY_STOP_TIMES_SQL),
+    )
+)
+
+STATEMENTS["export_types"] = EXPORT_TYPES_SQL
+STATEMENTS["sample_tables"] = SAMPLE_TABLES_SQL

@@ -322,3 +322,61 @@ def foreign_key_violations(t: FeedTables, profile: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     t = FeedTables(spark, base_dir)
     return foreign_key_violations(t, PROFILE_CITY).unionByName(foreign_key_violations(t, PROFILE_REGIONAL))
+
+
+# ---------------------------------------------------------------- export and warehouse
+
+
+def export_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    from headway.operators.export import export_types as reduce_types
+
+    return reduce_types(FeedTables(spark, base_dir).city_stops)
+
+
+def sample_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    from headway.operators.export import sample_tables as cap_tables
+    from headway.schemas import SAMPLE_ROWS
+
+    t = FeedTables(spark, base_dir)
+    tables = {
+        "city_routes": t.city_routes,
+        "city_shapes": t.city_shapes,
+        "city_trips": t.city_trips,
+        "city_stops": t.city_stops,
+        "city_stop_times": t.city_stop_times,
+    }
+    return cap_tables(tables, SAMPLE_ROWS)
+
+
+def rebuild_city_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check and rebuild the city warehouse under a fresh folder of the shared checkpoint folder."""
+    from headway.plans import warehouse
+    from headway.session import new_run_dir
+
+    return warehouse.rebuild_city_warehouse(spark, FeedTables(spark, base_dir), new_run_dir(spark, "city-warehouse"))
+
+
+def rebuild_regional_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    from headway.plans import warehouse
+    from headway.session import new_run_dir
+
+    return warehouse.rebuild_regional_warehouse(
+        spark, FeedTables(spark, base_dir), new_run_dir(spark, "regional-warehouse")
+    )
+
+
+def export_full_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    from headway.plans.snapshot_export import city_export_tables, export_snapshot
+    from headway.session import new_run_dir
+
+    tables = city_export_tables(FeedTables(spark, base_dir))
+    return export_snapshot(spark, tables, new_run_dir(spark, "export-full"))
+
+
+def export_sample_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    from headway.plans.snapshot_export import city_export_tables, export_snapshot
+    from headway.schemas import SAMPLE_ROWS
+    from headway.session import new_run_dir
+
+    tables = city_export_tables(FeedTables(spark, base_dir))
+    return export_snapshot(spark, tables, new_run_dir(spark, "export-sample"), sample_rows=SAMPLE_ROWS)
