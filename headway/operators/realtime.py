@@ -31,20 +31,23 @@ FLAT_COLUMNS = (
 )
 
 
-def flatten_trip_updates(snapshots: DataFrame, dedupe: bool = True) -> DataFrame:
+def flatten_trip_updates(snapshots: DataFrame, dedupe: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per stop-time update of each entity that has a trip update with a trip.
 
     feed_ts is the poll time from the header, else the landing time in whole seconds. Absent ids
     read as '', an absent direction as 0 and an absent arrival as 0. With ``dedupe`` a snapshot
     landed twice under the same path gives its rows once (copies flatten to equal rows, so a
-    plain distinct suffices and pre-aggregates map-side).
+    plain distinct suffices and pre-aggregates map-side). ``keep`` carries further snapshot
+    columns (such as landed_at) through to every update row.
     """
     entities = snapshots.select(
+        *keep,
         "snapshot_path",
         F.coalesce(F.col("header.timestamp"), epoch_seconds("landed_at")).alias("feed_ts"),
         F.posexplode("entity").alias("entity_pos", "e"),
     ).where(F.col("e.trip_update").isNotNull() & F.col("e.trip_update.trip").isNotNull())
     updates = entities.select(
+        *keep,
         "snapshot_path",
         "feed_ts",
         "entity_pos",
@@ -54,6 +57,7 @@ def flatten_trip_updates(snapshots: DataFrame, dedupe: bool = True) -> DataFrame
         F.posexplode("e.trip_update.stop_time_update").alias("update_pos", "u"),
     )
     flat = updates.select(
+        *keep,
         "snapshot_path",
         F.col("feed_ts").cast("bigint").alias("feed_ts"),
         F.col("entity_pos").cast("int").alias("entity_pos"),

@@ -570,3 +570,100 @@ SAMPLE_TABLES_SQL = "\nUNION ALL\n".join(
 
 STATEMENTS["export_types"] = EXPORT_TYPES_SQL
 STATEMENTS["sample_tables"] = SAMPLE_TABLES_SQL
+
+
+def _render_sql(answered: str) -> str:
+    """Response documents from (request_id, is_array, pos, fields, status, arrival_times) rows."""
+    return f"""
+SELECT request_id,
+       '{{"response":' || CASE WHEN bool_or(is_array) THEN
+         '[' || coalesce(string_agg(CASE WHEN pos IS NOT NULL THEN
+           to_json(struct_pack(
+             transit_info := struct_pack(agency := agency, route_id := route_id,
+                                         trip_headsign := trip_headsign, stop_name := stop_name),
+             arrival_time := arrival_times, status := status)) END, ',' ORDER BY pos), '') || ']'
+         ELSE 'null' END || '}}' AS response
+FROM ({answered}) a GROUP BY request_id
+"""
+
+
+_MESSAGE_ROWS_CTES = """
+all_rows AS (
+  SELECT k.request_id, k.received_at, k.is_array, l.pos, l.agency, l.route_id, l.trip_headsign, l.stop_name
+  FROM kinds k LEFT JOIN lookups l ON k.request_id = l.request_id AND k.is_array
+),
+all_classified AS (
+  SELECT *, CASE
+      WHEN pos IS NULL OR agency IS NULL OR route_id IS NULL OR trip_headsign IS NULL OR stop_name IS NULL
+        OR agency NOT IN ('CTV', 'REG_BUS', 'REG_TRAIN') THEN 'invalid'
+      WHEN agency IN ('REG_BUS', 'REG_TRAIN') THEN 'unsupported_agency'
+      WHEN route_id IN (SELECT route_id FROM map_routes) THEN 'ok'
+      ELSE 'unknown_route' END AS status
+  FROM all_rows
+)"""
+
+ANSWER_REQUESTS_SQL = f"""WITH {_ANSWER_CTES}, {_MESSAGE_ROWS_CTES},
+full_answers AS (
+  SELECT c.*, CASE WHEN c.status = 'ok' THEN coalesce(b.arrivals, CAST([] AS BIGINT[])) END AS arrival_times
+  FROM all_classified c LEFT JOIN board b
+    ON c.route_id = b.route_id AND c.trip_headsign = b.trip_headsign AND c.stop_name = b.stop_name
+)
+{_render_sql("SELECT * FROM full_answers")}
+"""
+
+# Brute force: for every ok lookup and every map row of its (route, headsign, stop name), the winner
+# among that key's updates whose snapshot landed at or before the lookup's arrival.
+STREAM_REQUEST_ANSWERS_SQL = f"""WITH {_CITY_TIMETABLE_CTES},
+{_LOOKUP_CTES},
+map_routes AS (SELECT DISTINCT route_id FROM map),
+{_MESSAGE_ROWS_CTES},
+snaps AS (SELECT DISTINCT ON (snapshot_path) * FROM rt_snapshots),
+ents AS (
+  SELECT snapshot_path, landed_at,
+         coalesce(header['timestamp'], CAST(epoch_us(landed_at) // 1000000 AS BIGINT)) AS feed_ts,
+         unnest(entity) AS ent, generate_subscripts(entity, 1) - 1 AS entity_pos
+  FROM snaps
+),
+upds AS (
+  SELECT snapshot_path, landed_at, feed_ts, entity_pos, ent.trip_update.trip AS trip,
+         unnest(ent.trip_update.stop_time_update) AS u,
+         generate_subscripts(ent.trip_update.stop_time_update, 1) - 1 AS update_pos
+  FROM ents WHERE ent.trip_update IS NOT NULL AND ent.trip_update.trip IS NOT NULL
+),
+flat AS (
+  SELECT snapshot_path, landed_at, feed_ts, entity_pos, update_pos,
+         {_int("coalesce(trip.trip_id, '')")} AS trip_id, coalesce(trip.route_id, '') AS route_id,
+         coalesce(trip.direction_id, 0) AS direction_id, coalesce(u.stop_id, '') AS stop_id,
+         coalesce(u.arrival.time, 0) AS arrival_time
+  FROM upds
+),
+asked AS (SELECT * FROM all_classified WHERE status = 'ok'),
+candidates AS (
+  SELECT a.request_id, a.pos, m.trip_id, m.stop_id, m.stop_seq, m.direction_id, f.arrival_time,
+         epoch_us(a.received_at) // 1000000 AS now_s,
+         row_number() OVER (PARTITION BY a.request_id, a.pos, m.trip_id, m.trip_headsign, m.route_id, m.stop_name,
+                                         m.stop_id, m.stop_seq, m.direction_id, m.rowid_
+                            ORDER BY f.feed_ts DESC, f.entity_pos DESC, f.update_pos DESC, f.snapshot_path DESC) AS rn
+  FROM asked a
+  JOIN (SELECT *, row_number() OVER () AS rowid_ FROM map) m
+    ON a.route_id = m.route_id AND a.trip_headsign = m.trip_headsign AND a.stop_name = m.stop_name
+  JOIN flat f
+    ON f.trip_id = m.trip_id AND f.route_id = m.route_id AND f.direction_id = m.direction_id AND f.stop_id = m.stop_id
+   AND f.landed_at <= a.received_at
+),
+found AS (
+  SELECT request_id, pos, list_sort(list(arrival_time)) AS arrivals
+  FROM candidates WHERE rn = 1 AND arrival_time > now_s - 180 GROUP BY request_id, pos
+),
+full_answers AS (
+  SELECT c.*, CASE WHEN c.status = 'ok' THEN coalesce(f.arrivals, CAST([] AS BIGINT[])) END AS arrival_times
+  FROM all_classified c LEFT JOIN found f ON c.request_id = f.request_id AND c.pos = f.pos
+)
+{_render_sql("SELECT * FROM full_answers")}
+"""
+
+STATEMENTS["answer_requests"] = ANSWER_REQUESTS_SQL
+STATEMENTS["stream_request_answers"] = STREAM_REQUEST_ANSWERS_SQL
+STATEMENTS["stream_trip_updates"] = FLATTEN_TRIP_UPDATES_SQL
+STATEMENTS["stream_live_map"] = REFRESH_LIVE_MAP_SQL
+STATEMENTS["stream_arrival_board"] = NEXT_ARRIVALS_BOARD_SQL

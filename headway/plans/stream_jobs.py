@@ -61,3 +61,28 @@ def stream_arrival_board(spark: SparkSession, base_dir: str, now: int = BOARD_NO
     )
     query.awaitTermination()
     return read_board(spark, f"{run}/board")
+
+
+def answers_as_of_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Batch replay of the answer stream: every message answered from predictions landed by then."""
+    from headway.operators.asof import answer_as_of_arrival, prediction_intervals
+
+    t = FeedTables(spark, base_dir)
+    intervals = prediction_intervals(t.snapshots, t.map_keys)
+    return answer_as_of_arrival(t.parsed_messages, t.map_routes, t.trip_stop_map, intervals)
+
+
+def stream_request_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    from headway.operators.asof import prediction_intervals
+    from headway.streaming.answers import start_answer_stream
+
+    run = new_run_dir(spark, "answer-stream")
+    t = FeedTables(spark, base_dir)
+    schema = schema_of(spark, table_path(base_dir, REQUESTS_TABLE))
+    messages = landed_files(spark, base_dir, schema, name_glob=f"{REQUESTS_TABLE}.parquet")
+    intervals = prediction_intervals(t.snapshots, t.map_keys)
+    query = start_answer_stream(
+        messages, t.map_routes, t.trip_stop_map, intervals, f"{run}/answers", f"{run}/checkpoint", available_now=True
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{run}/answers").select("request_id", "response")
