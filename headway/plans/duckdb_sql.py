@@ -667,3 +667,10 @@ STATEMENTS["stream_request_answers"] = STREAM_REQUEST_ANSWERS_SQL
 STATEMENTS["stream_trip_updates"] = FLATTEN_TRIP_UPDATES_SQL
 STATEMENTS["stream_live_map"] = REFRESH_LIVE_MAP_SQL
 STATEMENTS["stream_arrival_board"] = NEXT_ARRIVALS_BOARD_SQL
+
+REJECTED_UPDATES_SQL = f"""WITH flat AS ({FLATTEN_TRIP_UPDATES_SQL})
+SELECT snapshot_path, feed_ts, entity_pos, update_pos, trip_id FROM flat WHERE {_int('trip_id')} IS NULL
+"""
+
+STATEMENTS["rejected_updates"] = REJECTED_UPDATES_SQL
+STATEMENTS["answers_as_of_arrival"] = STREAM_REQUEST_ANSWERS_SQL

@@ -7,7 +7,8 @@ import pytest
 from headway.plans import duckdb_sql, jobs, stream_jobs
 from tests.agreement import difference, duckdb_over, duckdb_rows, spark_rows
 
-STREAMS = {"stream_trip_updates", "stream_live_map", "stream_arrival_board", "stream_request_answers"}
+STREAMS = {"stream_trip_updates", "stream_live_map", "stream_arrival_board", "stream_request_answers",
+           "answers_as_of_arrival"}
 
 
 def job(name):
