@@ -11,6 +11,8 @@ prediction goes stale three minutes after its arrival time – so each spans few
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,17 +26,19 @@ BUCKET_SECONDS = 300
 _WINNER = ("feed_ts", "entity_pos", "update_pos", "snapshot_path", "arrival_time")
 
 
-def prediction_intervals(snapshots: DataFrame, map_keys: DataFrame) -> DataFrame:
+def prediction_intervals(snapshots: DataFrame, on_map: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(KEY, valid_from, valid_until, arrival_time): the fresh winner of each key over landing time.
 
+    ``on_map`` keeps the rows whose KEY is a key of the trip/stop map; it runs after updates are
+    reduced to one winner per key and landing time.
+
     valid_from is a landing time of the key; valid_until is the key's next landing time or the
     moment the prediction goes stale (arrival + 180 s), whichever is earlier. Intervals where the
     winner has no arrival or is already stale are dropped.
     """
     flat = flatten_trip_updates(snapshots, dedupe=False, keep=("landed_at",))
     accepted = flat.withColumn("trip_id", parse_int("trip_id")).where(F.col("trip_id").isNotNull())
-    on_map = accepted.join(map_keys.select(*KEY), KEY, "left_semi")
-    per_landing = on_map.groupBy(*KEY, "landed_at").agg(F.max(F.struct(*_WINNER)).alias("w"))
+    per_landing = on_map(accepted.groupBy(*KEY, "landed_at").agg(F.max(F.struct(*_WINNER)).alias("w")))
     history = Window.partitionBy(*KEY).orderBy("landed_at")
     running = per_landing.select(
         *KEY,
@@ -80,7 +84,10 @@ def arrivals_as_of_arrival(statused: DataFrame, live_rows: DataFrame) -> DataFra
 def answer_as_of_arrival(
     parsed_messages: DataFrame, map_routes: DataFrame, trip_map: DataFrame, intervals: DataFrame
 ) -> DataFrame:
-    """One response per message, each lookup answered from predictions landed by its arrival."""
+    """One response per message, each lookup answered from predictions landed by its arrival.
+
+    ``trip_map`` needs to hold at least the map rows of the trips that have intervals.
+    """
     statused = with_status(parsed_messages, map_routes)
     found = arrivals_as_of_arrival(statused, live_row_intervals(trip_map, intervals))
     answered = statused.join(found, ["request_id", "pos"], "left").withColumn(

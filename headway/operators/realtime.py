@@ -126,6 +126,12 @@ def apply_updates(trip_map: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
+def fresh_predictions(predictions: DataFrame, now: int) -> DataFrame:
+    """Predictions later than ``now - 180`` (strictly); with a realistic ``now`` these are the only
+    ones a lookup can return, since unpredicted map rows hold 0."""
+    return predictions.where(F.col("arrival_time") > F.lit(now - LOOKBACK_SECONDS))
+
+
 def fresh_live_rows(trip_map: DataFrame, predictions: DataFrame, now: int) -> DataFrame:
     """Map rows whose current arrival_time is later than ``now - 180`` (strictly).
 

@@ -85,6 +85,67 @@ def map_keys(patterns: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFra
     )
 
 
+def keys_in_map(candidates: DataFrame, patterns: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
+    """The rows of ``candidates`` whose KEY (trip_id, route_id text, direction_id, stop_id) is a map key.
+
+    Driven from the candidates: a KEY is in the map when a trip line has its trip, route and
+    direction, a stop line has its stop id, and a pattern of that trip's route and headsign carries
+    that stop's name. Work grows with the candidates (live predictions), not with the schedule.
+    """
+    key = ["trip_id", "route_id", "direction_id", "stop_id"]
+    t = trips.select(
+        F.col("trip_id").alias("_t_trip"),
+        F.col("route_id").alias("_t_route"),
+        F.col("route_id").cast("string").alias("_t_route_text"),
+        F.col("direction_id").alias("_t_dir"),
+        F.col("trip_headsign").alias("_t_headsign"),
+    ).distinct()
+    s = stops.select(F.col("stop_id").alias("_s_stop"), F.col("stop_name").alias("_s_name")).distinct()
+    names = patterns.select(
+        F.col("route_id").alias("_p_route"), F.col("trip_headsign").alias("_p_headsign"), F.col("stop_name").alias("_p_name")
+    ).distinct()
+    reached = (
+        candidates.select(*key)
+        .distinct()
+        .join(
+            t,
+            (F.col("trip_id") == F.col("_t_trip"))
+            & (F.col("route_id") == F.col("_t_route_text"))
+            & (F.col("direction_id") == F.col("_t_dir")),
+        )
+        .join(s, F.col("stop_id") == F.col("_s_stop"))
+        .join(
+            names,
+            (F.col("_t_route") == F.col("_p_route"))
+            & (F.col("_t_headsign") == F.col("_p_headsign"))
+            & (F.col("_s_name") == F.col("_p_name")),
+            "left_semi",
+        )
+        .select(*key)
+    )
+    return candidates.join(reached, key, "left_semi")
+
+
+def live_trip_stop_map(patterns: DataFrame, trips: DataFrame, stops: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The trip/stop map restricted to trips that have a prediction, with repeats kept.
+
+    Trip lines are semi-joined to the predicted (trip_id, route_id, direction_id) before the fan-out
+    over patterns and same-name stops, so the rows built grow with live trips, not the timetable.
+    Every map row whose KEY has a prediction is among the result.
+    """
+    predicted = predictions.select(
+        F.col("trip_id").alias("_p_trip"), F.col("route_id").alias("_p_route"), F.col("direction_id").alias("_p_dir")
+    ).distinct()
+    live = trips.join(
+        predicted,
+        (F.col("trip_id") == F.col("_p_trip"))
+        & (F.col("route_id").cast("string") == F.col("_p_route"))
+        & (F.col("direction_id") == F.col("_p_dir")),
+        "left_semi",
+    )
+    return trip_stop_map(patterns, live, stops)
+
+
 def map_route_ids(patterns: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
     """Distinct route ids (as text) that have at least one trip/stop map row."""
     served = patterns.join(stops.select("stop_name"), "stop_name", "left_semi")

@@ -158,12 +158,24 @@ class FeedTables:
         # Copies of a snapshot flatten to equal rows, which cannot change a max: skip the distinct.
         return realtime.latest_updates(realtime.flatten_trip_updates(self.snapshots, dedupe=False))
 
+    def on_map(self, updates: DataFrame) -> DataFrame:
+        """The updates whose KEY is a key of the city trip/stop map (checked from the updates' side)."""
+        return timetable.keys_in_map(updates, self.stop_patterns, self.city_trips, self.city_stops)
+
     @cached_property
     def predictions(self) -> DataFrame:
-        return realtime.refresh_live_map(self.latest, self.map_keys)
+        return self.on_map(self.latest).select(*realtime.KEY, "arrival_time", "feed_ts", "entity_pos", "update_pos")
+
+    def live_map(self, predictions: DataFrame) -> DataFrame:
+        """Map rows of the trips that have one of ``predictions`` (repeats kept)."""
+        return timetable.live_trip_stop_map(self.stop_patterns, self.city_trips, self.city_stops, predictions)
+
+    def fresh_predictions(self, now: int) -> DataFrame:
+        return realtime.fresh_predictions(self.predictions, now)
 
     def board(self, now: int) -> DataFrame:
-        return realtime.next_arrivals_board(self.trip_stop_map, self.predictions, now)
+        fresh = self.fresh_predictions(now)
+        return realtime.next_arrivals_board(self.live_map(fresh), fresh, now)
 
     # ------------------------------------------------------------ lookups
 

@@ -158,14 +158,15 @@ def next_arrivals_board(spark: SparkSession, base_dir: str, now: int = BOARD_NOW
 
 def upcoming_arrivals(spark: SparkSession, base_dir: str, now: int = BOARD_NOW) -> DataFrame:
     t = FeedTables(spark, base_dir)
-    return realtime.upcoming_arrivals(t.trip_stop_map, t.predictions, PROBE_ROUTE, PROBE_HEADSIGN, PROBE_STOP, now)
+    fresh = t.fresh_predictions(now)
+    return realtime.upcoming_arrivals(t.live_map(fresh), fresh, PROBE_ROUTE, PROBE_HEADSIGN, PROBE_STOP, now)
 
 
 def live_map_as_of(spark: SparkSession, base_dir: str, as_of: int = AS_OF_EPOCH) -> DataFrame:
     t = FeedTables(spark, base_dir)
     landed = realtime.landed_by(t.snapshots, as_of)
     latest = realtime.latest_updates(realtime.flatten_trip_updates(landed, dedupe=False))
-    return realtime.refresh_live_map(latest, t.map_keys)
+    return t.on_map(latest).select(*realtime.KEY, "arrival_time", "feed_ts", "entity_pos", "update_pos")
 
 
 def prediction_coverage(spark: SparkSession, base_dir: str, now: int = BOARD_NOW) -> DataFrame:
@@ -175,7 +176,7 @@ def prediction_coverage(spark: SparkSession, base_dir: str, now: int = BOARD_NOW
 
 def unmatched_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     t = FeedTables(spark, base_dir)
-    return realtime.unmatched_updates(t.latest, t.map_keys, t.city_trips)
+    return realtime.unmatched_updates(t.latest, t.on_map(t.latest).select(*realtime.KEY), t.city_trips)
 
 
 def delay_by_route(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headway.operators.timetable import live_trip_stop_map
 from headway.plans.context import FeedTables
 from headway.plans.jobs import BOARD_NOW
 from headway.schemas import REQUESTS_TABLE, SNAPSHOTS_TABLE
@@ -39,7 +40,11 @@ def stream_live_map(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "live-map-stream")
     t = FeedTables(spark, base_dir)
     query = start_live_map_stream(
-        _snapshot_stream(spark, base_dir), t.map_keys, f"{run}/predictions", f"{run}/checkpoint", available_now=True
+        _snapshot_stream(spark, base_dir),
+        t.map_keys.checkpoint(),
+        f"{run}/predictions",
+        f"{run}/checkpoint",
+        available_now=True,
     )
     query.awaitTermination()
     return read_predictions(spark, f"{run}/predictions")
@@ -48,11 +53,16 @@ def stream_live_map(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_arrival_board(spark: SparkSession, base_dir: str, now: int = BOARD_NOW) -> DataFrame:
     run = new_run_dir(spark, "arrival-board-stream")
     t = FeedTables(spark, base_dir)
+    patterns, trips, stops = t.stop_patterns.checkpoint(), t.city_trips.checkpoint(), t.city_stops.checkpoint()
+
+    def map_for(predictions: DataFrame) -> DataFrame:
+        return live_trip_stop_map(patterns, trips, stops, predictions)
+
     query = start_board_stream(
         spark,
         _snapshot_stream(spark, base_dir),
-        t.trip_stop_map,
-        t.map_keys,
+        map_for,
+        t.map_keys.checkpoint(),
         f"{run}/predictions",
         f"{run}/board",
         f"{run}/checkpoint",
@@ -68,8 +78,8 @@ def answers_as_of_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
     from headway.operators.asof import answer_as_of_arrival, prediction_intervals
 
     t = FeedTables(spark, base_dir)
-    intervals = prediction_intervals(t.snapshots, t.map_keys)
-    return answer_as_of_arrival(t.parsed_messages, t.map_routes, t.trip_stop_map, intervals)
+    intervals = prediction_intervals(t.snapshots, t.on_map)
+    return answer_as_of_arrival(t.parsed_messages, t.map_routes, t.live_map(intervals), intervals)
 
 
 def stream_request_answers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,9 +90,12 @@ def stream_request_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     t = FeedTables(spark, base_dir)
     schema = schema_of(spark, table_path(base_dir, REQUESTS_TABLE))
     messages = landed_files(spark, base_dir, schema, name_glob=f"{REQUESTS_TABLE}.parquet")
-    intervals = prediction_intervals(t.snapshots, t.map_keys)
+    # The static side is computed once and checkpointed, so micro-batches only scan it.
+    intervals = prediction_intervals(t.snapshots, t.on_map).checkpoint()
+    live_map = t.live_map(intervals).checkpoint()
+    routes = t.map_routes.checkpoint()
     query = start_answer_stream(
-        messages, t.map_routes, t.trip_stop_map, intervals, f"{run}/answers", f"{run}/checkpoint", available_now=True
+        messages, routes, live_map, intervals, f"{run}/answers", f"{run}/checkpoint", available_now=True
     )
     query.awaitTermination()
     return spark.read.parquet(f"{run}/answers").select("request_id", "response")

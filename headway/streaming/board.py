@@ -13,15 +13,25 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from headway.operators.realtime import next_arrivals_board
+from headway.operators.realtime import fresh_predictions, next_arrivals_board
 from headway.plans import storage
 from headway.streaming.live_map import read_predictions, start_live_map_stream
 
 
 def publish_board(
-    spark: SparkSession, trip_map: DataFrame, predictions_dir: str, board_root: str, now: int
+    spark: SparkSession,
+    map_for: Callable[[DataFrame], DataFrame],
+    predictions_dir: str,
+    board_root: str,
+    now: int,
 ) -> None:
-    board = next_arrivals_board(trip_map, read_predictions(spark, predictions_dir), now)
+    """Write and commit the board of all predictions so far, evaluated at ``now``.
+
+    ``map_for(predictions)`` returns the trip/stop map rows of the predicted trips, so only live
+    trips are expanded over their patterns and stops.
+    """
+    fresh = fresh_predictions(read_predictions(spark, predictions_dir), now)
+    board = next_arrivals_board(map_for(fresh), fresh, now)
     version = storage.new_version()
     board.write.parquet(f"{storage.version_path(board_root, version)}/board")
     storage.commit(spark, board_root, version)
@@ -30,7 +40,7 @@ def publish_board(
 def start_board_stream(
     spark: SparkSession,
     snapshots: DataFrame,
-    trip_map: DataFrame,
+    map_for: Callable[[DataFrame], DataFrame],
     map_keys: DataFrame,
     predictions_dir: str,
     board_root: str,
@@ -50,7 +60,7 @@ def start_board_stream(
         return now() if callable(now) else int(now)
 
     def after(batch_id: int) -> None:
-        publish_board(spark, trip_map, predictions_dir, board_root, clock())
+        publish_board(spark, map_for, predictions_dir, board_root, clock())
 
     return start_live_map_stream(
         snapshots, map_keys, predictions_dir, checkpoint, available_now=available_now, after_batch=after

@@ -56,11 +56,11 @@ def test_live_map_and_board_streams_equal_batch_after_restart(spark, base, scrat
     landing, preds, board, ckpt = (os.path.join(scratch, x) for x in ("landing", "preds", "board", "ckpt"))
     land(spark, snapshots, landing, 5, [4, 0])
     stream = landed_files(spark, landing, snapshots.schema, max_files_per_trigger=1)
-    run(start_board_stream(spark, stream, t.trip_stop_map, t.map_keys, preds, board, ckpt,
+    run(start_board_stream(spark, stream, t.live_map, t.map_keys, preds, board, ckpt,
                            now=jobs.BOARD_NOW, available_now=True))
     land(spark, snapshots, landing, 5, [3, 1, 2])
     stream = landed_files(spark, landing, snapshots.schema, max_files_per_trigger=1)
-    run(start_board_stream(spark, stream, t.trip_stop_map, t.map_keys, preds, board, ckpt,
+    run(start_board_stream(spark, stream, t.live_map, t.map_keys, preds, board, ckpt,
                            now=jobs.BOARD_NOW, available_now=True))
     assert spark_rows(read_predictions(spark, preds)) == spark_rows(jobs.refresh_live_map(spark, base))
     assert spark_rows(read_board(spark, board)) == spark_rows(jobs.next_arrivals_board(spark, base))
