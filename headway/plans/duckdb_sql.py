@@ -674,3 +674,78 @@ SELECT snapshot_path, feed_ts, entity_pos, update_pos, trip_id FROM flat WHERE {
 
 STATEMENTS["rejected_updates"] = REJECTED_UPDATES_SQL
 STATEMENTS["answers_as_of_arrival"] = STREAM_REQUEST_ANSWERS_SQL
+
+
+def _table_counts(tables: list[tuple[str, str]]) -> str:
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS table_name, count(*) AS rows FROM ({sql})" for name, sql in tables)
+
+
+_CITY_WAREHOUSE_TABLES = [
+    ("calendar", f"SELECT * FROM ({CALENDAR_DAYS_SQL}) WHERE feed = {_CITY}"),
+    ("calendar_dates", f"SELECT * FROM ({CALENDAR_EXCEPTIONS_SQL}) WHERE feed = {_CITY}"),
+    ("routes", CITY_ROUTES_SQL),
+    ("forms", f"SELECT * FROM ({SHAPE_FORMS_SQL}) WHERE feed = {_CITY}"),
+    ("shapes", CITY_SHAPES_SQL),
+    ("trips", CITY_TRIPS_SQL),
+    ("stops", CITY_STOPS_SQL),
+    ("stop_times", CITY_STOP_TIMES_SQL),
+    ("stops_info", STOPS_INFO_SQL),
+    ("map", TRIP_STOP_MAP_SQL),
+]
+_REGIONAL_WAREHOUSE_TABLES = [
+    ("calendar", f"SELECT * FROM ({CALENDAR_DAYS_SQL}) WHERE feed <> {_CITY}"),
+    ("calendar_dates", f"SELECT * FROM ({CALENDAR_EXCEPTIONS_SQL}) WHERE feed <> {_CITY}"),
+    ("routes", REGIONAL_ROUTES_SQL),
+    ("forms", f"SELECT * FROM ({SHAPE_FORMS_SQL}) WHERE feed <> {_CITY}"),
+    ("shapes", REGIONAL_SHAPES_SQL),
+    ("trips", REGIONAL_TRIPS_SQL),
+    ("stops", REGIONAL_STOPS_SQL),
+    ("stop_times", REGIONAL_STOP_TIMES_SQL),
+]
+
+
+def _rebuild_sql(tables: list[tuple[str, str]], profile: str, feed_test: str, never_kept: tuple[str, ...]) -> str:
+    kept = ", ".join(f"'{t}'" for t in never_kept) or "''"
+    return f"""
+WITH counts AS ({_table_counts(tables)}),
+column_rows AS ({CHECK_COLUMNS_SQL}),
+city_lines AS (
+  SELECT 'gtfs_calendar' AS t, line_no, feed FROM gtfs_calendar
+  UNION ALL SELECT 'gtfs_calendar_dates', line_no, feed FROM gtfs_calendar_dates
+  UNION ALL SELECT 'gtfs_routes', line_no, feed FROM gtfs_routes
+  UNION ALL SELECT 'gtfs_shapes', line_no, feed FROM gtfs_shapes
+  UNION ALL SELECT 'gtfs_trips', line_no, feed FROM gtfs_trips
+  UNION ALL SELECT 'gtfs_stops', line_no, feed FROM gtfs_stops
+  UNION ALL SELECT 'gtfs_stop_times', line_no, feed FROM gtfs_stop_times
+),
+violations AS (
+  SELECT c.table_name FROM column_rows c JOIN city_lines l ON c.table_name = l.t AND c.line_no = l.line_no
+  WHERE {feed_test}
+  UNION ALL SELECT table_name FROM ({CHECK_UNIQUE_SQL}) WHERE profile = '{profile}'
+  UNION ALL SELECT table_name FROM ({CHECK_FOREIGN_KEYS_SQL}) WHERE profile = '{profile}'
+),
+per_table AS (
+  SELECT CASE WHEN table_name LIKE 'gtfs_%' THEN substr(table_name, 6) ELSE table_name END AS table_name,
+         count(*) AS n
+  FROM violations GROUP BY 1
+),
+total AS (SELECT count(*) AS n FROM violations)
+SELECT c.table_name, CAST(c.rows AS BIGINT) AS rows, CAST(coalesce(p.n, 0) AS BIGINT) AS violations,
+       (SELECT n FROM total) = 0 AND c.table_name NOT IN ({kept}) AS written
+FROM counts c LEFT JOIN per_table p ON c.table_name = p.table_name
+"""
+
+
+REBUILD_CITY_WAREHOUSE_SQL = _rebuild_sql(_CITY_WAREHOUSE_TABLES, "city", f"l.feed = {_CITY}", ("stop_times",))
+REBUILD_REGIONAL_WAREHOUSE_SQL = _rebuild_sql(_REGIONAL_WAREHOUSE_TABLES, "regional", f"l.feed <> {_CITY}", ())
+
+_EXPORTED = [t for t in _CITY_WAREHOUSE_TABLES if t[0] not in ("stop_times", "map")]
+EXPORT_FULL_SNAPSHOT_SQL = _table_counts(_EXPORTED)
+EXPORT_SAMPLE_SNAPSHOT_SQL = (
+    f"SELECT table_name, CAST(least(rows, 70000) AS BIGINT) AS rows FROM ({_table_counts(_EXPORTED)})"
+)
+
+STATEMENTS["rebuild_city_warehouse"] = REBUILD_CITY_WAREHOUSE_SQL
+STATEMENTS["rebuild_regional_warehouse"] = REBUILD_REGIONAL_WAREHOUSE_SQL
+STATEMENTS["export_full_snapshot"] = EXPORT_FULL_SNAPSHOT_SQL
+STATEMENTS["export_sample_snapshot"] = EXPORT_SAMPLE_SNAPSHOT_SQL
