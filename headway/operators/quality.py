@@ -27,7 +27,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def column_problems(raw: DataFrame, table_name: str, layout, profile: str) -> DataFrame:
     """One row per line and checked column with a problem: ``null`` or ``type``."""
-    checks = []
+    checks, any_problem = [], F.lit(False)
     for column, kind in layout:
         value = F.col(column)
         if kind == "int":
@@ -38,7 +38,10 @@ def column_problems(raw: DataFrame, table_name: str, layout, profile: str) -> Da
             bad_type = F.lit(False)
         problem = F.when(value.isNull(), F.lit("null")).when(bad_type, F.lit("type"))
         checks.append(F.struct(F.lit(column).alias("column_name"), problem.alias("problem")))
-    found = raw.select("line_no", F.explode(F.array(*checks)).alias("c")).where(F.col("c.problem").isNotNull())
+        any_problem = any_problem | value.isNull() | bad_type
+    # Only lines with some problem are expanded into one row per checked column.
+    suspects = raw.where(any_problem)
+    found = suspects.select("line_no", F.explode(F.array(*checks)).alias("c")).where(F.col("c.problem").isNotNull())
     return found.select(
         F.lit(profile).alias("profile"),
         F.lit(table_name).alias("table_name"),

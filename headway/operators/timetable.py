@@ -44,6 +44,11 @@ def stop_patterns(info: DataFrame) -> DataFrame:
     return info.select("stop_name", "route_id", "trip_headsign", "stop_seq").distinct()
 
 
+def pattern_counts(info: DataFrame) -> DataFrame:
+    """Stop patterns with ``visits``, their number of timetable rows (nulls group together)."""
+    return info.groupBy("stop_name", "route_id", "trip_headsign", "stop_seq").agg(F.count(F.lit(1)).alias("visits"))
+
+
 def trip_stop_map(patterns: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
     """Each trip crossed with its route's stop patterns and every stop of the pattern's name.
 

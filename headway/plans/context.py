@@ -117,9 +117,14 @@ class FeedTables:
     def stops_info(self) -> DataFrame:
         return timetable.stops_info(self.city_stop_times, self.city_trips, self.city_calendar, self.city_stops)
 
+    @cached_property
+    def pattern_counts(self) -> DataFrame:
+        """Distinct stop patterns with how many timetable rows each has: one pass gives both."""
+        return timetable.pattern_counts(self.stops_info)
+
     @cached_property
     def stop_patterns(self) -> DataFrame:
-        return timetable.stop_patterns(self.stops_info)
+        return self.pattern_counts.drop("visits")
 
     @cached_property
     def trip_stop_map(self) -> DataFrame:

@@ -4,8 +4,8 @@ The city warehouse holds calendar, calendar_dates, routes, forms, shapes, trips,
 and the trip/stop map (stop times are checked and counted but not kept: stops_info replaces them).
 The regional warehouse holds the eight merged tables, each partitioned by feed; it has no map.
 
-Checks run before anything is written. Any violation means nothing is replaced: the violations are
-written to ``<root>/rejected/<version>`` and the previous committed table set stays current.
+Checks run before anything is written. Every violation is written to ``<root>/checks/<version>``;
+any violation means nothing is replaced and the previous committed table set stays current.
 Otherwise the tables are written to a new version folder and committed as one unit
 (see :mod:`headway.plans.storage`).
 """
@@ -119,8 +119,12 @@ def rebuild(
     if profile == PROFILE_CITY:
         sizes = timetable.map_size_by_route(t.stop_patterns, t.city_trips, t.city_stops)
         overrides["map"] = sizes.agg(F.coalesce(F.sum("map_rows"), F.lit(0)).alias("n"))
+        overrides["stops_info"] = t.pattern_counts.agg(F.coalesce(F.sum("visits"), F.lit(0)).alias("n"))
     counts = _row_counts(tables, overrides)
-    violations = profile_violations(t, profile)
+    # Every violation is written once to the run's report; the decision reads the report back.
+    report = f"{root.rstrip('/')}/checks/{version}"
+    profile_violations(t, profile).write.parquet(report)
+    violations = spark.read.parquet(report)
     by_table = {_table_of(k): v for k, v in _violation_counts(violations).items()}
     clean = sum(by_table.values()) == 0
     kept = [name for name in tables if not (profile == PROFILE_CITY and name == "stop_times")]
@@ -136,8 +140,6 @@ def rebuild(
             else:
                 df.write.parquet(f"{target}/{name}")
         storage.commit(spark, root, version)
-    else:
-        violations.write.parquet(f"{root.rstrip('/')}/rejected/{version}")
     summary = [
         (name, counts[name], by_table.get(name, 0), clean and name in kept) for name in tables
     ]

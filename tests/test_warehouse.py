@@ -35,7 +35,7 @@ def test_clean_city_feed_is_written_as_one_unit(spark, clean, scratch):
     assert summary["trips"]["violations"] == 1
     assert not any(r["written"] for r in summary.values())
     assert storage.current_version(spark, root) == first
-    rejected = spark.read.parquet(os.path.join(root, "rejected", "*"))
+    rejected = spark.read.parquet(os.path.join(root, "checks", "*"))
     assert rejected.where(F.col("check") == "foreign_keys").count() == 1
 
 
