@@ -40,21 +40,30 @@ def flatten_trip_updates(snapshots: DataFrame, dedupe: bool = True, keep: tuple[
     plain distinct suffices and pre-aggregates map-side). ``keep`` carries further snapshot
     columns (such as landed_at) through to every update row.
     """
-    entities = snapshots.select(
+    # Trips and stop updates are taken out as parallel arrays before the generator, so the Parquet
+    # scan reads only those branches of each entity (not ids, flags, delays or alerts). A missing
+    # trip update has no trip either, so one null test on the trip covers both.
+    zipped = snapshots.select(
         *keep,
         "snapshot_path",
         F.coalesce(F.col("header.timestamp"), epoch_seconds("landed_at")).alias("feed_ts"),
-        F.posexplode("entity").alias("entity_pos", "e"),
-    ).where(F.col("e.trip_update").isNotNull() & F.col("e.trip_update.trip").isNotNull())
+        F.arrays_zip(
+            F.col("entity.trip_update.trip").alias("trip"),
+            F.col("entity.trip_update.stop_time_update").alias("updates"),
+        ).alias("entities"),
+    )
+    entities = zipped.select(
+        *keep, "snapshot_path", "feed_ts", F.posexplode("entities").alias("entity_pos", "e")
+    ).where(F.col("e.trip").isNotNull())
     updates = entities.select(
         *keep,
         "snapshot_path",
         "feed_ts",
         "entity_pos",
-        F.col("e.trip_update.trip.trip_id").alias("trip_text"),
-        F.col("e.trip_update.trip.route_id").alias("route_text"),
-        F.col("e.trip_update.trip.direction_id").alias("direction"),
-        F.posexplode("e.trip_update.stop_time_update").alias("update_pos", "u"),
+        F.col("e.trip.trip_id").alias("trip_text"),
+        F.col("e.trip.route_id").alias("route_text"),
+        F.col("e.trip.direction_id").alias("direction"),
+        F.posexplode("e.updates").alias("update_pos", "u"),
     )
     flat = updates.select(
         *keep,
