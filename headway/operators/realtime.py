@@ -237,19 +237,18 @@ def delay_by_route(latest: DataFrame, city_stop_times: DataFrame, service_day_ep
 
 def snapshot_lateness(snapshots: DataFrame) -> DataFrame:
     """Per landed file: poll time, landing lag, entity and update counts, and copies of its poll."""
+    # Counted from single branches of the entities (their ids; their stop-update arrays, null when
+    # the trip update is missing), so the scan reads nothing else of them.
     updates_in = F.aggregate(
-        "entity",
+        F.col("entity.trip_update.stop_time_update"),
         F.lit(0).cast("bigint"),
-        lambda acc, e: acc
-        + F.when(e["trip_update"].isNull(), F.lit(0)).otherwise(
-            F.coalesce(F.size(e["trip_update"]["stop_time_update"]), F.lit(0))
-        ),
+        lambda acc, updates: acc + F.coalesce(F.size(updates), F.lit(0)),
     )
     files = snapshots.select(
         "snapshot_path",
         F.col("header.timestamp").alias("poll_ts"),
         epoch_seconds("landed_at").alias("landed_s"),
-        F.coalesce(F.size("entity"), F.lit(0)).cast("int").alias("entities"),
+        F.coalesce(F.size(F.col("entity.id")), F.lit(0)).cast("int").alias("entities"),
         updates_in.alias("updates"),
     ).distinct()
     copies = (
