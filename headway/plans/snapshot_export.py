@@ -1,9 +1,12 @@
 """Export the city warehouse tables (never the map) as gzip-compressed CSV with a sidecar.
 
 Every value is reduced to the three export types first. The sidecar ``_tables`` (JSON lines) names
-each table's columns with their export types and its primary key. Output that already exists is
-kept unless ``overwrite`` is set. A sampled export keeps the first rows of each table in
-primary-key order, capped per table, so references between sampled tables may dangle.
+each table's columns with their export types and its primary key. An export folder holds versions:
+each export is written to a new version and then committed (:mod:`headway.plans.storage`), so a
+reader sees one whole export. An existing export is kept unless ``overwrite`` is set; with it, a new
+version is committed and replaces the old one for readers, and nothing is deleted. A sampled export
+keeps the first rows of each table in primary-key order, capped per table, so references between
+sampled tables may dangle.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from headway.operators.export import export_schema, export_types, first_rows
+from headway.plans import storage
 from headway.plans.context import FeedTables
 
 RESULT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
@@ -54,17 +58,44 @@ def export_snapshot(
     sample_rows: int | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Write each table as gzip CSV under ``out_dir/<table>`` plus the sidecar; return rows per table."""
-    mode = "overwrite" if overwrite else "ignore"
-    base = out_dir.rstrip("/")
+    """Export each table as gzip CSV plus the sidecar into a new committed version of ``out_dir``.
+
+    Returns the rows of each table in the current export (the existing one when it is kept).
+    """
+    current = storage.current_version(spark, out_dir)
+    if current is None or overwrite:
+        current = storage.new_version()
+        _write_export(spark, tables, storage.version_path(out_dir, current), sample_rows)
+        storage.commit(spark, out_dir, current)
+    base = storage.version_path(out_dir, current)
+    counts = []
+    for table in tables:
+        written = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(
+            f"{base}/{table.name}"
+        )
+        counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table.name).alias("table_name"), "rows"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return spark.createDataFrame(out.collect(), RESULT_SCHEMA)
+
+
+def current_export(spark: SparkSession, out_dir: str) -> str:
+    """Folder of the committed export that readers use."""
+    version = storage.current_version(spark, out_dir)
+    if version is None:
+        raise FileNotFoundError(f"no committed export under {out_dir}")
+    return storage.version_path(out_dir, version)
+
+
+def _write_export(spark: SparkSession, tables: list[ExportTable], base: str, sample_rows: int | None) -> None:
     sidecar = []
     for table in tables:
         df = table.df if sample_rows is None else first_rows(table.df, table.sample_order, sample_rows)
         converted = export_types(df)
         sidecar.append((table.name, [list(c) for c in export_schema(converted)], list(table.primary_key)))
         (
-            converted.write.mode(mode)
-            .option("compression", "gzip")
+            converted.write.option("compression", "gzip")
             .option("header", True)
             .option("escape", '"')
             .csv(f"{base}/{table.name}")
@@ -76,14 +107,4 @@ def export_snapshot(
             T.StructField("primary_key", T.ArrayType(T.StringType())),
         ]
     )
-    spark.createDataFrame(sidecar, meta_schema).coalesce(1).write.mode(mode).json(f"{base}/_tables")
-    counts = []
-    for table in tables:
-        written = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(
-            f"{base}/{table.name}"
-        )
-        counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table.name).alias("table_name"), "rows"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return spark.createDataFrame(out.collect(), RESULT_SCHEMA)
+    spark.createDataFrame(sidecar, meta_schema).coalesce(1).write.json(f"{base}/_tables")

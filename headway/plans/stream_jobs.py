@@ -84,7 +84,7 @@ def answers_as_of_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_request_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     from headway.operators.asof import prediction_intervals
-    from headway.streaming.answers import start_answer_stream
+    from headway.streaming.answers import read_answers, start_answer_stream
 
     run = new_run_dir(spark, "answer-stream")
     t = FeedTables(spark, base_dir)
@@ -98,4 +98,4 @@ def stream_request_answers(spark: SparkSession, base_dir: str) -> DataFrame:
         messages, routes, live_map, intervals, f"{run}/answers", f"{run}/checkpoint", available_now=True
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/answers").select("request_id", "response")
+    return read_answers(spark, f"{run}/answers")

@@ -71,8 +71,13 @@ def unpack_feed_archives(spark: SparkSession, archive_dir: str, feeds: list[str]
     """Unpack ``<archive_dir>/<feed>.zip`` for every listed feed into ``<out_dir>/<feed>/``.
 
     Returns one row per member of each good archive (status ok, data lines counted), one corrupt row
-    per unreadable archive and one missing row per listed feed without an archive.
+    per unreadable archive and one missing row per listed feed without an archive. ``out_dir`` must
+    not exist yet: a run only ever writes (and, when a task is retried, rewrites) its own files.
     """
+    from headway.plans.storage import exists
+
+    if exists(spark, out_dir):
+        raise FileExistsError(f"{out_dir} already exists; unpack each run into a new folder")
     # Ship this module's task code by value, so executors need no copy of the package.
     from pyspark import cloudpickle
 

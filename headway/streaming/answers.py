@@ -2,8 +2,9 @@
 
 Messages stream in from landed files; a message delivered twice is dropped by a streaming
 de-duplication on request_id. Each micro-batch is answered against the prediction intervals of the
-landed snapshots (:mod:`headway.operators.asof`) and written to ``batch_id=<n>/`` with overwrite,
-so a retried batch replaces its own output and every answer is written once.
+landed snapshots (:mod:`headway.operators.asof`) and written to a folder of its own per batch
+attempt (:mod:`headway.streaming.sinks`). A replayed batch writes the same answers again, and
+:func:`read_answers` keeps one per message.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from headway.operators.asof import answer_as_of_arrival
 from headway.operators.lookups import parse_lookup_messages
+from headway.streaming.sinks import attempt_path
 
 MESSAGE_TRIGGER = "20 seconds"
 
@@ -30,8 +32,13 @@ def start_answer_stream(
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         responses = answer_as_of_arrival(parse_lookup_messages(batch), map_routes, trip_map, intervals)
-        responses.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id:012d}")
+        responses.write.parquet(attempt_path(out_dir, batch_id))
 
     writer = unique.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=MESSAGE_TRIGGER)
     return writer.start()
+
+
+def read_answers(spark, out_dir: str) -> DataFrame:
+    """One response per message from every written batch attempt."""
+    return spark.read.parquet(out_dir).select("request_id", "response").dropDuplicates(["request_id"])

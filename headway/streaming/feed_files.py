@@ -1,10 +1,11 @@
 """Stream GTFS-Realtime feed files (protobuf) as they land into flattened trip updates.
 
 Each landed file is read once (a streaming de-duplication on its path drops a file listed again),
-decoded on the executors, and split per micro-batch: decoded snapshots are flattened into
-``<updates>/batch_id=<n>/``, undecodable files are reported in ``<errors>/batch_id=<n>/``. A failed
-file changes nothing else. Both outputs are overwritten if a batch is retried, so a restart from the
-checkpoint neither loses nor repeats rows.
+decoded on the executors, and split per micro-batch: decoded snapshots are flattened into the
+updates folder, undecodable files are reported in the errors folder, each batch attempt in a folder
+of its own (:mod:`headway.streaming.sinks`). A failed file changes nothing else. A batch replayed
+after a restart writes equal rows again, which :func:`read_updates` and :func:`read_errors` drop, so
+nothing is lost or repeated.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from headway.operators.realtime import flatten_trip_updates
 from headway.sources.realtime_pb import decode_feed_messages, decoded, failed
+from headway.streaming.sinks import SINK_PARTITIONS, attempt_path
 from headway.streaming.trip_updates import POLL_TRIGGER
 
 # The fixed schema of the binaryFile source, which streaming readers must be given.
@@ -41,11 +43,20 @@ def start_feed_file_stream(
 ) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        suffix = f"batch_id={batch_id:012d}"
-        flatten_trip_updates(decoded(batch), dedupe=False).write.mode("overwrite").parquet(f"{updates_dir}/{suffix}")
-        failed(batch).write.mode("overwrite").parquet(f"{errors_dir}/{suffix}")
+        flatten_trip_updates(decoded(batch), dedupe=False).write.parquet(attempt_path(updates_dir, batch_id))
+        failed(batch).write.parquet(attempt_path(errors_dir, batch_id))
         batch.unpersist()
 
     writer = feed_file_stream(spark, landing_dir).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=POLL_TRIGGER)
     return writer.start()
+
+
+def read_updates(spark: SparkSession, updates_dir: str) -> DataFrame:
+    """Flattened updates of every decoded file, once each."""
+    return spark.read.parquet(updates_dir).drop(*SINK_PARTITIONS).distinct()
+
+
+def read_errors(spark: SparkSession, errors_dir: str) -> DataFrame:
+    """One row per file that could not be decoded."""
+    return spark.read.parquet(errors_dir).drop(*SINK_PARTITIONS).distinct()

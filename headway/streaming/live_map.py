@@ -3,8 +3,8 @@
 Plan per micro-batch: flatten the new snapshots, keep updates whose trip id is a 32-bit integer,
 semi-join them to the (static) map keys so state is only ever kept for map keys, and fold them into
 a streaming max of (feed_ts, entity_pos, update_pos, snapshot_path) per KEY. In update mode only
-the keys touched by the batch are emitted; ``foreachBatch`` writes them to ``batch_id=<n>/``,
-overwriting that folder if the batch is retried, so the sink is idempotent.
+the keys touched by the batch are emitted; ``foreachBatch`` writes them to a folder of their own per
+batch attempt (:mod:`headway.streaming.sinks`), and a replayed batch only adds equal rows.
 
 Readers take the max per KEY over all written batches (:func:`read_predictions`); a key missing
 from later snapshots keeps its last value, and a late file cannot beat a greater feed_ts because
@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from headway.functions.parse import parse_int
 from headway.operators.realtime import KEY, flatten_trip_updates
+from headway.streaming.sinks import attempt_path
 from headway.streaming.trip_updates import POLL_TRIGGER
 
 _WINNER = ("feed_ts", "entity_pos", "update_pos", "snapshot_path", "arrival_time")
@@ -41,7 +42,7 @@ def _flatten_winner(df: DataFrame) -> DataFrame:
 
 def write_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        _flatten_winner(batch).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id:012d}")
+        _flatten_winner(batch).write.parquet(attempt_path(out_dir, batch_id))
 
     return write
 

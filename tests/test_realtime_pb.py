@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from headway.operators.realtime import flatten_trip_updates
 from headway.sources import realtime_pb
-from headway.streaming.feed_files import start_feed_file_stream
+from headway.streaming.feed_files import read_errors, read_updates, start_feed_file_stream
 from tests import golden
 from tests.agreement import spark_rows
 
@@ -50,8 +50,8 @@ def test_feed_file_stream_restart_reads_each_file_once(spark, scratch):
         out.write(b"made-up corrupt payload")
     query = start_feed_file_stream(spark, landing, updates, errors, ckpt, available_now=True)
     query.awaitTermination()
-    got = spark.read.parquet(updates).drop("batch_id", "snapshot_path")
+    got = read_updates(spark, updates).drop("snapshot_path")
     want = flatten_trip_updates(df, dedupe=False).drop("snapshot_path")
     assert spark_rows(got) == spark_rows(want)
-    reported = spark.read.parquet(errors).where(F.col("error").isNotNull()).collect()
+    reported = read_errors(spark, errors).where(F.col("error").isNotNull()).collect()
     assert [os.path.basename(r["snapshot_path"]) for r in reported] == ["bad.pb"]

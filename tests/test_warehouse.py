@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from headway.plans import storage
 from headway.plans.context import FeedTables
-from headway.plans.snapshot_export import city_export_tables, export_snapshot
+from headway.plans.snapshot_export import city_export_tables, current_export, export_snapshot
 from headway.plans.warehouse import rebuild_city_warehouse, rebuild_regional_warehouse
 from tests import golden
 
@@ -67,7 +67,8 @@ def test_export_keeps_existing_output_unless_overwritten(spark, clean, scratch):
     replaced = {r["table_name"]: r["rows"] for r in export_snapshot(spark, sampled, out, sample_rows=1,
                                                                     overwrite=True).collect()}
     assert set(replaced.values()) == {1}
-    sidecar = {r["table_name"]: r for r in spark.read.json(os.path.join(out, "_tables")).collect()}
+    current = current_export(spark, out)
+    sidecar = {r["table_name"]: r for r in spark.read.json(os.path.join(current, "_tables")).collect()}
     assert sidecar["stops"]["columns"][4] == ["lat", "REAL"] and sidecar["calendar"]["primary_key"] == ["service_id"]
-    stops = spark.read.option("header", True).csv(os.path.join(out, "stops"))
+    stops = spark.read.option("header", True).csv(os.path.join(current, "stops"))
     assert stops.where(F.col("stop_id") == "51001").first()["lat"] == "45.5"
