@@ -18,7 +18,3 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
         for s in fs.listStatus(path)
         if s.isFile() and s.getPath().getName().endswith(suffix)
     )
-
-
-def base_name(path: str) -> str:
-    return path.rstrip("/").rsplit("/", 1)[-1]
