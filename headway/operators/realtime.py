@@ -9,7 +9,7 @@ late, twice, or in any grouping and the result is the same.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.functions.clock import clock_seconds, epoch_seconds
@@ -291,3 +291,37 @@ def prediction_lead_quantiles(flat: DataFrame, accuracy: int = 10_000) -> DataFr
     return leads.groupBy("route_id").agg(F.count(F.lit(1)).alias("updates"), q.alias("q")).select(
         "route_id", "updates", F.col("q")[0].cast("bigint").alias("p50"), F.col("q")[1].cast("bigint").alias("p90")
     )
+
+
+
+def prediction_churn(flat: DataFrame) -> DataFrame:
+    """Per KEY: how often its predicted arrival changed from one poll to the next, and by how much.
+
+    Only updates that carry an arrival (arrival_time > 0) and a numeric trip id are predictions.
+    Each poll (feed_ts) gives a KEY one value, the last write of that poll by message order, so
+    copies of a snapshot, or one poll landed under two paths, count once. Per KEY: polls with a
+    prediction, changes between consecutive polls, summed and largest absolute change in seconds,
+    and the first and last predicted arrival. The last equals latest_updates' arrival whenever the
+    latest update carries one.
+
+    The first aggregation combines map-side, so a KEY repeated within or across copies of snapshots
+    shuffles one row per poll and partition, and afterwards holds at most one row per poll: the one
+    ordered pass per KEY that pairs consecutive polls is bounded by the number of polls in the
+    input (4,320 a day at the 20-second interval), not by how many updates name the KEY.
+    """
+    accepted = flat.withColumn("trip_id", parse_int("trip_id")).where(
+        F.col("trip_id").isNotNull() & (F.col("arrival_time") > 0)
+    )
+    per_poll = accepted.groupBy(*KEY, "feed_ts").agg(
+        F.max(F.struct("entity_pos", "update_pos", "snapshot_path", "arrival_time")).alias("w")
+    ).select(*KEY, "feed_ts", F.col("w.arrival_time").alias("arrival_time"))
+    paired = per_poll.withColumn("previous", F.lag("arrival_time").over(Window.partitionBy(*KEY).orderBy("feed_ts")))
+    change = F.abs(F.col("arrival_time") - F.col("previous"))
+    return paired.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("polls"),
+        F.count(F.when(change > 0, 1)).alias("changes"),
+        F.coalesce(F.sum(change), F.lit(0)).cast("bigint").alias("total_change"),
+        F.coalesce(F.max(change), F.lit(0)).cast("bigint").alias("max_change"),
+        F.min_by("arrival_time", "feed_ts").alias("first_arrival"),
+        F.max_by("arrival_time", "feed_ts").alias("last_arrival"),
+    )

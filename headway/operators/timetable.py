@@ -93,42 +93,45 @@ def map_keys(patterns: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFra
 def keys_in_map(candidates: DataFrame, patterns: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
     """The rows of ``candidates`` whose KEY (trip_id, route_id text, direction_id, stop_id) is a map key.
 
-    Driven from the candidates: a KEY is in the map when a trip line has its trip, route and
-    direction, a stop line has its stop id, and a pattern of that trip's route and headsign carries
-    that stop's name. Work grows with the candidates (live predictions), not with the schedule.
+    A KEY is in the map when a trip line has its trip, route and direction, a stop line has its stop
+    id, and a pattern of that trip's route and headsign carries that stop's name. The candidates are
+    read once and never multiplied: trip lines are reduced to one row per (trip, route, direction)
+    holding the (route, headsign) pairs it runs under, and the schedule to one row per stop id
+    holding the (route, headsign) pairs whose patterns reach a stop of its name; a candidate joins at
+    most one row of each and is kept when the two sets meet. Work grows with the candidates (live
+    predictions) and the schedule's trips and stops, never with the map's trips x stops.
     """
-    key = ["trip_id", "route_id", "direction_id", "stop_id"]
-    t = trips.select(
-        F.col("trip_id").alias("_t_trip"),
-        F.col("route_id").alias("_t_route"),
-        F.col("route_id").cast("string").alias("_t_route_text"),
-        F.col("direction_id").alias("_t_dir"),
-        F.col("trip_headsign").alias("_t_headsign"),
-    ).distinct()
-    s = stops.select(F.col("stop_id").alias("_s_stop"), F.col("stop_name").alias("_s_name")).distinct()
-    names = patterns.select(
-        F.col("route_id").alias("_p_route"), F.col("trip_headsign").alias("_p_headsign"), F.col("stop_name").alias("_p_name")
+    heads = F.struct(F.col("route_id").alias("r"), F.col("trip_headsign").alias("h"))
+    # Equality of the two sets is tested on (route, headsign) structs, so pairs with a null part,
+    # which an equi-join would never match, are left out on both sides.
+    runs_under = (
+        trips.where(F.col("route_id").isNotNull() & F.col("trip_headsign").isNotNull())
+        .groupBy(
+            F.col("trip_id").alias("_t_trip"),
+            F.col("route_id").cast("string").alias("_t_route_text"),
+            F.col("direction_id").alias("_t_dir"),
+        )
+        .agg(F.collect_set(heads).alias("_runs_under"))
+    )
+    served_names = patterns.where(F.col("route_id").isNotNull() & F.col("trip_headsign").isNotNull()).select(
+        "route_id", "trip_headsign", "stop_name"
     ).distinct()
-    reached = (
-        candidates.select(*key)
-        .distinct()
-        .join(
-            t,
+    served_by = (
+        served_names.join(stops.select("stop_name", "stop_id").distinct(), "stop_name")
+        .groupBy(F.col("stop_id").alias("_s_stop"))
+        .agg(F.collect_set(heads).alias("_served_by"))
+    )
+    return (
+        candidates.join(
+            runs_under,
             (F.col("trip_id") == F.col("_t_trip"))
             & (F.col("route_id") == F.col("_t_route_text"))
             & (F.col("direction_id") == F.col("_t_dir")),
         )
-        .join(s, F.col("stop_id") == F.col("_s_stop"))
-        .join(
-            names,
-            (F.col("_t_route") == F.col("_p_route"))
-            & (F.col("_t_headsign") == F.col("_p_headsign"))
-            & (F.col("_s_name") == F.col("_p_name")),
-            "left_semi",
-        )
-        .select(*key)
+        .join(served_by, F.col("stop_id") == F.col("_s_stop"))
+        .where(F.arrays_overlap("_runs_under", "_served_by"))
+        .select(*candidates.columns)
     )
-    return candidates.join(reached, key, "left_semi")
 
 
 def live_trip_stop_map(patterns: DataFrame, trips: DataFrame, stops: DataFrame, predictions: DataFrame) -> DataFrame:

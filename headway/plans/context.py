@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.operators import lookups, realtime, timetable, typed
+from headway.operators import lookups, realtime, service_day, timetable, typed
 from headway.schemas import CITY_FEED, REQUESTS_TABLE, SNAPSHOTS_TABLE
 from headway.sources.landed import read_table
 
@@ -138,6 +138,17 @@ class FeedTables:
     def map_routes(self) -> DataFrame:
         return timetable.map_route_ids(self.stop_patterns, self.city_trips, self.city_stops)
 
+    @cached_property
+    def service_days(self) -> DataFrame:
+        return timetable.service_days(self.calendar, self.calendar_dates)
+
+    def service_day_timetable(self, service_date: str) -> DataFrame:
+        """City stop visits of the services running on ``service_date`` (yyyy-mm-dd)."""
+        services = service_day.running_services(self.service_days, self.city_feed, service_date)
+        return service_day.service_day_timetable(
+            self.city_stop_times, self.city_trips, services, self.city_stops, service_date
+        )
+
     @cached_property
     def regional_stops_info(self) -> DataFrame:
         return timetable.regional_stops_info(

@@ -504,6 +504,70 @@ CHECK_FOREIGN_KEYS_SQL = f"WITH {_PROFILE_CTES}\n" + "\nUNION ALL\n".join(
 )
 
 # Statement per report name.
+def _clock(col: str) -> str:
+    """Seconds after midnight of H:MM:SS or HH:MM:SS clock text, else NULL, as the library's clock_seconds."""
+    pattern = "'^([0-9]{1,2}):([0-9]{2}):([0-9]{2})$'"
+    parts = [f"CAST(regexp_extract({col}, {pattern}, {i}) AS BIGINT)" for i in (1, 2, 3)]
+    return (f"CASE WHEN regexp_matches({col}, {pattern}) "
+            f"THEN {parts[0]} * 3600 + {parts[1]} * 60 + {parts[2]} END")
+
+
+# The landed service day, 2026-03-02, and its midnight in epoch seconds (UTC).
+_SERVICE_DATE = "DATE '2026-03-02'"
+_SERVICE_MIDNIGHT = 1772409600
+
+SERVICE_DAY_TIMETABLE_SQL = f"""
+WITH st AS ({CITY_STOP_TIMES_SQL}), t AS ({CITY_TRIPS_SQL}), s AS ({CITY_STOPS_SQL}),
+sd AS ({SERVICE_DAYS_SQL}),
+running AS (SELECT service_id FROM sd WHERE feed = {_CITY} AND service_date = {_SERVICE_DATE})
+SELECT st.trip_id, t.route_id, t.trip_headsign, t.direction_id, t.service_id, st.stop_id, s.stop_name,
+       st.stop_seq, st.arrival_time, CAST({_SERVICE_MIDNIGHT} + {_clock('st.arrival_time')} AS BIGINT) AS scheduled_at
+FROM st JOIN t ON st.trip_id = t.trip_id JOIN running r ON t.service_id = r.service_id
+JOIN s ON st.stop_id = s.stop_id
+"""
+
+STOP_HEADWAYS_SQL = f"""
+WITH tt AS ({SERVICE_DAY_TIMETABLE_SQL}),
+v AS (
+  SELECT route_id, trip_headsign, stop_id, stop_name, {_clock('arrival_time')} AS c FROM tt
+),
+g AS (
+  SELECT *, c - lag(c) OVER (PARTITION BY route_id, trip_headsign, stop_id, stop_name ORDER BY c) AS gap
+  FROM v WHERE c IS NOT NULL
+)
+SELECT route_id, trip_headsign, stop_id, stop_name, count(*) AS visits, min(c) AS first_clock,
+       max(c) AS last_clock, min(gap) AS min_gap, max(gap) AS max_gap,
+       CASE WHEN count(*) > 1 THEN (max(c) - min(c)) / (count(*) - 1) END AS mean_gap,
+       count(*) FILTER (WHERE gap <= 120) AS short_gaps
+FROM g GROUP BY route_id, trip_headsign, stop_id, stop_name
+"""
+
+PREDICTION_CHURN_SQL = f"""WITH {_CITY_TIMETABLE_CTES},
+flat AS ({FLATTEN_TRIP_UPDATES_SQL}),
+keys AS (SELECT DISTINCT trip_id, route_id, direction_id, stop_id FROM map),
+per_poll AS (
+  SELECT trip_id, route_id, direction_id, stop_id, feed_ts, arrival_time FROM (
+    SELECT *, row_number() OVER (PARTITION BY trip_id, route_id, direction_id, stop_id, feed_ts
+                                 ORDER BY entity_pos DESC, update_pos DESC, snapshot_path DESC) AS rn
+    FROM (SELECT * REPLACE ({_int('trip_id')} AS trip_id) FROM flat) f
+    WHERE trip_id IS NOT NULL AND arrival_time > 0
+  ) r WHERE rn = 1
+),
+paired AS (
+  SELECT *, abs(arrival_time - lag(arrival_time) OVER (PARTITION BY trip_id, route_id, direction_id, stop_id
+                                                       ORDER BY feed_ts)) AS change
+  FROM per_poll
+)
+SELECT p.trip_id, p.route_id, p.direction_id, p.stop_id, count(*) AS polls,
+       count(*) FILTER (WHERE change > 0) AS changes, coalesce(sum(change), 0) AS total_change,
+       coalesce(max(change), 0) AS max_change, arg_min(arrival_time, feed_ts) AS first_arrival,
+       arg_max(arrival_time, feed_ts) AS last_arrival
+FROM paired p SEMI JOIN keys k
+  ON p.trip_id = k.trip_id AND p.route_id = k.route_id AND p.direction_id = k.direction_id
+ AND p.stop_id = k.stop_id
+GROUP BY p.trip_id, p.route_id, p.direction_id, p.stop_id
+"""
+
 STATEMENTS = {
     "calendar_days": CALENDAR_DAYS_SQL,
     "calendar_exceptions": CALENDAR_EXCEPTIONS_SQL,
@@ -523,6 +587,8 @@ STATEMENTS = {
     "shape_runs": SHAPE_RUNS_SQL,
     "stop_name_fanout": STOP_NAME_FANOUT_SQL,
     "service_days": SERVICE_DAYS_SQL,
+    "service_day_timetable": SERVICE_DAY_TIMETABLE_SQL,
+    "stop_headways": STOP_HEADWAYS_SQL,
     "stops_info": STOPS_INFO_SQL,
     "stop_patterns": STOP_PATTERNS_SQL,
     "trip_stop_map": TRIP_STOP_MAP_SQL,
@@ -538,6 +604,7 @@ STATEMENTS = {
     "prediction_coverage": PREDICTION_COVERAGE_SQL,
     "unmatched_updates": UNMATCHED_UPDATES_SQL,
     "delay_by_route": DELAY_BY_ROUTE_SQL,
+    "prediction_churn": PREDICTION_CHURN_SQL,
     "snapshot_lateness": SNAPSHOT_LATENESS_SQL,
     "poll_gaps": POLL_GAPS_SQL,
     "parse_requests": PARSE_REQUESTS_SQL,

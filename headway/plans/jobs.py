@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.operators import lookups, quality, realtime, timetable
+from headway.operators import lookups, quality, realtime, service_day, timetable
 from headway.plans.context import FeedTables
 from headway.schemas import LIVE_AGENCY, PROFILE_CITY, PROFILE_REGIONAL
 
 # Report parameters for the landed service day, Monday 2026-03-02 (UTC).
 SERVICE_DAY_EPOCH = 1772409600  # 2026-03-02 00:00:00 UTC: midnight the schedule's clock times count from
+SERVICE_DATE = "2026-03-02"  # the same service day as a date, for the schedule of the day
 BOARD_NOW = 1772470800  # 2026-03-02 17:00:00 UTC: the moment the arrival board and lookups are evaluated at
 AS_OF_EPOCH = 1772452800  # 2026-03-02 12:00:00 UTC: the moment the live map is reconstructed at
 # The single lookup answered by upcoming_arrivals: the hub stop on route 10, northbound.
@@ -100,6 +101,17 @@ def service_days(spark: SparkSession, base_dir: str) -> DataFrame:
     return timetable.service_days(t.calendar, t.calendar_dates)
 
 
+def service_day_timetable(spark: SparkSession, base_dir: str, service_date: str = SERVICE_DATE) -> DataFrame:
+    """The city timetable of the services running on ``service_date``, with scheduled epoch seconds."""
+    t = FeedTables(spark, base_dir)
+    return t.service_day_timetable(service_date)
+
+
+def stop_headways(spark: SparkSession, base_dir: str, service_date: str = SERVICE_DATE) -> DataFrame:
+    """Scheduled gaps between arrivals per city route, headsign and stop on ``service_date``."""
+    return service_day.stop_headways(FeedTables(spark, base_dir).service_day_timetable(service_date))
+
+
 def stop_name_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     return timetable.stop_name_fanout(FeedTables(spark, base_dir).raw("gtfs_stops"))
 
@@ -184,6 +196,13 @@ def delay_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
     return realtime.delay_by_route(t.latest, t.city_stop_times, SERVICE_DAY_EPOCH)
 
 
+def prediction_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city map key: polls with a prediction, how often and how far the prediction moved."""
+    t = FeedTables(spark, base_dir)
+    churn = realtime.prediction_churn(realtime.flatten_trip_updates(t.snapshots, dedupe=False))
+    return t.on_map(churn)
+
+
 def snapshot_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
     return realtime.snapshot_lateness(FeedTables(spark, base_dir).snapshots)
 
