@@ -329,3 +329,67 @@ def service_days(calendar: DataFrame, exceptions: DataFrame) -> DataFrame:
         .where((F.col("runs") == 1) & (F.col("removed") == 0))
         .select("feed", "service_id", "service_date")
     )
+
+
+def seeded_map_row(routes: DataFrame, patterns: DataFrame, trips: DataFrame, stops: DataFrame, seed: int) -> DataFrame:
+    """One trip/stop map row per route of ``routes`` (route_id as text), chosen by a seeded hash.
+
+    A map row is a trip, a stop pattern of its route and headsign, and a stop of the pattern's name,
+    so the row is picked level by level without building the route's map: the trip (among trips
+    whose route and headsign have a pattern with a stop), then a pattern of that trip's route and
+    headsign, then a stop of that name, each the smallest seeded hash in its group. Each choice is a
+    min that pre-aggregates map-side; routes without map rows give no row. Columns as the map,
+    without arrival_time.
+    """
+    wanted = routes.select(F.col("route_id").alias("_route_text")).distinct()
+    in_routes = F.col("route_id").cast("string") == F.col("_route_text")
+    served = (
+        patterns.join(stops.select("stop_name"), "stop_name", "left_semi")
+        .join(wanted, in_routes, "left_semi")
+        .select("route_id", "trip_headsign", "stop_name", "stop_seq")
+    )
+    served_pairs = served.select("route_id", "trip_headsign").distinct()
+    trip = (
+        trips.join(served_pairs, ["route_id", "trip_headsign"], "left_semi")
+        .groupBy("route_id")
+        .agg(
+            F.min(
+                F.struct(
+                    F.xxhash64(F.lit(seed), "trip_id", "trip_headsign", "direction_id").alias("h"),
+                    "trip_id",
+                    "trip_headsign",
+                    "direction_id",
+                )
+            ).alias("t")
+        )
+        .select("route_id", "t.trip_id", "t.trip_headsign", "t.direction_id")
+    )
+    pattern = (
+        served.join(trip, ["route_id", "trip_headsign"])
+        .groupBy("route_id")
+        .agg(
+            F.min(F.struct(F.xxhash64(F.lit(seed), "stop_name", "stop_seq").alias("h"), "stop_name", "stop_seq")).alias(
+                "p"
+            )
+        )
+        .select("route_id", "p.stop_name", "p.stop_seq")
+    )
+    stop = (
+        pattern.join(stops.select("stop_name", "stop_id"), "stop_name")
+        .groupBy("route_id")
+        .agg(F.min(F.struct(F.xxhash64(F.lit(seed), "stop_id").alias("h"), "stop_id")).alias("s"))
+        .select("route_id", "s.stop_id")
+    )
+    return (
+        trip.join(pattern, "route_id")
+        .join(stop, "route_id")
+        .select(
+            "trip_id",
+            "trip_headsign",
+            F.col("route_id").cast("string").alias("route_id"),
+            "stop_name",
+            "stop_id",
+            "stop_seq",
+            "direction_id",
+        )
+    )

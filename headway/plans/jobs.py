@@ -220,9 +220,10 @@ def random_route_probe(
 ) -> DataFrame:
     """k distinct map routes drawn by a seeded hash, each with one live map row.
 
-    Routes are ranked by a hash of (seed, route id) and the first k kept (a bounded top-k). Each
-    kept route's row is the one with the smallest hash of (seed, row), found by a per-route min
-    that pre-aggregates map-side, so a hot route never lands whole in one task.
+    Routes are ranked by a hash of (seed, route id) and the first k kept (a bounded top-k, so the
+    drawn routes are broadcast by construction). Each route's row is picked level by level (trip,
+    pattern, stop) without building the route's part of the map, and takes the arrival of its KEY
+    from the latest updates, else 0, as the map with updates applied holds it.
     """
     t = FeedTables(spark, base_dir)
     drawn = (
@@ -231,17 +232,14 @@ def random_route_probe(
         .limit(k)
         .select("route_id")
     )
-    live = realtime.apply_updates(t.trip_stop_map.join(F.broadcast(drawn), "route_id", "left_semi"), t.predictions)
-    row_hash = F.xxhash64(F.lit(seed), *[F.col(c) for c in live.columns])
-    picked = live.groupBy("route_id").agg(
-        F.min(F.struct(row_hash.alias("h"), "trip_headsign", "stop_name", "arrival_time")).alias("r")
-    )
-    return picked.select(
+    row = timetable.seeded_map_row(F.broadcast(drawn), t.stop_patterns, t.city_trips, t.city_stops, seed)
+    arrival = t.latest.select(*realtime.KEY, F.col("arrival_time").alias("_arrival"))
+    return row.join(arrival, realtime.KEY, "left").select(
         F.lit(LIVE_AGENCY).alias("agency"),
         "route_id",
-        F.col("r.trip_headsign").alias("trip_headsign"),
-        F.col("r.stop_name").alias("stop_name"),
-        F.array(F.col("r.arrival_time")).alias("arrival_time"),
+        "trip_headsign",
+        "stop_name",
+        F.array(F.coalesce(F.col("_arrival"), F.lit(0)).cast("bigint")).alias("arrival_time"),
     )
 
 

@@ -115,3 +115,18 @@ def test_random_route_probe_is_seeded_and_draws_map_routes(spark, feed):
     assert {r["route_id"] for r in first} == {"165", "103"}
     assert all(len(r["arrival_time"]) == 1 and r["agency"] == "CTV" for r in first)
     assert jobs.random_route_probe(spark, feed, k=5, seed=3).count() == 2
+
+
+def test_random_route_probe_rows_are_map_rows_with_their_arrival(spark, data_dir):
+    import os
+
+    base = os.path.join(data_dir, "sf0.001")
+    probe = jobs.random_route_probe(spark, base, k=3, seed=11).collect()
+    rows = {
+        (r["route_id"], r["trip_headsign"], r["stop_name"], r["arrival_time"])
+        for r in jobs.apply_updates(spark, base).collect()
+    }
+    routes = {r[0] for r in rows}
+    assert len(probe) == min(3, len(routes)) and len({r["route_id"] for r in probe}) == len(probe)
+    for r in probe:
+        assert (r["route_id"], r["trip_headsign"], r["stop_name"], r["arrival_time"][0]) in rows
