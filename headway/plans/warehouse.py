@@ -33,8 +33,14 @@ SUMMARY_SCHEMA = T.StructType(
     ]
 )
 
-# Stored tables are laid out for lookups by route and stop name.
+# Stored tables are laid out for lookups by route and stop name. The columns after those two only
+# break ties, so that the range partitioner can split a busy route and stop name over several files
+# while the stored order stays by route, then stop name.
 LOOKUP_ORDER = ("route_id", "stop_name")
+STORED_ORDER = {
+    "stops_info": (*LOOKUP_ORDER, "trip_headsign", "stop_seq", "arrival_time", "service_id"),
+    "map": (*LOOKUP_ORDER, "trip_headsign", "stop_seq", "trip_id", "stop_id"),
+}
 
 
 def city_tables(t: FeedTables) -> dict[str, DataFrame]:
@@ -132,11 +138,14 @@ def rebuild(
         target = storage.version_path(root, version)
         for name in kept:
             df = tables[name]
-            if profile == PROFILE_CITY and name in ("stops_info", "map"):
-                df = df.repartitionByRange(*LOOKUP_ORDER).sortWithinPartitions(*LOOKUP_ORDER)
+            if profile == PROFILE_CITY and name in STORED_ORDER:
+                order = STORED_ORDER[name]
+                df = df.repartitionByRange(*order).sortWithinPartitions(*order)
                 df.write.parquet(f"{target}/{name}")
             elif profile == PROFILE_REGIONAL:
-                df.repartition("feed").write.partitionBy("feed").parquet(f"{target}/{name}")
+                # Rebalance (not repartition) by feed: adaptive execution splits a feed too big for one
+                # task and merges small ones, so each feed still gets few files.
+                df.hint("rebalance", "feed").write.partitionBy("feed").parquet(f"{target}/{name}")
             else:
                 df.write.parquet(f"{target}/{name}")
         storage.commit(spark, root, version)

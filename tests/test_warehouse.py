@@ -72,3 +72,28 @@ def test_export_keeps_existing_output_unless_overwritten(spark, clean, scratch):
     assert sidecar["stops"]["columns"][4] == ["lat", "REAL"] and sidecar["calendar"]["primary_key"] == ["service_id"]
     stops = spark.read.option("header", True).csv(os.path.join(current, "stops"))
     assert stops.where(F.col("stop_id") == "51001").first()["lat"] == "45.5"
+
+
+def test_stored_timetable_and_map_are_ordered_by_route_then_stop_name(spark, clean, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    root = os.path.join(scratch, "ordered")
+    base = clean
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        summary = {r["table_name"]: r for r in rebuild_city_warehouse(spark, FeedTables(spark, base), root).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert summary["map"]["written"]
+    folder = storage.version_path(root, storage.current_version(spark, root))
+    for table in ("map", "stops_info"):
+        files = sorted(glob.glob(os.path.join(folder, table, "part-*.parquet")))
+        assert len(files) > 1
+        keys = []
+        for path in files:
+            t = pq.read_table(path, columns=["route_id", "stop_name"])
+            keys += list(zip(t.column("route_id").to_pylist(), t.column("stop_name").to_pylist()))
+        assert len(keys) == summary[table]["rows"]
+        assert keys == sorted(keys, key=lambda k: (k[0] is not None, k[0], k[1] is not None, k[1]))
