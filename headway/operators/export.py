@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,15 +47,49 @@ def export_schema(df: DataFrame) -> list[tuple[str, str]]:
     return [(f.name, export_type(f.dataType)) for f in df.schema.fields]
 
 
+# Width of the value ranges a single integral sample order is counted in.
+SAMPLE_BUCKET_WIDTH = 1 << 16
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
 def first_rows(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
-    """The first ``n`` rows in ``order``.
+    """The first ``n`` rows in ``order`` (nulls first; ties broken arbitrarily).
 
-    Planned as a top-k (each partition keeps its best ``n``, then one merge), so the cap costs no
-    global sort and at most ``n`` rows per partition travel.
+    With one integral order column (a line number), the cutoff is found from counts per value range,
+    so no task ever merges the best ``n`` rows of every partition: see :func:`first_rows_by_ranges`.
+    Other orders are planned as a top-k (each partition keeps its best ``n``, then one merge), which
+    is only used for the small dimension tables and composite keys.
     """
+    if len(order) == 1 and isinstance(df.schema[order[0]].dataType, _INTEGRAL):
+        return first_rows_by_ranges(df, order[0], n)
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
 
 
+def first_rows_by_ranges(df: DataFrame, order_col: str, n: int, bucket_width: int = SAMPLE_BUCKET_WIDTH) -> DataFrame:
+    """The first ``n`` rows in ``order_col`` order, for an integral, (nearly) unique column.
+
+    Rows are counted per range of ``bucket_width`` values (a partial aggregate: one row per range and
+    input partition is shuffled); a running total over the ranges, one row each, tells which ranges
+    start before the n-th row. Those ranges (at most ``n`` of them, each holding a row) are
+    broadcast, their rows numbered within their range, and the row kept when the rows of earlier
+    ranges plus its number do not pass ``n``. Nulls sort first, as their own range.
+    """
+    bucket = F.coalesce(F.floor(F.col(order_col) / F.lit(bucket_width)), F.lit(-(1 << 62)).cast("bigint"))
+    bucketed = df.withColumn("_range", bucket)
+    sizes = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    wanted = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before")).where(
+        F.col("_before") < n
+    )
+    in_range = Window.partitionBy("_range").orderBy(F.col(order_col).asc_nulls_first())
+    return (
+        bucketed.join(F.broadcast(wanted), "_range")
+        .withColumn("_rank", F.row_number().over(in_range))
+        .where(F.col("_before") + F.col("_rank") <= n)
+        .drop("_range", "_before", "_rank")
+    )
+
+
 def sample_tables(tables: dict[str, DataFrame], n: int, order_col: str = "line_no") -> DataFrame:
     """Per table, the ``order_col`` of its first ``n`` rows; tables are capped independently."""
     frames = [

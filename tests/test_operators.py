@@ -137,3 +137,15 @@ def test_export_types_and_first_rows(spark):
     nums = spark.range(0, 1000).withColumnRenamed("id", "line_no")
     capped = export.sample_tables({"t": nums.orderBy(F.rand(1))}, 70)
     assert sorted(r["line_no"] for r in capped.collect()) == list(range(70))
+
+
+def test_first_rows_by_ranges_equals_a_sort_with_gaps_nulls_and_small_ranges(spark):
+    import random
+
+    rng = random.Random(9)
+    values = rng.sample(range(0, 200_000), 2_000) + [None, None]
+    df = spark.createDataFrame([(v, str(v)) for v in values], "line_no long, label string")
+    ordered = sorted(values, key=lambda v: (v is not None, v if v is not None else 0))
+    for n in (0, 1, 2, 3, 50, 777, 2_002, 5_000):
+        got = [r["line_no"] for r in export.first_rows_by_ranges(df, "line_no", n, bucket_width=97).collect()]
+        assert sorted(got, key=lambda v: (v is not None, v if v is not None else 0)) == ordered[:n]
