@@ -112,3 +112,59 @@ def stop_headways(timetable: DataFrame, short_gap: int = SHORT_GAP_SECONDS) -> D
         .alias("mean_gap"),
         (F.col("repeats") + F.col("short_steps")).cast("bigint").alias("short_gaps"),
     )
+
+
+# A predicted arrival more than this many seconds after the scheduled time counts as late.
+LATE_SECONDS = 300
+
+
+def stop_reliability(timetable: DataFrame, latest: DataFrame, late_after: int = LATE_SECONDS) -> DataFrame:
+    """Per route, stop id and stop name: how many scheduled visits of the day have a live prediction.
+
+    A visit (a service-day timetable row with a scheduled time) is predicted when the latest update
+    of its KEY – trip, route as text, direction and stop – carries an arrival. Per group: visits,
+    predicted visits, their share, the mean of predicted minus scheduled time, and the predicted
+    visits later than ``late_after`` seconds. Each visit matches at most one latest update (one per
+    KEY), so the left join adds no rows, and the group sums combine map-side.
+    """
+    visits = timetable.where(F.col("scheduled_at").isNotNull()).select(
+        "trip_id",
+        F.col("route_id").cast("string").alias("_route_text"),
+        "route_id",
+        "direction_id",
+        "stop_id",
+        "stop_name",
+        "scheduled_at",
+    )
+    predicted = latest.where(F.col("arrival_time") > 0).select(
+        F.col("trip_id").alias("_p_trip"),
+        F.col("route_id").alias("_p_route"),
+        F.col("direction_id").alias("_p_dir"),
+        F.col("stop_id").alias("_p_stop"),
+        F.col("arrival_time").alias("_predicted"),
+    )
+    joined = visits.join(
+        predicted,
+        (F.col("trip_id") == F.col("_p_trip"))
+        & (F.col("_route_text") == F.col("_p_route"))
+        & (F.col("direction_id") == F.col("_p_dir"))
+        & (F.col("stop_id") == F.col("_p_stop")),
+        "left",
+    )
+    lateness = F.col("_predicted") - F.col("scheduled_at")
+    summary = joined.groupBy("route_id", "stop_id", "stop_name").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count("_predicted").alias("predicted"),
+        F.avg(lateness).alias("mean_lateness"),
+        F.count(F.when(lateness > late_after, 1)).alias("late"),
+    )
+    return summary.select(
+        "route_id",
+        "stop_id",
+        "stop_name",
+        F.col("visits").cast("bigint").alias("visits"),
+        F.col("predicted").cast("bigint").alias("predicted"),
+        (F.col("predicted") / F.col("visits")).cast("double").alias("predicted_share"),
+        F.col("mean_lateness").cast("double").alias("mean_lateness"),
+        F.col("late").cast("bigint").alias("late"),
+    )

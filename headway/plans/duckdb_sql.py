@@ -568,6 +568,20 @@ FROM paired p SEMI JOIN keys k
 GROUP BY p.trip_id, p.route_id, p.direction_id, p.stop_id
 """
 
+STOP_RELIABILITY_SQL = f"""WITH tt AS ({SERVICE_DAY_TIMETABLE_SQL}), {_LATEST_CTE},
+v AS (
+  SELECT tt.route_id, tt.stop_id, tt.stop_name, tt.scheduled_at, l.arrival_time AS predicted
+  FROM tt LEFT JOIN (SELECT * FROM latest WHERE arrival_time > 0) l
+    ON tt.trip_id = l.trip_id AND CAST(tt.route_id AS VARCHAR) = l.route_id
+   AND tt.direction_id = l.direction_id AND tt.stop_id = l.stop_id
+  WHERE tt.scheduled_at IS NOT NULL
+)
+SELECT route_id, stop_id, stop_name, count(*) AS visits, count(predicted) AS predicted,
+       count(predicted) / count(*) AS predicted_share, avg(predicted - scheduled_at) AS mean_lateness,
+       count(*) FILTER (WHERE predicted - scheduled_at > 300) AS late
+FROM v GROUP BY route_id, stop_id, stop_name
+"""
+
 STATEMENTS = {
     "calendar_days": CALENDAR_DAYS_SQL,
     "calendar_exceptions": CALENDAR_EXCEPTIONS_SQL,
@@ -589,6 +603,7 @@ STATEMENTS = {
     "service_days": SERVICE_DAYS_SQL,
     "service_day_timetable": SERVICE_DAY_TIMETABLE_SQL,
     "stop_headways": STOP_HEADWAYS_SQL,
+    "stop_reliability": STOP_RELIABILITY_SQL,
     "stops_info": STOPS_INFO_SQL,
     "stop_patterns": STOP_PATTERNS_SQL,
     "trip_stop_map": TRIP_STOP_MAP_SQL,

@@ -112,6 +112,13 @@ def stop_headways(spark: SparkSession, base_dir: str, service_date: str = SERVIC
     return service_day.stop_headways(FeedTables(spark, base_dir).service_day_timetable(service_date))
 
 
+def stop_reliability(spark: SparkSession, base_dir: str, service_date: str = SERVICE_DATE) -> DataFrame:
+    """Per city route and stop on ``service_date``: scheduled visits, the share with a live
+    prediction, and how late the predictions run against the schedule."""
+    t = FeedTables(spark, base_dir)
+    return service_day.stop_reliability(t.service_day_timetable(service_date), t.latest)
+
+
 def stop_name_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     return timetable.stop_name_fanout(FeedTables(spark, base_dir).raw("gtfs_stops"))
 

@@ -113,3 +113,30 @@ def test_prediction_churn_counts_changes_between_polls(spark):
         {"trip_id": 7, "route_id": "10", "direction_id": 0, "stop_id": "s1", "polls": 4, "changes": 2,
          "total_change": 130, "max_change": 70, "first_arrival": 1000, "last_arrival": 990}
     ]
+
+
+def test_stop_reliability_counts_predicted_and_late_visits(spark):
+    midnight = 1772409600
+    tt = spark.createDataFrame(
+        [
+            (1, 10, 0, "s1", "Gare", midnight + 100),
+            (2, 10, 0, "s1", "Gare", midnight + 200),
+            (3, 10, 0, "s1", "Gare", midnight + 300),
+            (4, 10, 1, "s1", "Gare", None),  # malformed clock: not a visit
+            (5, 10, 0, "s2", "Parc", midnight + 400),
+        ],
+        "trip_id int, route_id int, direction_id int, stop_id string, stop_name string, scheduled_at long",
+    )
+    latest = spark.createDataFrame(
+        [
+            (1, "10", 0, "s1", midnight + 130),  # 30 s late
+            (2, "10", 0, "s1", midnight + 900),  # 700 s late
+            (3, "10", 0, "s1", 0),  # no arrival: not a prediction
+            (5, "10", 1, "s2", midnight + 400),  # other direction: not this visit
+        ],
+        "trip_id int, route_id string, direction_id int, stop_id string, arrival_time long",
+    )
+    got = {r["stop_id"]: r.asDict() for r in service_day.stop_reliability(tt, latest, late_after=300).collect()}
+    assert got["s1"]["visits"] == 3 and got["s1"]["predicted"] == 2 and got["s1"]["late"] == 1
+    assert abs(got["s1"]["predicted_share"] - 2 / 3) < 1e-12 and got["s1"]["mean_lateness"] == 365.0
+    assert got["s2"]["visits"] == 1 and got["s2"]["predicted"] == 0 and got["s2"]["mean_lateness"] is None
