@@ -62,7 +62,52 @@ def first_rows(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
     """
     if len(order) == 1 and isinstance(df.schema[order[0]].dataType, _INTEGRAL):
         return first_rows_by_ranges(df, order[0], n)
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
+    return first_rows_by_merges(df, order, n)
+
+
+# How many partitions' best rows one task merges at each step of the composite-order cap.
+MERGE_FAN_IN = 16
+
+
+def _keep_best(order: Sequence[str], n: int):
+    """A mapInArrow function keeping a partition's first ``n`` rows in ``order`` (nulls first)."""
+    sort_keys = [(c, "ascending") for c in order]
+
+    def best(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        def first(table):
+            return table.take(pc.sort_indices(table, sort_keys=sort_keys, null_placement="at_start")[:n])
+
+        kept = None
+        for batch in batches:
+            incoming = pa.Table.from_batches([batch])
+            kept = incoming if kept is None else pa.concat_tables([kept, incoming])
+            # Cut back to n rows only once 2n have gathered, so each sort is amortised over n rows.
+            if kept.num_rows > 2 * n:
+                kept = first(kept)
+        if kept is not None:
+            yield from first(kept).combine_chunks().to_batches()
+
+    return best
+
+
+def first_rows_by_merges(df: DataFrame, order: Sequence[str], n: int, fan_in: int = MERGE_FAN_IN) -> DataFrame:
+    """The first ``n`` rows in a composite ``order`` (nulls first, ties broken arbitrarily).
+
+    Every partition keeps its best ``n`` rows (sorted in Arrow batches, holding at most ``2n`` rows
+    plus one batch), then the survivors are shuffled round-robin into ``fan_in`` times fewer
+    partitions and cut again, until one partition is left. A task merges at most about
+    ``fan_in * n`` rows, however many partitions the input has; the result is in ``order``.
+    """
+    best = _keep_best(order, n)
+    current = df.mapInArrow(best, df.schema)
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while width > 1:
+        width = max(1, width // fan_in)
+        current = current.repartition(width).mapInArrow(best, df.schema)
+    return current
 
 
 def first_rows_by_ranges(df: DataFrame, order_col: str, n: int, bucket_width: int = SAMPLE_BUCKET_WIDTH) -> DataFrame:

@@ -149,3 +149,23 @@ def test_first_rows_by_ranges_equals_a_sort_with_gaps_nulls_and_small_ranges(spa
     for n in (0, 1, 2, 3, 50, 777, 2_002, 5_000):
         got = [r["line_no"] for r in export.first_rows_by_ranges(df, "line_no", n, bucket_width=97).collect()]
         assert sorted(got, key=lambda v: (v is not None, v if v is not None else 0)) == ordered[:n]
+
+
+def test_first_rows_by_merges_equals_a_sort_with_nulls_and_ties(spark):
+    import random
+
+    rng = random.Random(4)
+    rows = [
+        (rng.choice([None, "a", "b", "É", "b b"]), rng.choice([None, 1, 2, 3]), rng.randint(0, 10_000))
+        for _ in range(3_000)
+    ]
+    df = spark.createDataFrame(rows, "k string, s int, line_no long").repartition(37)
+
+    def sort_key(r):
+        # Nulls first, then text by its UTF-8 bytes and numbers by value, as Spark orders them.
+        return tuple((v is not None, v.encode() if isinstance(v, str) else (v if v is not None else 0)) for v in r)
+
+    ordered = sorted(rows, key=sort_key)
+    for n in (0, 1, 5, 700, 3_000, 4_000):
+        got = [tuple(r) for r in export.first_rows_by_merges(df, ["k", "s", "line_no"], n, fan_in=2).collect()]
+        assert got == ordered[:n]
