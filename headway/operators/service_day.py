@@ -168,3 +168,62 @@ def stop_reliability(timetable: DataFrame, latest: DataFrame, late_after: int =
         F.col("mean_lateness").cast("double").alias("mean_lateness"),
         F.col("late").cast("bigint").alias("late"),
     )
+
+
+# Consecutive predicted arrivals at most this many seconds apart are bunched ...
+BUNCHED_SECONDS = 60
+# ... when their scheduled times were at least this many seconds apart.
+SCHEDULED_APART_SECONDS = 300
+
+BUNCHING_KEY = ["route_id", "direction_id", "stop_id", "stop_name"]
+
+
+def live_bunching(
+    timetable: DataFrame,
+    latest: DataFrame,
+    bunched: int = BUNCHED_SECONDS,
+    apart: int = SCHEDULED_APART_SECONDS,
+) -> DataFrame:
+    """Per route, direction and stop: live predictions arriving together that the schedule spread out.
+
+    The day's visits with a scheduled time are joined to the latest update of their KEY that carries
+    an arrival (a visit matches at most one). Per group, in predicted order (then scheduled time,
+    then trip), each visit is paired with the one before it: a pair is bunched when the predicted
+    gap is at most ``bunched`` seconds and the scheduled times are at least ``apart`` seconds apart
+    (either way round, so an overtaking bus counts). Output: predicted visits, bunched pairs and the
+    smallest predicted gap (null with one visit). A group holds one day's predicted visits at one
+    stop, bounded by the trips of the route, so one ordered pass per group is safe.
+    """
+    visits = timetable.where(F.col("scheduled_at").isNotNull()).select(
+        "trip_id",
+        F.col("route_id").cast("string").alias("_route_text"),
+        *BUNCHING_KEY,
+        "scheduled_at",
+    )
+    predicted = latest.where(F.col("arrival_time") > 0).select(
+        F.col("trip_id").alias("_p_trip"),
+        F.col("route_id").alias("_p_route"),
+        F.col("direction_id").alias("_p_dir"),
+        F.col("stop_id").alias("_p_stop"),
+        F.col("arrival_time").alias("predicted_at"),
+    )
+    live = visits.join(
+        predicted,
+        (F.col("trip_id") == F.col("_p_trip"))
+        & (F.col("_route_text") == F.col("_p_route"))
+        & (F.col("direction_id") == F.col("_p_dir"))
+        & (F.col("stop_id") == F.col("_p_stop")),
+    )
+    in_stop = Window.partitionBy(*BUNCHING_KEY).orderBy("predicted_at", "scheduled_at", "trip_id")
+    paired = live.select(
+        *BUNCHING_KEY,
+        (F.col("predicted_at") - F.lag("predicted_at").over(in_stop)).alias("gap"),
+        F.abs(F.col("scheduled_at") - F.lag("scheduled_at").over(in_stop)).alias("planned_gap"),
+    )
+    return paired.groupBy(*BUNCHING_KEY).agg(
+        F.count(F.lit(1)).cast("bigint").alias("predicted_visits"),
+        F.count(F.when((F.col("gap") <= bunched) & (F.col("planned_gap") >= apart), 1)).cast("bigint").alias(
+            "bunched_pairs"
+        ),
+        F.min("gap").cast("bigint").alias("min_predicted_gap"),
+    )

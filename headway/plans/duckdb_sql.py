@@ -582,6 +582,27 @@ SELECT route_id, stop_id, stop_name, count(*) AS visits, count(predicted) AS pre
 FROM v GROUP BY route_id, stop_id, stop_name
 """
 
+LIVE_BUNCHING_SQL = f"""WITH tt AS ({SERVICE_DAY_TIMETABLE_SQL}), {_LATEST_CTE},
+live AS (
+  SELECT tt.trip_id, tt.route_id, tt.direction_id, tt.stop_id, tt.stop_name, tt.scheduled_at,
+         l.arrival_time AS predicted_at
+  FROM tt JOIN latest l
+    ON tt.trip_id = l.trip_id AND CAST(tt.route_id AS VARCHAR) = l.route_id
+   AND tt.direction_id = l.direction_id AND tt.stop_id = l.stop_id
+  WHERE tt.scheduled_at IS NOT NULL AND l.arrival_time > 0
+),
+paired AS (
+  SELECT route_id, direction_id, stop_id, stop_name,
+         predicted_at - lag(predicted_at) OVER w AS gap, abs(scheduled_at - lag(scheduled_at) OVER w) AS planned_gap
+  FROM live
+  WINDOW w AS (PARTITION BY route_id, direction_id, stop_id, stop_name
+               ORDER BY predicted_at, scheduled_at, trip_id)
+)
+SELECT route_id, direction_id, stop_id, stop_name, count(*) AS predicted_visits,
+       count(*) FILTER (WHERE gap <= 60 AND planned_gap >= 300) AS bunched_pairs, min(gap) AS min_predicted_gap
+FROM paired GROUP BY route_id, direction_id, stop_id, stop_name
+"""
+
 STATEMENTS = {
     "calendar_days": CALENDAR_DAYS_SQL,
     "calendar_exceptions": CALENDAR_EXCEPTIONS_SQL,
@@ -604,6 +625,7 @@ STATEMENTS = {
     "service_day_timetable": SERVICE_DAY_TIMETABLE_SQL,
     "stop_headways": STOP_HEADWAYS_SQL,
     "stop_reliability": STOP_RELIABILITY_SQL,
+    "live_bunching": LIVE_BUNCHING_SQL,
     "stops_info": STOPS_INFO_SQL,
     "stop_patterns": STOP_PATTERNS_SQL,
     "trip_stop_map": TRIP_STOP_MAP_SQL,

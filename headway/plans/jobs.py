@@ -119,6 +119,13 @@ def stop_reliability(spark: SparkSession, base_dir: str, service_date: str = SER
     return service_day.stop_reliability(t.service_day_timetable(service_date), t.latest)
 
 
+def live_bunching(spark: SparkSession, base_dir: str, service_date: str = SERVICE_DATE) -> DataFrame:
+    """Per city route, direction and stop on ``service_date``: predicted arrivals bunched together
+    although the schedule spread them out."""
+    t = FeedTables(spark, base_dir)
+    return service_day.live_bunching(t.service_day_timetable(service_date), t.latest)
+
+
 def stop_name_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     return timetable.stop_name_fanout(FeedTables(spark, base_dir).raw("gtfs_stops"))
 

@@ -140,3 +140,32 @@ def test_stop_reliability_counts_predicted_and_late_visits(spark):
     assert got["s1"]["visits"] == 3 and got["s1"]["predicted"] == 2 and got["s1"]["late"] == 1
     assert abs(got["s1"]["predicted_share"] - 2 / 3) < 1e-12 and got["s1"]["mean_lateness"] == 365.0
     assert got["s2"]["visits"] == 1 and got["s2"]["predicted"] == 0 and got["s2"]["mean_lateness"] is None
+
+
+def test_live_bunching_counts_pairs_the_schedule_spread_out(spark):
+    m = 1772409600
+    tt = spark.createDataFrame(
+        [
+            (1, 10, 0, "s1", "Gare", m + 1000),
+            (2, 10, 0, "s1", "Gare", m + 1600),  # 600 s after trip 1 in the schedule
+            (3, 10, 0, "s1", "Gare", m + 1700),  # 100 s after trip 2 in the schedule
+            (4, 10, 0, "s1", "Gare", m + 400),  # scheduled first, predicted last (overtaken)
+            (5, 10, 0, "s1", "Gare", m + 2000),  # no live prediction
+        ],
+        "trip_id int, route_id int, direction_id int, stop_id string, stop_name string, scheduled_at long",
+    )
+    latest = spark.createDataFrame(
+        [
+            (1, "10", 0, "s1", m + 1500),
+            (2, "10", 0, "s1", m + 1540),  # 40 s behind trip 1, planned 600 s apart: bunched
+            (3, "10", 0, "s1", m + 1580),  # 40 s behind trip 2, planned 100 s apart: not bunched
+            (4, "10", 0, "s1", m + 1600),  # 20 s behind trip 3, planned 1300 s apart: bunched
+            (5, "10", 0, "s1", 0),
+        ],
+        "trip_id int, route_id string, direction_id int, stop_id string, arrival_time long",
+    )
+    got = [r.asDict() for r in service_day.live_bunching(tt, latest).collect()]
+    assert got == [
+        {"route_id": 10, "direction_id": 0, "stop_id": "s1", "stop_name": "Gare", "predicted_visits": 4,
+         "bunched_pairs": 2, "min_predicted_gap": 20}
+    ]
