@@ -126,6 +126,20 @@ class FeedTables:
     def stop_patterns(self) -> DataFrame:
         return self.pattern_counts.drop("visits")
 
+    def pin_patterns(self) -> FeedTables:
+        """Materialize the stop patterns once, for reports that need them three times.
+
+        The patterns are small (one row per route, headsign, stop name and position) but derived
+        from every stop time; the map's routes, its membership test and the live map each need them,
+        and their plans differ too much for Spark to share the work. A reliable checkpoint under the
+        session's checkpoint folder computes them once. It costs a job of its own, which only pays
+        off when the stop times would otherwise be joined three times or the schedule is large.
+        Without a checkpoint folder nothing changes.
+        """
+        if self.spark.sparkContext.getCheckpointDir():
+            self.__dict__["stop_patterns"] = self.stop_patterns.checkpoint()
+        return self
+
     @cached_property
     def trip_stop_map(self) -> DataFrame:
         return timetable.trip_stop_map(self.stop_patterns, self.city_trips, self.city_stops)

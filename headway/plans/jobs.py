@@ -274,12 +274,12 @@ def route_exists(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def batch_arrivals(spark: SparkSession, base_dir: str, now: int = BOARD_NOW) -> DataFrame:
-    t = FeedTables(spark, base_dir)
+    t = FeedTables(spark, base_dir).pin_patterns()
     return lookups.batch_arrivals(t.lookups, t.map_routes, t.board(now))
 
 
 def answer_requests(spark: SparkSession, base_dir: str, now: int = BOARD_NOW) -> DataFrame:
-    t = FeedTables(spark, base_dir)
+    t = FeedTables(spark, base_dir).pin_patterns()
     return lookups.answer_messages(t.parsed_messages, t.map_routes, t.board(now))
 
 

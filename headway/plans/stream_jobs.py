@@ -77,7 +77,7 @@ def answers_as_of_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch replay of the answer stream: every message answered from predictions landed by then."""
     from headway.operators.asof import answer_as_of_arrival, prediction_intervals
 
-    t = FeedTables(spark, base_dir)
+    t = FeedTables(spark, base_dir).pin_patterns()
     intervals = prediction_intervals(t.snapshots, t.on_map)
     return answer_as_of_arrival(t.parsed_messages, t.map_routes, t.live_map(intervals), intervals)
 
