@@ -169,3 +169,39 @@ def test_first_rows_by_merges_equals_a_sort_with_nulls_and_ties(spark):
     for n in (0, 1, 5, 700, 3_000, 4_000):
         got = [tuple(r) for r in export.first_rows_by_merges(df, ["k", "s", "line_no"], n, fan_in=2).collect()]
         assert got == ordered[:n]
+
+
+def test_keys_in_map_equals_membership_in_the_built_map(spark):
+    import random
+    from collections import Counter
+
+    rng = random.Random(21)
+    heads = ["Nord", "Sud", None]
+    names = ["Gare", "Parc", "Pont", None]
+    trips = [(rng.randint(1, 12), rng.choice([10, 11, None]), rng.choice(heads), rng.choice([0, 1])) for _ in range(30)]
+    stops = [(f"s{rng.randint(1, 8)}", rng.choice(names)) for _ in range(14)]
+    patterns = [(rng.choice(names), rng.choice([10, 11, None]), rng.choice(heads), rng.randint(1, 3)) for _ in range(20)]
+    candidates = [
+        (rng.randint(0, 13), rng.choice(["10", "11", "12"]), rng.choice([0, 1]), f"s{rng.randint(0, 9)}", i % 3)
+        for i in range(400)
+    ]
+    # The map joins trips to patterns on (route, headsign) and patterns to stops on stop name.
+    keys = {
+        (t, str(r), d, sid)
+        for (t, r, h, d) in trips
+        for (pn, pr, ph, _) in patterns
+        if r is not None and h is not None and pr == r and ph == h
+        for (sid, sn) in stops
+        if sn is not None and sn == pn
+        if t is not None
+    }
+    want = Counter(c for c in candidates if c[:4] in keys)
+
+    trips_df = spark.createDataFrame(trips, "trip_id int, route_id int, trip_headsign string, direction_id int")
+    stops_df = spark.createDataFrame(stops, "stop_id string, stop_name string")
+    patterns_df = spark.createDataFrame(patterns, "stop_name string, route_id int, trip_headsign string, stop_seq int")
+    cand_df = spark.createDataFrame(
+        candidates, "trip_id int, route_id string, direction_id int, stop_id string, extra int"
+    )
+    got = Counter(tuple(r) for r in timetable.keys_in_map(cand_df, patterns_df, trips_df, stops_df).collect())
+    assert sum(want.values()) > 0 and got == want
