@@ -205,3 +205,27 @@ def test_keys_in_map_equals_membership_in_the_built_map(spark):
     )
     got = Counter(tuple(r) for r in timetable.keys_in_map(cand_df, patterns_df, trips_df, stops_df).collect())
     assert sum(want.values()) > 0 and got == want
+
+
+def test_seeded_map_row_is_a_map_row_of_each_route_with_rows(spark):
+    import random
+
+    rng = random.Random(8)
+    trips = [(i, rng.choice([10, 11, 12]), rng.choice(["Nord", "Sud"]), rng.choice([0, 1])) for i in range(25)]
+    stops = [(f"s{i}", rng.choice(["Gare", "Parc", "Pont"])) for i in range(9)]
+    patterns = [(rng.choice(["Gare", "Parc", "Zoo"]), rng.choice([10, 11, 12, 13]), rng.choice(["Nord", "Sud"]), rng.randint(1, 4))
+                for _ in range(12)]
+    trips_df = spark.createDataFrame(trips, "trip_id int, route_id int, trip_headsign string, direction_id int")
+    stops_df = spark.createDataFrame(stops, "stop_id string, stop_name string")
+    patterns_df = spark.createDataFrame(patterns, "stop_name string, route_id int, trip_headsign string, stop_seq int")
+    built = {
+        tuple(r)
+        for r in timetable.trip_stop_map(patterns_df, trips_df, stops_df).drop("arrival_time").collect()
+    }
+    routes = spark.createDataFrame([("10",), ("11",), ("12",), ("13",)], "route_id string")
+    for seed in (1, 2, 3):
+        picked = [tuple(r) for r in timetable.seeded_map_row(routes, patterns_df, trips_df, stops_df, seed).collect()]
+        assert sorted(r[2] for r in picked) == sorted({r[2] for r in built})
+        assert all(r in built for r in picked)
+        again = [tuple(r) for r in timetable.seeded_map_row(routes, patterns_df, trips_df, stops_df, seed).collect()]
+        assert sorted(picked) == sorted(again)
