@@ -229,3 +229,15 @@ def test_seeded_map_row_is_a_map_row_of_each_route_with_rows(spark):
         assert all(r in built for r in picked)
         again = [tuple(r) for r in timetable.seeded_map_row(routes, patterns_df, trips_df, stops_df, seed).collect()]
         assert sorted(picked) == sorted(again)
+
+
+def test_first_rows_by_ranges_with_repeated_values_keeps_exactly_n(spark):
+    import random
+
+    rng = random.Random(13)
+    values = [rng.randint(0, 500) for _ in range(1_500)]
+    df = spark.createDataFrame([(v,) for v in values], "line_no long")
+    ordered = sorted(values)
+    for n in (1, 10, 499, 1_500, 2_000):
+        got = sorted(r["line_no"] for r in export.first_rows_by_ranges(df, "line_no", n, bucket_width=7).collect())
+        assert got == ordered[:n]
