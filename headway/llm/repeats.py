@@ -176,7 +176,7 @@ def _texts_of(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     cut = F.transform(
         "spans", lambda s: F.struct(s["anchor"], s["span"], s["lo"], s["at"], s["single"], F.expr("text").substr(s["lo"] + 1, s["hi"] - s["lo"] + length).alias("piece"))
     )
-    found = docs.join(lists, "text_key").select("text_key", F.explode(cut).alias("s")).select("text_key", "s.*")
+    found = docs.join(pin(lists, "repeats-wanted"), "text_key").select("text_key", F.explode(cut).alias("s")).select("text_key", "s.*")
     # Copies of a text give the same spans again.
     return found.groupBy("anchor", "span", "text_key", "lo", "at", "single").agg(F.first("piece").alias("piece"))
 
@@ -215,7 +215,9 @@ def _count_windows(pieces: DataFrame, length: int) -> DataFrame:
 def find_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, max_spans: int = MAX_SPANS) -> DataFrame:
     """(text_key, start, end) of repeated passages; they may overlap. ``docs`` has ``text_key`` and ``text``."""
     spans = pin(_all_spans(docs, length, gram), "repeats-spans")
-    anchors = spans.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("span") != F.max("span")).alias("mixed")).filter("n > 1")
+    # Written first: a join can split a busy anchor only if neither side comes from a grouping by it.
+    anchors = spans.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("span") != F.max("span")).alias("mixed"))
+    anchors = pin(anchors.filter("n > 1"), "repeats-anchors")
     shared = pin(spans.join(anchors, "anchor"), "repeats-shared")
     mixed = shared.filter("mixed")
     one = F.min(F.struct("text_key", "lo", "hi", "at")).alias("one")
@@ -240,7 +242,8 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH
     """
     rows = docs.select(F.struct("*").alias("row"), utf8(text_col).alias("text")).withColumn("text_key", F.unhex(F.md5("text")))
     parts = find_repeats(rows.select("text_key", "text"), length, gram, max_spans)
-    ranges = parts.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    # Written first, so that the join can split a text with very many copies.
+    ranges = pin(parts.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("ranges")), "repeats-ranges")
 
     @F.arrow_udf("struct<removed: array<struct<start: int, end: int>>, kept: binary>")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:

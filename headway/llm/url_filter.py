@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headway.llm.common import pin
+
 #: Bits for each listed key; the filter passes about one unlisted key in a hundred.
 BITS_PER_KEY = 12
 #: Largest filter that is broadcast. A longer list passes more keys on to the join.
@@ -127,7 +129,8 @@ def judge_urls(urls: DataFrame, rules: DataFrame, listed: DataFrame, url_col: st
 
 def filter_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame, url_col: str = "url") -> DataFrame:
     """(row, host, path, rule, verdict) of every row; equal URLs are judged once."""
-    verdicts = judge_urls(pages, rules, listed, url_col).withColumnRenamed("url", "judged_url")
+    # Written first, so that the join can split a URL with very many rows.
+    verdicts = pin(judge_urls(pages, rules, listed, url_col), "url-verdicts").withColumnRenamed("url", "judged_url")
     rows = pages.select(F.struct("*").alias("row"))
     joined = rows.join(verdicts, F.col(f"row.`{url_col}`").cast("string") == F.col("judged_url"), "left")
     blank = lambda c: F.coalesce(c, F.lit("")).alias(c)
