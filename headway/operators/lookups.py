@@ -40,10 +40,16 @@ def parse_lookup_messages(messages: DataFrame) -> DataFrame:
     null and is_array true; a body that is not valid JSON or not an array gives one row with pos
     null and is_array false.
     """
-    parsed = messages.select(
+    # A member named twice keeps its last value, as JSON parsers commonly do.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first value, so the body is read as an array's one element: text
+    # after it, or a second array, then makes the whole invalid.
+    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
+    single = messages.select("request_id", "received_at", wrapped.alias("_whole"))
+    parsed = single.select(
         "request_id",
         "received_at",
-        F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>").alias("_items"),
+        F.when(F.size("_whole") == 1, F.try_variant_get(F.get("_whole", F.lit(0)), "$", "array<variant>")).alias("_items"),
     )
     exploded = parsed.select(
         "request_id",

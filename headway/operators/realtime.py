@@ -144,14 +144,15 @@ def fresh_predictions(predictions: DataFrame, now: int) -> DataFrame:
 def fresh_live_rows(trip_map: DataFrame, predictions: DataFrame, now: int) -> DataFrame:
     """Map rows whose current arrival_time is later than ``now - 180`` (strictly).
 
-    Unpredicted rows hold 0, so for any realistic ``now`` only predicted keys can be fresh: the fresh
-    predictions are filtered first and inner-joined, which keeps the join small.
+    Unpredicted rows hold 0, so only predicted keys can be fresh: the fresh predictions are filtered
+    first and inner-joined, which keeps the join small. A ``now`` in the first 180 seconds of the
+    epoch would make unpredicted rows fresh and is refused.
     """
     cutoff = now - LOOKBACK_SECONDS
-    if cutoff >= 0:
-        fresh = predictions.where(F.col("arrival_time") > F.lit(cutoff)).select(*KEY, "arrival_time")
-        return trip_map.drop("arrival_time").join(fresh, KEY)
-    return apply_updates(trip_map, predictions).where(F.col("arrival_time") > F.lit(cutoff))
+    if cutoff < 0:
+        raise ValueError(f"now must be at least {LOOKBACK_SECONDS} seconds after the epoch, not {now}")
+    fresh = predictions.where(F.col("arrival_time") > F.lit(cutoff)).select(*KEY, "arrival_time")
+    return trip_map.drop("arrival_time").join(fresh, KEY)
 
 
 def next_arrivals_board(trip_map: DataFrame, predictions: DataFrame, now: int) -> DataFrame:

@@ -70,8 +70,8 @@ def service_day_timetable(
 def stop_headways(timetable: DataFrame, short_gap: int = SHORT_GAP_SECONDS) -> DataFrame:
     """Scheduled gaps between consecutive arrivals per route, headsign, stop id and stop name.
 
-    Visits are the service-day timetable rows with a well-formed clock time, repeats included; two
-    visits at the same second make a gap of 0. Per group: visits, first and last clock second, the
+    A visit is one trip calling at a well-formed clock time, however often the feed repeats the line;
+    two trips at the same second make a gap of 0. Per group: visits, first and last clock second, the
     smallest, largest and mean gap (null with fewer than two visits) and the number of gaps of at
     most ``short_gap`` seconds.
 
@@ -81,9 +81,9 @@ def stop_headways(timetable: DataFrame, short_gap: int = SHORT_GAP_SECONDS) -> D
     text, so fewer than 360,000 rows) however many trips share the stop, which bounds the one
     ordered pass per group that finds each second's predecessor.
     """
-    visits = timetable.select(*HEADWAY_KEY, clock_seconds("arrival_time").alias("clock")).where(
+    visits = timetable.select(*HEADWAY_KEY, "trip_id", clock_seconds("arrival_time").alias("clock")).where(
         F.col("clock").isNotNull()
-    )
+    ).distinct()
     per_second = visits.groupBy(*HEADWAY_KEY, "clock").agg(F.count(F.lit(1)).alias("times"))
     in_group = Window.partitionBy(*HEADWAY_KEY).orderBy("clock")
     paired = per_second.withColumn("previous", F.lag("clock").over(in_group))
@@ -114,6 +114,13 @@ def stop_headways(timetable: DataFrame, short_gap: int = SHORT_GAP_SECONDS) -> D
     )
 
 
+def _first_calls(timetable: DataFrame) -> DataFrame:
+    """Each trip's first scheduled call at a stop, which its one live prediction there stands for."""
+    call = ["trip_id", "route_id", "direction_id", "stop_id", "stop_name"]
+    scheduled = timetable.where(F.col("scheduled_at").isNotNull())
+    return scheduled.groupBy(*call).agg(F.min("scheduled_at").alias("scheduled_at"))
+
+
 # A predicted arrival more than this many seconds after the scheduled time counts as late.
 LATE_SECONDS = 300
 
@@ -121,13 +128,13 @@ LATE_SECONDS = 300
 def stop_reliability(timetable: DataFrame, latest: DataFrame, late_after: int = LATE_SECONDS) -> DataFrame:
     """Per route, stop id and stop name: how many scheduled visits of the day have a live prediction.
 
-    A visit (a service-day timetable row with a scheduled time) is predicted when the latest update
+    A visit (a trip's first scheduled call at the stop) is predicted when the latest update
     of its KEY – trip, route as text, direction and stop – carries an arrival. Per group: visits,
     predicted visits, their share, the mean of predicted minus scheduled time, and the predicted
     visits later than ``late_after`` seconds. Each visit matches at most one latest update (one per
     KEY), so the left join adds no rows, and the group sums combine map-side.
     """
-    visits = timetable.where(F.col("scheduled_at").isNotNull()).select(
+    visits = _first_calls(timetable).select(
         "trip_id",
         F.col("route_id").cast("string").alias("_route_text"),
         "route_id",
@@ -186,7 +193,7 @@ def live_bunching(
 ) -> DataFrame:
     """Per route, direction and stop: live predictions arriving together that the schedule spread out.
 
-    The day's visits with a scheduled time are joined to the latest update of their KEY that carries
+    Each trip's first scheduled call at a stop is joined to the latest update of their KEY that carries
     an arrival (a visit matches at most one). Per group, in predicted order (then scheduled time,
     then trip), each visit is paired with the one before it: a pair is bunched when the predicted
     gap is at most ``bunched`` seconds and the scheduled times are at least ``apart`` seconds apart
@@ -194,7 +201,7 @@ def live_bunching(
     smallest predicted gap (null with one visit). A group holds one day's predicted visits at one
     stop, bounded by the trips of the route, so one ordered pass per group is safe.
     """
-    visits = timetable.where(F.col("scheduled_at").isNotNull()).select(
+    visits = _first_calls(timetable).select(
         "trip_id",
         F.col("route_id").cast("string").alias("_route_text"),
         *BUNCHING_KEY,

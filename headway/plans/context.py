@@ -201,7 +201,8 @@ class FeedTables:
         return timetable.live_trip_stop_map(self.stop_patterns, self.city_trips, self.city_stops, predictions)
 
     def fresh_predictions(self, now: int) -> DataFrame:
-        return realtime.fresh_predictions(self.predictions, now)
+        """Fresh latest updates; joining them to the live map leaves out those that are not on it."""
+        return realtime.fresh_predictions(self.latest, now)
 
     def board(self, now: int) -> DataFrame:
         fresh = self.fresh_predictions(now)

@@ -529,7 +529,7 @@ JOIN s ON st.stop_id = s.stop_id
 STOP_HEADWAYS_SQL = f"""
 WITH tt AS ({SERVICE_DAY_TIMETABLE_SQL}),
 v AS (
-  SELECT route_id, trip_headsign, stop_id, stop_name, {_clock('arrival_time')} AS c FROM tt
+  SELECT DISTINCT route_id, trip_headsign, stop_id, stop_name, trip_id, {_clock('arrival_time')} AS c FROM tt
 ),
 g AS (
   SELECT *, c - lag(c) OVER (PARTITION BY route_id, trip_headsign, stop_id, stop_name ORDER BY c) AS gap
@@ -568,7 +568,11 @@ FROM paired p SEMI JOIN keys k
 GROUP BY p.trip_id, p.route_id, p.direction_id, p.stop_id
 """
 
-STOP_RELIABILITY_SQL = f"""WITH tt AS ({SERVICE_DAY_TIMETABLE_SQL}), {_LATEST_CTE},
+# One live prediction stands for a trip's first call at a stop.
+_FIRST_CALLS = f"""SELECT trip_id, route_id, direction_id, stop_id, stop_name, min(scheduled_at) AS scheduled_at
+FROM ({SERVICE_DAY_TIMETABLE_SQL}) s WHERE scheduled_at IS NOT NULL GROUP BY ALL"""
+
+STOP_RELIABILITY_SQL = f"""WITH tt AS ({_FIRST_CALLS}), {_LATEST_CTE},
 v AS (
   SELECT tt.route_id, tt.stop_id, tt.stop_name, tt.scheduled_at, l.arrival_time AS predicted
   FROM tt LEFT JOIN (SELECT * FROM latest WHERE arrival_time > 0) l
@@ -582,7 +586,7 @@ SELECT route_id, stop_id, stop_name, count(*) AS visits, count(predicted) AS pre
 FROM v GROUP BY route_id, stop_id, stop_name
 """
 
-LIVE_BUNCHING_SQL = f"""WITH tt AS ({SERVICE_DAY_TIMETABLE_SQL}), {_LATEST_CTE},
+LIVE_BUNCHING_SQL = f"""WITH tt AS ({_FIRST_CALLS}), {_LATEST_CTE},
 live AS (
   SELECT tt.trip_id, tt.route_id, tt.direction_id, tt.stop_id, tt.stop_name, tt.scheduled_at,
          l.arrival_time AS predicted_at

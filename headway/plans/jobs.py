@@ -171,7 +171,7 @@ def rejected_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def apply_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     t = FeedTables(spark, base_dir)
-    return realtime.apply_updates(t.trip_stop_map, t.predictions)
+    return realtime.apply_updates(t.trip_stop_map, t.latest)
 
 
 def refresh_live_map(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,7 +184,9 @@ def next_arrivals_board(spark: SparkSession, base_dir: str, now: int = BOARD_NOW
 
 def upcoming_arrivals(spark: SparkSession, base_dir: str, now: int = BOARD_NOW) -> DataFrame:
     t = FeedTables(spark, base_dir)
-    fresh = t.fresh_predictions(now)
+    # Only the asked route's updates are reduced to the latest ones.
+    updates = realtime.flatten_trip_updates(t.snapshots, dedupe=False).where(F.col("route_id") == PROBE_ROUTE)
+    fresh = realtime.fresh_predictions(realtime.latest_updates(updates), now)
     return realtime.upcoming_arrivals(t.live_map(fresh), fresh, PROBE_ROUTE, PROBE_HEADSIGN, PROBE_STOP, now)
 
 

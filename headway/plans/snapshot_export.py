@@ -98,6 +98,9 @@ def _write_export(spark: SparkSession, tables: list[ExportTable], base: str, sam
             converted.write.option("compression", "gzip")
             .option("header", True)
             .option("escape", '"')
+            # Outer spaces are part of a value.
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(f"{base}/{table.name}")
         )
     meta_schema = T.StructType(

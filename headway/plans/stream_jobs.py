@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from headway.operators.timetable import live_trip_stop_map
 from headway.plans.context import FeedTables
 from headway.plans.jobs import BOARD_NOW
+from headway.plans.storage import is_folder
 from headway.schemas import REQUESTS_TABLE, SNAPSHOTS_TABLE
 from headway.session import new_run_dir
 from headway.sources.landed import table_path
@@ -22,9 +23,17 @@ from headway.streaming.sources import landed_files, schema_of
 from headway.streaming.trip_updates import start_trip_update_stream
 
 
+def _table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Stream a landed table, whether it is a folder of part files or a single file."""
+    path = table_path(base_dir, name)
+    schema = schema_of(spark, path)
+    if is_folder(spark, path):
+        return landed_files(spark, path, schema)
+    return landed_files(spark, base_dir, schema, name_glob=f"{name}.parquet")
+
+
 def _snapshot_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    schema = schema_of(spark, table_path(base_dir, SNAPSHOTS_TABLE))
-    return landed_files(spark, base_dir, schema, name_glob=f"{SNAPSHOTS_TABLE}.parquet")
+    return _table_stream(spark, base_dir, SNAPSHOTS_TABLE)
 
 
 def stream_trip_updates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,8 +97,7 @@ def stream_request_answers(spark: SparkSession, base_dir: str) -> DataFrame:
 
     run = new_run_dir(spark, "answer-stream")
     t = FeedTables(spark, base_dir)
-    schema = schema_of(spark, table_path(base_dir, REQUESTS_TABLE))
-    messages = landed_files(spark, base_dir, schema, name_glob=f"{REQUESTS_TABLE}.parquet")
+    messages = _table_stream(spark, base_dir, REQUESTS_TABLE)
     # The static side is computed once and checkpointed, so micro-batches only scan it.
     intervals = prediction_intervals(t.snapshots, t.on_map).checkpoint()
     live_map = t.live_map(intervals).checkpoint()

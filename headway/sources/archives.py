@@ -9,12 +9,13 @@ the other archives.
 
 from __future__ import annotations
 
-import csv
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +35,15 @@ STATUS_OK, STATUS_CORRUPT, STATUS_MISSING = "ok", "corrupt", "missing"
 
 
 def _data_records(raw: bytes) -> int:
-    """CSV records after the header row (quoted line breaks stay inside their record)."""
-    text = io.StringIO(raw.decode("utf-8-sig"), newline="")
-    count = sum(1 for _ in csv.reader(text))
-    return max(count - 1, 0)
+    """CSV records after the header row (quoted line breaks stay inside their record).
+
+    Counted on the bytes, so the encoding and the length of fields do not matter.
+    """
+    data = np.frombuffer(raw, dtype=np.uint8)
+    quoted = np.bitwise_xor.accumulate(data == ord('"'))
+    ends = int(np.count_nonzero((data == ord("\n")) & ~quoted))
+    unfinished = bool(raw) and not raw.endswith(b"\n")
+    return max(ends + unfinished - 1, 0)
 
 
 def _unpacker(out_dir: str):
@@ -51,7 +57,10 @@ def _unpacker(out_dir: str):
                 try:
                     archive = zipfile.ZipFile(io.BytesIO(content))
                     members = [m for m in archive.infolist() if not m.is_dir()]
-                except zipfile.BadZipFile:
+                    # Every member is read once before any is written, so a damaged archive leaves no files.
+                    if archive.testzip() is not None:
+                        raise zipfile.BadZipFile
+                except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, ValueError):
                     rows.append((feed, None, None, STATUS_CORRUPT))
                     continue
                 target = f"{root.rstrip('/')}/{feed}"

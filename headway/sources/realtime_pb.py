@@ -263,7 +263,6 @@ def _decoder(arrow_schema):
         # Built once per task; this code is shipped by value, so it holds no descriptors itself.
         feed_message = build_message_classes()["FeedMessage"]
         for batch in batches:
-            rows = []
             for path, landed, content in zip(
                 batch.column("path").to_pylist(),
                 batch.column("modificationTime").to_pylist(),
@@ -273,12 +272,15 @@ def _decoder(arrow_schema):
                 try:
                     message = feed_message()
                     message.MergeFromString(content)
-                    row.update(message_to_row(message))
+                    if not message.HasField("header"):
+                        raise ValueError("the message has no header")
+                    # Numbers that do not fit their column are found when the Arrow row is built.
+                    decoded = pa.RecordBatch.from_pylist([row | message_to_row(message)], schema=arrow_schema)
                 except Exception as exc:
-                    row["error"] = f"{type(exc).__name__}: {exc}"[:500]
-                rows.append(row)
-            # An undecodable file has become one row with its reason in ``error``.
-            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+                    # An undecodable file becomes one row with its reason in ``error``.
+                    row["error"] = f"{type(exc).__name__}: {exc}"
+                    decoded = pa.RecordBatch.from_pylist([row], schema=arrow_schema)
+                yield decoded
 
     return decode
 

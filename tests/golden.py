@@ -1,8 +1,8 @@
 """A hand-made city feed in the landed layout, small enough to reason about row by row.
 
 Every table is text, as landed, with line_no and feed. Evaluated at now = 1000 (cutoff 820).
-Route 165 runs Nord (trips 1, 2) and Sud (trip 3); route 103 runs Est (trip 4, a loop that calls at
-its stop twice); route 24 has no trips. Two stops share the name "Côte-des-Neiges / Mackenzie".
+Route 712 runs Nord (trips 1, 2) and Sud (trip 3); route 340 runs Est (trip 4, a loop that calls at
+its stop twice); route 24 has no trips. Two stops share the name "Chêne-Vert / Lavallée".
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ import os
 from pyspark.sql import SparkSession
 
 NOW = 1000
-MACKENZIE = "Côte-des-Neiges / Mackenzie"
-JEAN_TALON = "Côte-des-Neiges / Jean-Talon"
-MONKLAND = "de Monkland / Royal"
+LAVALLEE = "Chêne-Vert / Lavallée"
+MOULIN = "Chêne-Vert / du Moulin"
+BRUME = "de Brume / Royal"
 
 CALENDAR = [
     (1, "ctv", "WK", "1", "1", "1", "1", "1", "0", "0", "20260105", "20260628"),
@@ -22,26 +22,26 @@ CALENDAR = [
 ]
 CALENDAR_DATES = [(1, "ctv", "WK", "20260309", "2")]
 ROUTES = [
-    (1, "ctv", "165", "CTV", None, "Côte-des-Neiges", "3", "u", "009EE0", None),
-    (2, "ctv", "103", "CTV", None, "Monkland", "3", "u", "009EE0", None),
+    (1, "ctv", "712", "CTV", None, "Chêne-Vert", "3", "u", "009EE0", None),
+    (2, "ctv", "340", "CTV", None, "Brume", "3", "u", "009EE0", None),
     (3, "ctv", "24", "CTV", None, "Sherbrooke", "3", "u", "009EE0", None),
 ]
 SHAPES = [
-    (1, "ctv", "1650", "45.5", "-73.6", "1", None),
-    (2, "ctv", "1650", "45.6", "-73.6", "2", None),
-    (3, "ctv", "1030", "45.4", "-73.6", "1", None),
+    (1, "ctv", "7120", "45.5", "-73.6", "1", None),
+    (2, "ctv", "7120", "45.6", "-73.6", "2", None),
+    (3, "ctv", "3400", "45.4", "-73.6", "1", None),
 ]
 TRIPS = [
-    (1, "ctv", "165", "WK", "1", "Nord", "0", "1650", None, "1", None, None, None),
-    (2, "ctv", "165", "WK", "2", "Nord", "0", "1650", None, "1", None, None, None),
-    (3, "ctv", "165", "WE", "3", "Sud", "1", "1650", None, "1", None, None, None),
-    (4, "ctv", "103", "WK", "4", "Est", "0", "1030", None, "1", None, None, None),
+    (1, "ctv", "712", "WK", "1", "Nord", "0", "7120", None, "1", None, None, None),
+    (2, "ctv", "712", "WK", "2", "Nord", "0", "7120", None, "1", None, None, None),
+    (3, "ctv", "712", "WE", "3", "Sud", "1", "7120", None, "1", None, None, None),
+    (4, "ctv", "340", "WK", "4", "Est", "0", "3400", None, "1", None, None, None),
 ]
 STOPS = [
-    (1, "ctv", "51001", "51001", MACKENZIE, None, "45.5", "-73.6", None, None, None, None, "1"),
-    (2, "ctv", "51002", "51002", MACKENZIE, None, "45.5", "-73.6", None, None, None, None, "1"),
-    (3, "ctv", "51003", "51003", JEAN_TALON, None, "45.5", "-73.6", None, None, None, None, "1"),
-    (4, "ctv", "52001", "52001", MONKLAND, None, "45.4", "-73.6", None, None, None, None, "1"),
+    (1, "ctv", "51001", "51001", LAVALLEE, None, "45.5", "-73.6", None, None, None, None, "1"),
+    (2, "ctv", "51002", "51002", LAVALLEE, None, "45.5", "-73.6", None, None, None, None, "1"),
+    (3, "ctv", "51003", "51003", MOULIN, None, "45.5", "-73.6", None, None, None, None, "1"),
+    (4, "ctv", "52001", "52001", BRUME, None, "45.4", "-73.6", None, None, None, None, "1"),
 ]
 STOP_TIMES = [
     (1, "ctv", "1", "08:00:00", "08:00:00", "51001", "1", None, None, None, None, None),
@@ -105,16 +105,16 @@ def snapshot_rows():
         return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=seconds)
 
     first = [
-        trip_entity("1", "165", 0, [update("51001", 1100), update("51003", 1700)]),
-        trip_entity("4", "103", 0, [update("52001", 1150), update("52001", 1200)]),
+        trip_entity("1", "712", 0, [update("51001", 1100), update("51003", 1700)]),
+        trip_entity("4", "340", 0, [update("52001", 1150), update("52001", 1200)]),
         ("alert-only", False, None, ("detour", "CONSTRUCTION", "DETOUR")),
     ]
     second = [
-        trip_entity("1", "165", 0, [update("51001", 1050), update("51003", None)]),
-        trip_entity("2", "165", 0, [update("51001", 821)]),
-        trip_entity("3", "165", 1, [update("51002", 820)]),
-        trip_entity("77", "165", 0, [update("51001", 1300)]),
-        trip_entity("x1", "165", 0, [update("51001", 1400)]),
+        trip_entity("1", "712", 0, [update("51001", 1050), update("51003", None)]),
+        trip_entity("2", "712", 0, [update("51001", 821)]),
+        trip_entity("3", "712", 1, [update("51002", 820)]),
+        trip_entity("77", "712", 0, [update("51001", 1300)]),
+        trip_entity("x1", "712", 0, [update("51001", 1400)]),
     ]
 
     def header(ts):
@@ -133,17 +133,17 @@ def lookup(route_id, headsign, stop_name, agency="CTV"):
 
 # Lookups and their expected (arrival_times, status).
 EXPECTED_ANSWERS = [
-    (lookup("165", "Sud", JEAN_TALON), [], "ok"),
-    (lookup("165", "Nord", MACKENZIE), [821, 1050], "ok"),
-    (lookup("103", "Est", MONKLAND), [1200, 1200], "ok"),
-    (lookup("23984", "Est", JEAN_TALON), None, "unknown_route"),
-    (lookup("103o", "Est", "ghol"), None, "unknown_route"),
-    (lookup("165", "Sud", MACKENZIE), [], "ok"),
-    (lookup("165", "Nord", JEAN_TALON), [], "ok"),
-    (lookup("165", "Nord", "Cote-des-Neiges / Mackenzie"), [], "ok"),
-    (lookup("24", "Est", MONKLAND), None, "unknown_route"),
+    (lookup("712", "Sud", MOULIN), [], "ok"),
+    (lookup("712", "Nord", LAVALLEE), [821, 1050], "ok"),
+    (lookup("340", "Est", BRUME), [1200, 1200], "ok"),
+    (lookup("99017", "Est", MOULIN), None, "unknown_route"),
+    (lookup("34x", "Est", "no such stop"), None, "unknown_route"),
+    (lookup("712", "Sud", LAVALLEE), [], "ok"),
+    (lookup("712", "Nord", MOULIN), [], "ok"),
+    (lookup("712", "Nord", "Chene-Vert / Lavallée"), [], "ok"),
+    (lookup("24", "Est", BRUME), None, "unknown_route"),
     (lookup("102", "Direction X", "Gare", agency="REG_BUS"), None, "unsupported_agency"),
-    (lookup("165", "Nord", MACKENZIE, agency="ctv"), None, "invalid"),
+    (lookup("712", "Nord", LAVALLEE, agency="ctv"), None, "invalid"),
 ]
 
 
@@ -158,8 +158,8 @@ def request_rows():
         (1, 7, at, body),  # delivered twice
         (2, 7, at, "[]"),
         (3, 8, at, '{"agency": "CTV"}'),
-        (4, 8, at, '[{"agency": "CTV", "route_id": 165, "trip_headsign": "Nord", "stop_name": "x"}, 5]'),
-        (5, 8, at, '[{"agency":"CTV","route_id":"165"'),
+        (4, 8, at, '[{"agency": "CTV", "route_id": 712, "trip_headsign": "Nord", "stop_name": "x"}, 5]'),
+        (5, 8, at, '[{"agency":"CTV","route_id":"712"'),
     ]
 
 

@@ -17,14 +17,14 @@ def test_timetable_patterns_and_map_sizes(spark, feed):
     # Stop time of trip 9 has no trip and vanishes; everything else has one row.
     assert jobs.stops_info(spark, feed).count() == 6
     assert jobs.stop_patterns(spark, feed).count() == 5
-    # Nord: 2 trips x 2 patterns; Mackenzie pattern has 2 same-name stops -> 2x(2+1)=6;
+    # Nord: 2 trips x 2 patterns; Lavallée pattern has 2 same-name stops -> 2x(2+1)=6;
     # Sud: 1 trip x 1 pattern x 2 stops = 2; Est: 1 trip x 2 patterns x 1 stop = 2.
     assert jobs.trip_stop_map(spark, feed).count() == 10
 
 
 def test_map_size_by_route_counts_without_building_the_map(spark, feed):
     rows = {r["route_id"]: (r["map_rows"], r["trips"], r["patterns"]) for r in jobs.map_size_by_route(spark, feed).collect()}
-    assert rows == {"165": (8, 3, 3), "103": (2, 1, 2)}
+    assert rows == {"712": (8, 3, 3), "340": (2, 1, 2)}
 
 
 def test_latest_updates_last_write_wins_and_rejects_non_numeric(spark, feed):
@@ -76,7 +76,7 @@ def test_answer_documents(spark, feed):
 
 def test_answer_text_is_compact_and_keeps_accents(spark, feed):
     text = jobs.answer_requests(spark, feed, now=golden.NOW).where("request_id = 1").first()["response"]
-    assert "Côte-des-Neiges" in text and ", " not in text.replace(", R", "")
+    assert "Chêne-Vert" in text and ", " not in text.replace(", R", "")
 
 
 def test_upcoming_arrivals_is_sorted_with_duplicates(spark, feed):
@@ -84,7 +84,7 @@ def test_upcoming_arrivals_is_sorted_with_duplicates(spark, feed):
     from headway.plans.context import FeedTables
 
     t = FeedTables(spark, feed)
-    got = realtime.upcoming_arrivals(t.trip_stop_map, t.predictions, "103", "Est", golden.MONKLAND, golden.NOW)
+    got = realtime.upcoming_arrivals(t.trip_stop_map, t.predictions, "340", "Est", golden.BRUME, golden.NOW)
     assert [r["arrival_time"] for r in got.collect()] == [1200, 1200]
 
 
@@ -99,7 +99,7 @@ def test_answers_before_the_second_poll_landed(spark, tmp_path):
     import datetime as dt
 
     # Made-up lookup arriving at epoch 910, after the first poll landed (901) but before the second (925).
-    body = json.dumps([golden.lookup("165", "Nord", golden.MACKENZIE), golden.lookup("103", "Est", golden.MONKLAND)])
+    body = json.dumps([golden.lookup("712", "Nord", golden.LAVALLEE), golden.lookup("340", "Est", golden.BRUME)])
     feed = golden.write_landed(
         spark, str(tmp_path), {"arrival_requests": [(9, 1, dt.datetime(1970, 1, 1, 0, 15, 10), body)]}
     )
@@ -112,7 +112,7 @@ def test_random_route_probe_is_seeded_and_draws_map_routes(spark, feed):
     first = jobs.random_route_probe(spark, feed, k=2, seed=3).collect()
     again = jobs.random_route_probe(spark, feed, k=2, seed=3).collect()
     assert sorted(first) == sorted(again)
-    assert {r["route_id"] for r in first} == {"165", "103"}
+    assert {r["route_id"] for r in first} == {"712", "340"}
     assert all(len(r["arrival_time"]) == 1 and r["agency"] == "CTV" for r in first)
     assert jobs.random_route_probe(spark, feed, k=5, seed=3).count() == 2
 

@@ -241,3 +241,14 @@ def test_first_rows_by_ranges_with_repeated_values_keeps_exactly_n(spark):
     for n in (1, 10, 499, 1_500, 2_000):
         got = sorted(r["line_no"] for r in export.first_rows_by_ranges(df, "line_no", n, bucket_width=7).collect())
         assert got == ordered[:n]
+
+
+def test_lookup_bodies_are_whole_json_arrays(spark):
+    # Made-up message bodies.
+    one = '{"agency":"CTV","route_id":"1","trip_headsign":"Nord","stop_name":"a","stop_name":"b"}'
+    bodies = [f"[{one}]", f"[{one}] trailing", f"[{one}][{one}]", f"[{one}],[{one}]", "", None, "[]"]
+    messages = spark.createDataFrame(
+        [(i, None, b) for i, b in enumerate(bodies)], "request_id long, received_at timestamp, body string"
+    )
+    parsed = {r.request_id: (r.is_array, r.stop_name) for r in lookups.parse_lookup_messages(messages).collect()}
+    assert parsed == {0: (True, "b"), **{i: (False, None) for i in range(1, 6)}, 6: (True, None)}

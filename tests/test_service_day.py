@@ -52,15 +52,18 @@ def test_stop_headways_equal_gaps_of_the_sorted_visits(spark):
         n = rng.randint(1, 40)
         # Clock seconds across several hour buckets, with repeats and times past midnight.
         visits += [(g, rng.choice(range(4 * 3600, 26 * 3600, 37))) for _ in range(n)]
-    visits += [(groups[0], 7 * 3600)] * 3  # a repeated line gives zero gaps
+    visits += [(groups[0], 7 * 3600)] * 3  # three trips at the same second give zero gaps
     visits.append((("13", "Ouest", "s5", "Seul"), 8 * 3600))  # a single visit has no gaps
 
     def clock_text(sec):
         return f"{sec // 3600}:{sec % 3600 // 60:02d}:{sec % 60:02d}"
 
-    rows = [(*g, clock_text(c)) for g, c in visits] + [("10", "Nord", "s1", "Gare", "7h30")]  # malformed clock
+    rows = [(*g, clock_text(c), trip) for trip, (g, c) in enumerate(visits)]
+    rows += rows[:5]  # lines that the feed repeats are the same visits
+    rows.append(("10", "Nord", "s1", "Gare", "7h30", 0))  # malformed clock
     tt = spark.createDataFrame(
-        rows, "route_id string, trip_headsign string, stop_id string, stop_name string, arrival_time string"
+        rows,
+        "route_id string, trip_headsign string, stop_id string, stop_name string, arrival_time string, trip_id int",
     )
     got = {
         tuple(r[:4]): tuple(r[4:]) for r in service_day.stop_headways(tt, short_gap=120).collect()
@@ -169,3 +172,20 @@ def test_live_bunching_counts_pairs_the_schedule_spread_out(spark):
         {"route_id": 10, "direction_id": 0, "stop_id": "s1", "stop_name": "Gare", "predicted_visits": 4,
          "bunched_pairs": 2, "min_predicted_gap": 20}
     ]
+
+
+def test_a_loop_trip_is_not_compared_with_itself(spark):
+    # A made-up trip that calls twice at a stop, with one live prediction there, and a repeated line.
+    m = 1772409600
+    calls = [(1, 10, 0, "s1", "Gare", m + 1000), (1, 10, 0, "s1", "Gare", m + 1000), (1, 10, 0, "s1", "Gare", m + 2800)]
+    tt = spark.createDataFrame(
+        calls, "trip_id int, route_id int, direction_id int, stop_id string, stop_name string, scheduled_at long"
+    )
+    latest = spark.createDataFrame(
+        [(1, "10", 0, "s1", m + 1060)],
+        "trip_id int, route_id string, direction_id int, stop_id string, arrival_time long",
+    )
+    bunching = service_day.live_bunching(tt, latest).first()
+    assert (bunching.predicted_visits, bunching.bunched_pairs, bunching.min_predicted_gap) == (1, 0, None)
+    reliability = service_day.stop_reliability(tt, latest).first()
+    assert (reliability.visits, reliability.predicted, reliability.mean_lateness) == (1, 1, 60.0)

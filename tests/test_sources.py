@@ -58,3 +58,20 @@ def test_archives_unpack_report_corrupt_and_missing(spark, scratch):
                    ("ok", "routes.txt", 0, "ok"), ("ok", "stops.txt", 2, "ok")]
     with open(os.path.join(out, "ok", "stops.txt"), "rb") as f:
         assert io.BytesIO(f.read()).getvalue().startswith(b"stop_id")
+
+
+def test_odd_archive_members_stop_nothing(spark, scratch):
+    # Made-up members: damaged on purpose, in another encoding, and with a very long field.
+    archives = os.path.join(scratch, "archives")
+    os.makedirs(archives)
+    for feed, content in (("latin", "stop_id,stop_name\n1,Côté\n".encode("latin-1")), ("long", b"a,b\n1," + b"x" * 200_000 + b"\n")):
+        with zipfile.ZipFile(os.path.join(archives, f"{feed}.zip"), "w") as z:
+            z.writestr("stops.txt", content)
+    with open(os.path.join(archives, "long.zip"), "rb") as f:
+        damaged = bytearray(f.read())
+    damaged[5000] ^= 255
+    with open(os.path.join(archives, "damaged.zip"), "wb") as f:
+        f.write(damaged)
+    rows = unpack_feed_archives(spark, archives, ["latin", "long", "damaged"], os.path.join(scratch, "feeds")).collect()
+    assert sorted((r["feed"], r["lines"], r["status"]) for r in rows if r["lines"]) == [("latin", 1, "ok"), ("long", 1, "ok")]
+    assert [(r["member"], r["status"]) for r in rows if r["feed"] == "damaged"] == [(None, "corrupt")]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from headway.operators import realtime
-from headway.plans import jobs
+from headway.plans import jobs, stream_jobs
 from headway.plans.context import FeedTables
 from headway.streaming.board import read_board, start_board_stream
 from headway.streaming.live_map import read_predictions, start_live_map_stream
@@ -76,3 +76,12 @@ def test_applying_predictions_twice_is_idempotent(spark, base):
     once = realtime.apply_updates(t.trip_stop_map, t.predictions)
     twice = realtime.apply_updates(once, t.predictions)
     assert spark_rows(once) == spark_rows(twice)
+
+
+def test_a_table_of_part_files_streams_past_a_corrupt_one(spark, base, scratch):
+    table = os.path.join(scratch, "rt_snapshots.parquet")
+    spark.read.parquet(os.path.join(base, "rt_snapshots.parquet")).repartition(3).write.parquet(table)
+    expected = spark_rows(stream_jobs.stream_trip_updates(spark, base))
+    with open(os.path.join(table, "part-99999.parquet"), "wb") as f:
+        f.write(b"PAR1 damaged for this test")
+    assert spark_rows(stream_jobs.stream_trip_updates(spark, scratch)) == expected

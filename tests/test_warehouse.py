@@ -29,7 +29,7 @@ def test_clean_city_feed_is_written_as_one_unit(spark, clean, scratch):
 
     # A planted fault: a trip on a route that does not exist. Nothing is replaced.
     dirty_dir = os.path.join(scratch, "dirty")
-    bad_trip = (5, "ctv", "999", "WK", "5", "Nord", "0", "1650", None, "1", None, None, None)
+    bad_trip = (5, "ctv", "999", "WK", "5", "Nord", "0", "7120", None, "1", None, None, None)
     golden.write_landed(spark, dirty_dir, {"gtfs_trips": golden.TRIPS + [bad_trip]})
     summary = {r["table_name"]: r for r in rebuild_city_warehouse(spark, FeedTables(spark, dirty_dir), root).collect()}
     assert summary["trips"]["violations"] == 1
