@@ -53,22 +53,21 @@ def best_paths(messages: DataFrame, best: int = 1) -> DataFrame:
     there = keyed.select(F.col("node").alias("up"), F.lit(True).alias("there"))
     step = keyed.join(there, "up", "left").select("node", F.when(F.col("there"), F.col("up")).alias("up"), "score", F.lit(1).alias("depth"))
     leaves = keyed.select("node").join(keyed.select(F.col("up").alias("node")).dropna(), "node", "left_anti")
-    reach = []
+    step = pin(step, "replies-reach")
+    rooted, rising, reach = step.filter("up is null"), step.filter("up is not null"), []
     limit = keyed.count()
-    while True:
-        step = pin(step, "replies-reach")
-        reach.append(step.select("node", "up"))
-        if step.filter("up is not null").isEmpty() or 1 << len(reach) > 2 * limit:
-            break
-        further = step.select(F.col("node").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("depth").alias("steps"))
-        joined = step.join(further, "up", "left")
-        total = F.col("score") + F.coalesce("more", F.lit(0.0))
-        step = joined.select("node", F.col("next").alias("up"), total.alias("score"), (F.col("depth") + F.coalesce("steps", F.lit(0))).alias("depth"))
-    rooted = step.filter("up is null").select("node", "score", "depth")
+    # Only messages that have not reached their root yet take part in the next round.
+    while 1 << len(reach) <= 2 * limit and not rising.isEmpty():
+        reach.append(rising.select("node", "up"))
+        above = rooted.unionByName(rising).select(F.col("node").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("depth").alias("steps"))
+        joined = rising.join(above, "up")
+        further = joined.select("node", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score"), (F.col("depth") + F.col("steps")).alias("depth"))
+        further = pin(further, "replies-reach")
+        rooted, rising = rooted.unionByName(further.filter("up is null")), further.filter("up is not null")
     rank = F.row_number().over(Window.partitionBy("node.tree").orderBy(F.desc("score"), "node.node"))
     path = rooted.join(leaves, "node").withColumn("rank", rank).filter(F.col("rank") <= best).select(F.col("node").alias("leaf"), "node")
     for jump in reversed(reach):
-        above = path.join(jump.dropna(), "node").select("leaf", F.col("up").alias("node"))
+        above = path.join(jump, "node").select("leaf", F.col("up").alias("node"))
         path = pin(path.unionByName(above), "replies-path")  # it is read twice in every round
     return path.join(rooted.select("node", "depth"), "node").select("leaf", "node", "depth")
 
