@@ -1,12 +1,10 @@
-"""Answer lookups from the predictions that had landed by each lookup's arrival time.
-
-For every map key the winning prediction only changes when a snapshot lands, so the history of a
-key is a set of validity intervals: the winner after each landing holds from that landing until the
-key's next landing. A prediction with arrival A is fresh for a lookup at time t only while
-t < A + 180 s, which also bounds every interval. A lookup at time t then needs the intervals of its
-(route, headsign, stop name) that contain t: a range join, made an equi-join by cutting time into
-fixed buckets and listing each interval under every bucket it overlaps (intervals are short – a
-prediction goes stale three minutes after its arrival time – so each spans few buckets).
+"""The history of predictions, and lookups answered from what had landed when they arrived.
+
+A map key's winning prediction only changes when a snapshot lands, so its history is a list of
+stretches of landing time, each with one predicted arrival. A lookup at time t needs the stretches of
+its (route, headsign, stop name) that contain t. That range join is made an equi-join by cutting time
+into fixed buckets; a stretch is listed only under buckets in which its stop was asked for, so a
+prediction that stays fresh for hours, or holds an absurd time, costs no more than the lookups do.
 """
 
 from __future__ import annotations
@@ -23,57 +21,61 @@ from headway.operators.realtime import KEY, flatten_trip_updates
 from headway.schemas import LOOKBACK_SECONDS, STATUS_OK
 
 BUCKET_SECONDS = 300
+#: 9999-12-31 23:59:59 UTC, the last second a timestamp is read as; later arrivals count as then.
+LAST_SECOND = 253_402_300_799
 _WINNER = ("feed_ts", "entity_pos", "update_pos", "snapshot_path", "arrival_time")
 
 
-def prediction_intervals(snapshots: DataFrame, on_map: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """(KEY, valid_from, valid_until, arrival_time): the fresh winner of each key over landing time.
-
-    ``on_map`` keeps the rows whose KEY is a key of the trip/stop map; it runs after updates are
-    reduced to one winner per key and landing time.
+def prediction_history(snapshots: DataFrame, on_map: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(KEY, valid_from, valid_to, arrival_time): each key's predicted arrival over landing time.
 
-    valid_from is a landing time of the key; valid_until is the key's next landing time or the
-    moment the prediction goes stale (arrival + 180 s), whichever is earlier. Intervals where the
-    winner has no arrival or is already stale are dropped.
+    One row per longest stretch in which the arrival stays the same; 0, an erased prediction, is a
+    value like any other. valid_to is null in a key's last row. Updates are first reduced to one winner
+    per key and landing time, so the ordered pass over a key is bounded by the number of landings.
+    ``on_map`` keeps the rows whose KEY is a key of the trip/stop map.
     """
-    flat = flatten_trip_updates(snapshots, dedupe=False, keep=("landed_at",))
+    flat = flatten_trip_updates(snapshots.where(F.col("landed_at").isNotNull()), dedupe=False, keep=("landed_at",))
     accepted = flat.withColumn("trip_id", parse_int("trip_id")).where(F.col("trip_id").isNotNull())
     per_landing = on_map(accepted.groupBy(*KEY, "landed_at").agg(F.max(F.struct(*_WINNER)).alias("w")))
-    history = Window.partitionBy(*KEY).orderBy("landed_at")
+    landings = Window.partitionBy(*KEY).orderBy("landed_at")
     running = per_landing.select(
         *KEY,
         F.col("landed_at").alias("valid_from"),
-        F.lead("landed_at").over(history).alias("next_landing"),
-        F.max("w").over(history.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("best"),
+        F.max("w").over(landings.rowsBetween(Window.unboundedPreceding, Window.currentRow))["arrival_time"].alias("arrival_time"),
     )
-    stale_at = F.timestamp_seconds(F.col("best.arrival_time") + F.lit(LOOKBACK_SECONDS))
-    until = F.when(F.col("next_landing").isNull(), stale_at).otherwise(F.least("next_landing", stale_at))
-    return running.select(
-        *KEY, "valid_from", until.alias("valid_until"), F.col("best.arrival_time").alias("arrival_time")
-    ).where((F.col("arrival_time") > 0) & (F.col("valid_from") < F.col("valid_until")))
+    stretches = Window.partitionBy(*KEY).orderBy("valid_from")
+    changed = running.withColumn("_before", F.lag("arrival_time").over(stretches)).where(
+        F.col("_before").isNull() | (F.col("_before") != F.col("arrival_time"))
+    )
+    return changed.select(*KEY, "valid_from", F.lead("valid_from").over(stretches).alias("valid_to"), "arrival_time")
+
+
+def fresh_stretches(history: DataFrame) -> DataFrame:
+    """(KEY, valid_from, valid_until, arrival_time): the part of each stretch in which a lookup may use
+    its prediction, which ends 180 seconds after the predicted arrival at the latest."""
+    stale_at = F.timestamp_seconds(F.least("arrival_time", F.lit(LAST_SECOND - LOOKBACK_SECONDS)) + LOOKBACK_SECONDS)
+    return history.where(F.col("arrival_time") > 0).select(
+        *KEY, "valid_from", F.least("valid_to", stale_at).alias("valid_until"), "arrival_time"
+    ).where(F.col("valid_from") < F.col("valid_until"))
 
 
 def _bucket(ts) -> F.Column:
     return F.floor(epoch_seconds(ts) / F.lit(BUCKET_SECONDS))
 
 
-def live_row_intervals(trip_map: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Map rows with their keys' fresh intervals, listed under each time bucket they overlap."""
-    rows = trip_map.select(*TRIPLE, *KEY).join(intervals, KEY)
-    last_instant = F.col("valid_until") - F.expr("INTERVAL 1 MICROSECOND")
-    return rows.select(
+def arrivals_as_of_arrival(statused: DataFrame, trip_map: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Per ok lookup: sorted arrivals of its triple fresh and landed at its received_at."""
+    asked = statused.where(F.col("status") == STATUS_OK).select(
+        "request_id", "pos", *TRIPLE, "received_at", _bucket("received_at").alias("bucket")
+    )
+    asked_buckets = asked.groupBy(*TRIPLE).agg(F.collect_set("bucket").alias("_buckets"))
+    first, last = _bucket("valid_from"), _bucket("valid_until")
+    live_rows = trip_map.select(*TRIPLE, *KEY).join(asked_buckets, TRIPLE).join(stretches, KEY).select(
         *TRIPLE,
         "valid_from",
         "valid_until",
         "arrival_time",
-        F.explode(F.sequence(_bucket("valid_from"), _bucket(last_instant))).alias("bucket"),
-    )
-
-
-def arrivals_as_of_arrival(statused: DataFrame, live_rows: DataFrame) -> DataFrame:
-    """Per ok lookup: sorted arrivals of its triple fresh and landed at its received_at."""
-    asked = statused.where(F.col("status") == STATUS_OK).select(
-        "request_id", "pos", *TRIPLE, "received_at", _bucket("received_at").alias("bucket")
+        F.explode(F.filter("_buckets", lambda b: b.between(first, last))).alias("bucket"),
     )
     hits = asked.join(live_rows, [*TRIPLE, "bucket"]).where(
         (F.col("valid_from") <= F.col("received_at")) & (F.col("received_at") < F.col("valid_until"))
@@ -82,14 +84,15 @@ def arrivals_as_of_arrival(statused: DataFrame, live_rows: DataFrame) -> DataFra
 
 
 def answer_as_of_arrival(
-    parsed_messages: DataFrame, map_routes: DataFrame, trip_map: DataFrame, intervals: DataFrame
+    parsed_messages: DataFrame, map_routes: DataFrame, trip_map: DataFrame, stretches: DataFrame
 ) -> DataFrame:
     """One response per message, each lookup answered from predictions landed by its arrival.
 
-    ``trip_map`` needs to hold at least the map rows of the trips that have intervals.
+    ``stretches`` are rows of :func:`fresh_stretches`; ``trip_map`` needs to hold at least the map rows
+    of their trips.
     """
     statused = with_status(parsed_messages, map_routes)
-    found = arrivals_as_of_arrival(statused, live_row_intervals(trip_map, intervals))
+    found = arrivals_as_of_arrival(statused, trip_map, stretches)
     answered = statused.join(found, ["request_id", "pos"], "left").withColumn(
         "arrival_times",
         F.when(F.col("status") == STATUS_OK, F.coalesce(F.col("_found"), F.array().cast("array<bigint>"))),

@@ -9,8 +9,12 @@ order – and ok lookups get the sorted fresh arrivals of their (route, headsign
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from headway.functions.clock import epoch_hour
 from headway.schemas import (
@@ -184,3 +188,48 @@ def sessions_by_hour(messages: DataFrame, relative_sd: float = 0.01) -> DataFram
         F.count(F.lit(1)).alias("messages"),
         F.approx_count_distinct("session_id", relative_sd).cast("double").alias("sessions"),
     )
+
+
+@F.pandas_udf(T.StringType())
+def folded_name(names: pd.Series) -> pd.Series:
+    """Names without accents, case and outer white space, so that near spellings are equal."""
+
+    def fold(name: str) -> str:
+        letters = unicodedata.normalize("NFD", name)
+        return "".join(c for c in letters if not unicodedata.category(c).startswith("M")).lower().strip()
+
+    return names.map(fold, na_action="ignore")
+
+
+def unserved_lookups(lookups: DataFrame, map_routes: DataFrame, served: DataFrame) -> DataFrame:
+    """Distinct stops asked for on known routes that the map lacks, with what riders may have meant.
+
+    ``served`` holds the map's distinct (route_id, trip_headsign, stop_name). similar_names are the
+    stop names of the same route and headsign that differ only in accents, case or outer white space;
+    other_headsigns are the route's headsigns that serve the very stop name. Lookups are counted
+    before they are compared, so a popular one is a single row.
+    """
+    asked = lookups.where(lookup_status() == STATUS_VALID).groupBy(*TRIPLE).agg(F.count(F.lit(1)).alias("lookups"))
+    missing = asked.join(map_routes, "route_id", "left_semi").join(served, TRIPLE, "left_anti")
+    near = (
+        missing.select(*TRIPLE, folded_name("stop_name").alias("_folded"))
+        .join(
+            served.select("route_id", "trip_headsign", F.col("stop_name").alias("_name"), folded_name("stop_name").alias("_folded")),
+            ["route_id", "trip_headsign", "_folded"],
+        )
+        .groupBy(*TRIPLE)
+        .agg(F.sort_array(F.collect_set("_name")).alias("similar_names"))
+    )
+    other = (
+        missing.select(*TRIPLE)
+        .join(served.select("route_id", F.col("trip_headsign").alias("_headsign"), "stop_name"), ["route_id", "stop_name"])
+        .groupBy(*TRIPLE)
+        .agg(F.sort_array(F.collect_set("_headsign")).alias("other_headsigns"))
+    )
+    none = F.array().cast("array<string>")
+    return missing.join(near, TRIPLE, "left").join(other, TRIPLE, "left").select(
+        *TRIPLE,
+        "lookups",
+        F.coalesce("similar_names", none).alias("similar_names"),
+        F.coalesce("other_headsigns", none).alias("other_headsigns"),
+    )

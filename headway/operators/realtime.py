@@ -106,16 +106,6 @@ def latest_updates(flat: DataFrame) -> DataFrame:
     )
 
 
-def refresh_live_map(latest: DataFrame, keys: DataFrame) -> DataFrame:
-    """Current prediction per map key: the winners whose KEY is a key of the trip/stop map.
-
-    Filtering keys after the max is the same as before it, since both are per KEY.
-    """
-    return latest.join(keys.select(*KEY), KEY, "left_semi").select(
-        *KEY, "arrival_time", "feed_ts", "entity_pos", "update_pos"
-    )
-
-
 def apply_updates(trip_map: DataFrame, predictions: DataFrame) -> DataFrame:
     """The map with each row's arrival_time taken from the prediction of its KEY, else 0.
 
@@ -200,11 +190,12 @@ def unmatched_updates(latest: DataFrame, keys: DataFrame, city_trips: DataFrame)
     )
 
 
-def delay_by_route(latest: DataFrame, city_stop_times: DataFrame, service_day_epoch: int) -> DataFrame:
-    """Prediction minus schedule per city route: count, mean and largest delay in seconds.
+def delays(latest: DataFrame, city_stop_times: DataFrame, service_day_epoch: int) -> DataFrame:
+    """(route_id, stop_id, hour, delay): each latest prediction minus its scheduled arrival, in seconds.
 
     Each prediction with an arrival matches the stop-time line of its trip and stop with a well-formed
-    clock time and the smallest stop_seq (then line_no). Unmatched predictions are left out.
+    clock time and the smallest stop_seq (then line_no). Unmatched predictions are left out. ``hour``
+    is the hours part of the scheduled clock time, 24 and more after midnight.
     """
     predicted = latest.where(F.col("arrival_time") > 0).select(*KEY, "arrival_time")
     scheduled = city_stop_times.select(
@@ -213,6 +204,7 @@ def delay_by_route(latest: DataFrame, city_stop_times: DataFrame, service_day_ep
         "line_no",
         "stop_seq",
         clock_seconds("arrival_time").alias("clock"),
+        F.substring_index("arrival_time", ":", 1).alias("hour"),
     ).where(F.col("clock").isNotNull() & F.col("trip_id").isNotNull())
     matched = predicted.join(scheduled, ["trip_id", "stop_id"])
     best = matched.groupBy(*KEY).agg(
@@ -223,19 +215,45 @@ def delay_by_route(latest: DataFrame, city_stop_times: DataFrame, service_day_ep
                 F.col("line_no").alias("line"),
                 F.col("clock").alias("clock"),
                 F.col("arrival_time").alias("arrival"),
+                F.col("hour").alias("hour"),
             )
         ).alias("m")
     )
-    delays = best.select(
-        "route_id", (F.col("m.arrival") - (F.lit(service_day_epoch) + F.col("m.clock"))).alias("delay")
+    return best.select(
+        "route_id",
+        "stop_id",
+        F.col("m.hour").cast("int").alias("hour"),
+        (F.col("m.arrival") - (F.lit(service_day_epoch) + F.col("m.clock"))).alias("delay"),
     )
-    return delays.groupBy("route_id").agg(
+
+
+def delay_by_route(delayed: DataFrame) -> DataFrame:
+    """Per city route: predictions compared with the schedule, their mean and largest delay."""
+    return delayed.groupBy("route_id").agg(
         F.count(F.lit(1)).alias("updates"),
         F.avg("delay").cast("double").alias("mean_delay"),
         F.max("delay").cast("bigint").alias("max_delay"),
     )
 
 
+def delay_by_stop_hour(delayed: DataFrame) -> DataFrame:
+    """Per city stop and hour of the service day: updates, mean delay, and the smallest delay that at
+    least 90% of them do not exceed.
+
+    Equal delays are counted before they are put in order, so a busy stop and hour is one row per
+    distinct delay.
+    """
+    counted = delayed.groupBy("stop_id", "hour", "delay").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("stop_id", "hour")
+    up_to = F.sum("n").over(group.orderBy("delay").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = counted.withColumn("_up_to", up_to).withColumn("_all", F.sum("n").over(group))
+    return ranked.groupBy("stop_id", "hour").agg(
+        F.sum("n").alias("updates"),
+        (F.sum(F.col("delay") * F.col("n")) / F.sum("n")).cast("double").alias("mean_delay"),
+        F.min(F.when(F.col("_up_to") * 10 >= F.col("_all") * 9, F.col("delay"))).cast("bigint").alias("p90_delay"),
+    )
+
+
 def snapshot_lateness(snapshots: DataFrame) -> DataFrame:
     """Per landed file: poll time, landing lag, entity and update counts, and copies of its poll."""
     # Counted from single branches of the entities (their ids; their stop-update arrays, null when
@@ -326,3 +344,32 @@ def prediction_churn(flat: DataFrame) -> DataFrame:
         F.min_by("arrival_time", "feed_ts").alias("first_arrival"),
         F.max_by("arrival_time", "feed_ts").alias("last_arrival"),
     )
+
+
+def prediction_accuracy(flat: DataFrame) -> DataFrame:
+    """Per city route and lead time in steps of five minutes: how far predictions were off.
+
+    A KEY's arrival counts as observed when its latest update was made at most 180 seconds before the
+    arrival it names, or later. Its earlier predictions, one for each poll, are compared with it,
+    unless they name no arrival or were made after the observed one.
+    """
+    accepted = flat.withColumn("trip_id", parse_int("trip_id")).where(F.col("trip_id").isNotNull())
+    per_poll = accepted.groupBy(*KEY, "feed_ts").agg(
+        F.max(F.struct("entity_pos", "update_pos", "snapshot_path", "arrival_time"))["arrival_time"].alias("arrival_time")
+    )
+    last = F.max(F.struct("feed_ts", "arrival_time")).over(Window.partitionBy(*KEY))
+    judged = per_poll.withColumn("_last", last).where(
+        (F.col("_last.arrival_time") > 0)
+        & (F.col("_last.feed_ts") >= F.col("_last.arrival_time") - LOOKBACK_SECONDS)
+        & (F.col("feed_ts") < F.col("_last.feed_ts"))
+        & (F.col("arrival_time") != 0)
+        & (F.col("feed_ts") <= F.col("_last.arrival_time"))
+    )
+    error = F.col("arrival_time") - F.col("_last.arrival_time")
+    lead = F.floor((F.col("_last.arrival_time") - F.col("feed_ts")) / F.lit(300)) * 5
+    return judged.groupBy("route_id", lead.cast("bigint").alias("lead_minutes")).agg(
+        F.count(F.lit(1)).alias("predictions"),
+        F.avg(error).alias("mean_error"),
+        F.avg(F.abs(error)).alias("mean_abs_error"),
+        F.max(F.abs(error)).alias("max_abs_error"),
+    )

@@ -67,6 +67,28 @@ def service_day_timetable(
     )
 
 
+def day_visits(
+    stop_times: DataFrame, trips: DataFrame, services: DataFrame, stops: DataFrame, service_date: str
+) -> DataFrame:
+    """(trip_id, stop_seq, stop_name, arrives_at, departs_at) of the trips running on the date.
+
+    Times are epoch seconds, null when the clock text is malformed. Repeated trip lines add no visits.
+    """
+    running = trips.join(services, "service_id", "left_semi").select("trip_id")
+    midnight = midnight_epoch(service_date)
+    return (
+        stop_times.join(running, "trip_id", "left_semi")
+        .join(stops.select("stop_id", "stop_name"), "stop_id")
+        .select(
+            "trip_id",
+            "stop_seq",
+            "stop_name",
+            (F.lit(midnight) + clock_seconds("arrival_time")).alias("arrives_at"),
+            (F.lit(midnight) + clock_seconds("departure_time")).alias("departs_at"),
+        )
+    )
+
+
 def stop_headways(timetable: DataFrame, short_gap: int = SHORT_GAP_SECONDS) -> DataFrame:
     """Scheduled gaps between consecutive arrivals per route, headsign, stop id and stop name.
 

@@ -154,6 +154,14 @@ def live_trip_stop_map(patterns: DataFrame, trips: DataFrame, stops: DataFrame,
     return trip_stop_map(patterns, live, stops)
 
 
+def served_stops(patterns: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
+    """Distinct (route_id as text, trip_headsign, stop_name) that have a trip/stop map row."""
+    served = patterns.join(stops.select("stop_name"), "stop_name", "left_semi")
+    named = served.select("route_id", "trip_headsign", "stop_name").distinct()
+    run = named.join(trips.select("route_id", "trip_headsign"), ["route_id", "trip_headsign"], "left_semi")
+    return run.select(F.col("route_id").cast("string").alias("route_id"), "trip_headsign", "stop_name")
+
+
 def map_route_ids(patterns: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
     """Distinct route ids (as text) that have at least one trip/stop map row."""
     served = patterns.join(stops.select("stop_name"), "stop_name", "left_semi")

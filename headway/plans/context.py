@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.operators import lookups, realtime, service_day, timetable, typed
-from headway.schemas import CITY_FEED, REQUESTS_TABLE, SNAPSHOTS_TABLE
+from headway.schemas import CITY_FEED, REQUESTS_TABLE, SERVICE_DAY_EPOCH, SNAPSHOTS_TABLE
 from headway.sources.landed import read_table
 
 
@@ -152,6 +152,15 @@ class FeedTables:
     def map_routes(self) -> DataFrame:
         return timetable.map_route_ids(self.stop_patterns, self.city_trips, self.city_stops)
 
+    @cached_property
+    def served_stops(self) -> DataFrame:
+        return timetable.served_stops(self.stop_patterns, self.city_trips, self.city_stops)
+
+    @cached_property
+    def delays(self) -> DataFrame:
+        """Latest predictions against the schedule of the landed service day."""
+        return realtime.delays(self.latest, self.city_stop_times, SERVICE_DAY_EPOCH)
+
     @cached_property
     def service_days(self) -> DataFrame:
         return timetable.service_days(self.calendar, self.calendar_dates)
@@ -163,6 +172,11 @@ class FeedTables:
             self.city_stop_times, self.city_trips, services, self.city_stops, service_date
         )
 
+    def day_visits(self, service_date: str) -> DataFrame:
+        """Stop visits of the city trips running on ``service_date``, with epoch times."""
+        services = service_day.running_services(self.service_days, self.city_feed, service_date)
+        return service_day.day_visits(self.city_stop_times, self.city_trips, services, self.city_stops, service_date)
+
     @cached_property
     def regional_stops_info(self) -> DataFrame:
         return timetable.regional_stops_info(

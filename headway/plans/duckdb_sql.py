@@ -297,21 +297,28 @@ FROM latest l ANTI JOIN keys k
   ON l.trip_id = k.trip_id AND l.route_id = k.route_id AND l.direction_id = k.direction_id AND l.stop_id = k.stop_id
 """
 
-DELAY_BY_ROUTE_SQL = f"""WITH {_LATEST_CTE}, st AS ({CITY_STOP_TIMES_SQL}),
+_DELAY_CTES = f"""{_LATEST_CTE}, st AS ({CITY_STOP_TIMES_SQL}),
 sched AS (
-  SELECT trip_id, stop_id, stop_seq, line_no,
+  SELECT trip_id, stop_id, stop_seq, line_no, CAST(split_part(arrival_time, ':', 1) AS INTEGER) AS hour,
          CAST(regexp_extract(arrival_time, '^([0-9]{{1,2}}):([0-9]{{2}}):([0-9]{{2}})$', 1) AS BIGINT) * 3600
        + CAST(regexp_extract(arrival_time, '^([0-9]{{1,2}}):([0-9]{{2}}):([0-9]{{2}})$', 2) AS BIGINT) * 60
        + CAST(regexp_extract(arrival_time, '^([0-9]{{1,2}}):([0-9]{{2}}):([0-9]{{2}})$', 3) AS BIGINT) AS clock
   FROM st WHERE regexp_matches(arrival_time, '^([0-9]{{1,2}}):([0-9]{{2}}):([0-9]{{2}})$') AND trip_id IS NOT NULL
 ),
 matched AS (
-  SELECT l.route_id, l.arrival_time - (1772409600 + s.clock) AS delay,
+  SELECT l.route_id, l.stop_id, s.hour, l.arrival_time - (1772409600 + s.clock) AS delay,
          row_number() OVER (PARTITION BY l.trip_id, l.route_id, l.direction_id, l.stop_id
                             ORDER BY s.stop_seq ASC NULLS LAST, s.line_no) AS rn
   FROM latest l JOIN sched s ON l.trip_id = s.trip_id AND l.stop_id = s.stop_id
   WHERE l.arrival_time > 0
-)
+)"""
+
+DELAY_BY_STOP_HOUR_SQL = f"""WITH {_DELAY_CTES}
+SELECT stop_id, hour, count(*) AS updates, avg(delay) AS mean_delay, quantile_disc(delay, 0.9) AS p90_delay
+FROM matched WHERE rn = 1 GROUP BY stop_id, hour
+"""
+
+DELAY_BY_ROUTE_SQL = f"""WITH {_DELAY_CTES}
 SELECT route_id, count(*) AS updates, avg(delay) AS mean_delay, max(delay) AS max_delay
 FROM matched WHERE rn = 1 GROUP BY route_id
 """
@@ -857,3 +864,81 @@ STATEMENTS["rebuild_city_warehouse"] = REBUILD_CITY_WAREHOUSE_SQL
 STATEMENTS["rebuild_regional_warehouse"] = REBUILD_REGIONAL_WAREHOUSE_SQL
 STATEMENTS["export_full_snapshot"] = EXPORT_FULL_SNAPSHOT_SQL
 STATEMENTS["export_sample_snapshot"] = EXPORT_SAMPLE_SNAPSHOT_SQL
+
+PREDICTION_ACCURACY_SQL = f"""WITH {_LATEST_CTE},
+polls AS (
+  SELECT trip_id, route_id, direction_id, stop_id, feed_ts, arrival_time FROM (
+    SELECT *, row_number() OVER (PARTITION BY trip_id, route_id, direction_id, stop_id, feed_ts
+                                 ORDER BY entity_pos DESC, update_pos DESC, snapshot_path DESC) AS rn
+    FROM (SELECT * REPLACE ({_int('trip_id')} AS trip_id) FROM flat) f WHERE trip_id IS NOT NULL
+  ) r WHERE rn = 1
+),
+judged AS (
+  SELECT p.route_id, p.arrival_time - l.arrival_time AS error, (l.arrival_time - p.feed_ts) // 300 * 5 AS lead_minutes
+  FROM polls p JOIN latest l USING (trip_id, route_id, direction_id, stop_id)
+  WHERE l.arrival_time > 0 AND l.feed_ts >= l.arrival_time - 180 AND p.feed_ts < l.feed_ts
+    AND p.arrival_time <> 0 AND p.feed_ts <= l.arrival_time
+)
+SELECT route_id, lead_minutes, count(*) AS predictions, avg(error) AS mean_error, avg(abs(error)) AS mean_abs_error,
+       max(abs(error)) AS max_abs_error
+FROM judged GROUP BY route_id, lead_minutes
+"""
+
+# For each key and landing time, the winner among everything landed by then; then the changes only.
+PREDICTION_HISTORY_SQL = f"""WITH {_CITY_TIMETABLE_CTES},
+flat AS ({FLATTEN_TRIP_UPDATES_SQL}),
+keys AS (SELECT DISTINCT trip_id, route_id, direction_id, stop_id FROM map),
+landed AS (
+  SELECT f.* REPLACE ({_int('f.trip_id')} AS trip_id), s.landed_at
+  FROM flat f JOIN (SELECT DISTINCT snapshot_path, landed_at FROM rt_snapshots WHERE landed_at IS NOT NULL) s
+    USING (snapshot_path)
+),
+winners AS (
+  SELECT DISTINCT trip_id, route_id, direction_id, stop_id, landed_at,
+         first_value(arrival_time) OVER (
+           PARTITION BY trip_id, route_id, direction_id, stop_id, landed_at
+           ORDER BY feed_ts DESC, entity_pos DESC, update_pos DESC, snapshot_path DESC) AS arrival_time
+  FROM (
+    SELECT t.trip_id, t.route_id, t.direction_id, t.stop_id, t.landed_at, e.feed_ts, e.entity_pos, e.update_pos,
+           e.snapshot_path, e.arrival_time
+    FROM (SELECT DISTINCT trip_id, route_id, direction_id, stop_id, landed_at FROM landed) t
+    JOIN landed e ON t.trip_id = e.trip_id AND t.route_id = e.route_id AND t.direction_id = e.direction_id
+                 AND t.stop_id = e.stop_id AND e.landed_at <= t.landed_at
+    SEMI JOIN keys k ON t.trip_id = k.trip_id AND t.route_id = k.route_id AND t.direction_id = k.direction_id
+                    AND t.stop_id = k.stop_id
+  ) x
+),
+changes AS (
+  SELECT *, lag(arrival_time) OVER (PARTITION BY trip_id, route_id, direction_id, stop_id ORDER BY landed_at) AS before
+  FROM winners
+)
+SELECT trip_id, route_id, direction_id, stop_id, landed_at AS valid_from,
+       lead(landed_at) OVER (PARTITION BY trip_id, route_id, direction_id, stop_id ORDER BY landed_at) AS valid_to,
+       arrival_time
+FROM changes WHERE before IS NULL OR before <> arrival_time
+"""
+
+_FOLDED = "regexp_replace(lower(strip_accents({0})), '^\\s+|\\s+$', '', 'g')"
+UNSERVED_LOOKUPS_SQL = f"""WITH {_CITY_TIMETABLE_CTES}, {_LOOKUP_CTES},
+served AS (SELECT DISTINCT route_id, trip_headsign, stop_name FROM map),
+missing AS (
+  SELECT l.route_id, l.trip_headsign, l.stop_name, count(*) AS lookups
+  FROM lookups l JOIN classified c ON l.request_id = c.request_id AND l.pos = c.pos
+  WHERE c.first_status = 'valid' AND l.route_id IN (SELECT route_id FROM map)
+    AND NOT EXISTS (SELECT 1 FROM served s WHERE s.route_id = l.route_id AND s.trip_headsign = l.trip_headsign
+                                             AND s.stop_name = l.stop_name)
+  GROUP BY ALL
+)
+SELECT m.*,
+       coalesce((SELECT list_sort(list(s.stop_name)) FROM served s WHERE s.route_id = m.route_id
+                   AND s.trip_headsign = m.trip_headsign
+                   AND {_FOLDED.format('s.stop_name')} = {_FOLDED.format('m.stop_name')}), []) AS similar_names,
+       coalesce((SELECT list_sort(list(s.trip_headsign)) FROM served s WHERE s.route_id = m.route_id
+                   AND s.stop_name = m.stop_name), []) AS other_headsigns
+FROM missing m
+"""
+
+STATEMENTS["delay_by_stop_hour"] = DELAY_BY_STOP_HOUR_SQL
+STATEMENTS["prediction_accuracy"] = PREDICTION_ACCURACY_SQL
+STATEMENTS["prediction_history"] = PREDICTION_HISTORY_SQL
+STATEMENTS["unserved_lookups"] = UNSERVED_LOOKUPS_SQL

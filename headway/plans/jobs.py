@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.operators import lookups, quality, realtime, service_day, timetable
+from headway.operators import journeys, lookups, quality, realtime, service_day, timetable
 from headway.plans.context import FeedTables
+from headway.plans import storage
 from headway.schemas import LIVE_AGENCY, PROFILE_CITY, PROFILE_REGIONAL
+from headway.session import job_dir
 
 # Report parameters for the landed service day, Monday 2026-03-02 (UTC).
-SERVICE_DAY_EPOCH = 1772409600  # 2026-03-02 00:00:00 UTC: midnight the schedule's clock times count from
 SERVICE_DATE = "2026-03-02"  # the same service day as a date, for the schedule of the day
 BOARD_NOW = 1772470800  # 2026-03-02 17:00:00 UTC: the moment the arrival board and lookups are evaluated at
 AS_OF_EPOCH = 1772452800  # 2026-03-02 12:00:00 UTC: the moment the live map is reconstructed at
@@ -24,6 +25,13 @@ PROBE_ROUTE, PROBE_HEADSIGN, PROBE_STOP = "10", "Nord", "Terminus Centre-Ville"
 PROBE_SEED = 7
 PROBE_ROUTES = 2
 TOP_REQUESTED = 20
+# The journeys of earliest_arrivals start at the central terminus at 08:00 UTC.
+JOURNEY_START, JOURNEY_READY_AT = "Terminus Centre-Ville", 1772438400
+
+
+def _stored(spark: SparkSession, job: str, base_dir: str, result: DataFrame) -> DataFrame:
+    """Publish a job's result at its own place, replacing the last one for readers, and read it back."""
+    return spark.read.parquet(f"{storage.publish(spark, job_dir(spark, job, base_dir), {job: result})}/{job}")
 
 
 # ---------------------------------------------------------------- typed tables
@@ -126,6 +134,17 @@ def live_bunching(spark: SparkSession, base_dir: str, service_date: str = SERVIC
     return service_day.live_bunching(t.service_day_timetable(service_date), t.latest)
 
 
+def earliest_arrivals(
+    spark: SparkSession,
+    base_dir: str,
+    start: str = JOURNEY_START,
+    ready_at: int = JOURNEY_READY_AT,
+    service_date: str = SERVICE_DATE,
+) -> DataFrame:
+    """When a rider ready at ``start`` can be at every other city stop, with any number of changes."""
+    return journeys.earliest_arrivals(FeedTables(spark, base_dir).day_visits(service_date), start, ready_at)
+
+
 def stop_name_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     return timetable.stop_name_fanout(FeedTables(spark, base_dir).raw("gtfs_stops"))
 
@@ -175,7 +194,8 @@ def apply_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def refresh_live_map(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FeedTables(spark, base_dir).predictions
+    """Store the current prediction of every map key, apart from the map."""
+    return _stored(spark, "predictions", base_dir, FeedTables(spark, base_dir).predictions)
 
 
 def next_arrivals_board(spark: SparkSession, base_dir: str, now: int = BOARD_NOW) -> DataFrame:
@@ -208,8 +228,16 @@ def unmatched_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def delay_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = FeedTables(spark, base_dir)
-    return realtime.delay_by_route(t.latest, t.city_stop_times, SERVICE_DAY_EPOCH)
+    return realtime.delay_by_route(FeedTables(spark, base_dir).delays)
+
+
+def delay_by_stop_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    return realtime.delay_by_stop_hour(FeedTables(spark, base_dir).delays)
+
+
+def prediction_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    snapshots = FeedTables(spark, base_dir).snapshots
+    return realtime.prediction_accuracy(realtime.flatten_trip_updates(snapshots, dedupe=False))
 
 
 def prediction_churn(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -282,7 +310,14 @@ def batch_arrivals(spark: SparkSession, base_dir: str, now: int = BOARD_NOW) ->
 
 def answer_requests(spark: SparkSession, base_dir: str, now: int = BOARD_NOW) -> DataFrame:
     t = FeedTables(spark, base_dir).pin_patterns()
-    return lookups.answer_messages(t.parsed_messages, t.map_routes, t.board(now))
+    answers = lookups.answer_messages(t.parsed_messages, t.map_routes, t.board(now))
+    return _stored(spark, "answers", base_dir, answers)
+
+
+def unserved_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stops asked for that the city map lacks, with the names or directions probably meant."""
+    t = FeedTables(spark, base_dir).pin_patterns()
+    return lookups.unserved_lookups(t.lookups, t.map_routes, t.served_stops)
 
 
 def lookup_outcomes_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -383,34 +418,32 @@ def sample_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rebuild_city_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Check and rebuild the city warehouse under a fresh folder of the shared checkpoint folder."""
+    """Check the city feed and, if it is clean, replace its warehouse (see ``job_dir`` for the place)."""
     from headway.plans import warehouse
-    from headway.session import new_run_dir
 
-    return warehouse.rebuild_city_warehouse(spark, FeedTables(spark, base_dir), new_run_dir(spark, "city-warehouse"))
+    root = job_dir(spark, "city-warehouse", base_dir)
+    return warehouse.rebuild_city_warehouse(spark, FeedTables(spark, base_dir), root)
 
 
 def rebuild_regional_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     from headway.plans import warehouse
-    from headway.session import new_run_dir
 
-    return warehouse.rebuild_regional_warehouse(
-        spark, FeedTables(spark, base_dir), new_run_dir(spark, "regional-warehouse")
-    )
+    root = job_dir(spark, "regional-warehouse", base_dir)
+    return warehouse.rebuild_regional_warehouse(spark, FeedTables(spark, base_dir), root)
 
 
-def export_full_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+def export_full_snapshot(spark: SparkSession, base_dir: str, overwrite: bool = True) -> DataFrame:
+    """Export the city tables; the export before it is replaced unless ``overwrite`` is off."""
     from headway.plans.snapshot_export import city_export_tables, export_snapshot
-    from headway.session import new_run_dir
 
     tables = city_export_tables(FeedTables(spark, base_dir))
-    return export_snapshot(spark, tables, new_run_dir(spark, "export-full"))
+    return export_snapshot(spark, tables, job_dir(spark, "export-full", base_dir), overwrite=overwrite)
 
 
-def export_sample_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+def export_sample_snapshot(spark: SparkSession, base_dir: str, overwrite: bool = True) -> DataFrame:
     from headway.plans.snapshot_export import city_export_tables, export_snapshot
     from headway.schemas import SAMPLE_ROWS
-    from headway.session import new_run_dir
 
     tables = city_export_tables(FeedTables(spark, base_dir))
-    return export_snapshot(spark, tables, new_run_dir(spark, "export-sample"), sample_rows=SAMPLE_ROWS)
+    root = job_dir(spark, "export-sample", base_dir)
+    return export_snapshot(spark, tables, root, sample_rows=SAMPLE_ROWS, overwrite=overwrite)

@@ -9,6 +9,7 @@ stores and local disks.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -46,6 +47,26 @@ def commit(spark: SparkSession, root: str, version: str) -> None:
     out.close()
 
 
+def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
+    """Write ``tables`` as the next version of ``root``, commit it, and return the version's folder."""
+    version = new_version()
+    target = version_path(root, version)
+    for name, df in tables.items():
+        df.write.parquet(f"{target}/{name}")
+    commit(spark, root, version)
+    return target
+
+
+def stamp(spark: SparkSession, paths: list[str]) -> str:
+    """A short text that changes when the files under any of ``paths`` are replaced or added to."""
+    seen = []
+    for path in paths:
+        fs, hpath = _fs(spark, path)
+        held = fs.getContentSummary(hpath)
+        seen.append((held.getLength(), held.getFileCount(), fs.getFileStatus(hpath).getModificationTime()))
+    return hashlib.sha256(repr(seen).encode()).hexdigest()[:16]
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The most recently committed version of ``root``, or None before the first commit."""
     fs, path = _fs(spark, f"{root.rstrip('/')}/{COMMITS}")
@@ -67,3 +88,9 @@ def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """True when a file or folder matches the glob ``pattern``."""
+    fs, hpath = _fs(spark, pattern)
+    return bool(fs.globStatus(hpath))

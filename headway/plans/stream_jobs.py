@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headway.operators.timetable import live_trip_stop_map
+from headway.operators import asof
 from headway.plans.context import FeedTables
 from headway.plans.jobs import BOARD_NOW
-from headway.plans.storage import is_folder
+from headway.plans.storage import is_folder, publish, stamp
 from headway.schemas import REQUESTS_TABLE, SNAPSHOTS_TABLE
-from headway.session import new_run_dir
+from headway.session import job_dir, new_run_dir
 from headway.sources.landed import table_path
+from headway.streaming.answers import read_answers, start_answer_stream
 from headway.streaming.board import read_board, start_board_stream
 from headway.streaming.live_map import read_predictions, start_live_map_stream
 from headway.streaming.sources import landed_files, schema_of
@@ -45,33 +46,46 @@ def stream_trip_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/updates")
 
 
-def stream_live_map(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "live-map-stream")
-    t = FeedTables(spark, base_dir)
+def _pinned_schedule(t: FeedTables) -> FeedTables:
+    """The parts of the schedule that every micro-batch needs, computed once."""
+    t.pin_patterns()
+    t.city_trips = t.city_trips.checkpoint()
+    t.city_stops = t.city_stops.checkpoint()
+    return t
+
+
+def _state_dir(spark: SparkSession, base_dir: str, job: str, state: str | None) -> str:
+    """Where a stream over ``base_dir`` keeps its results and checkpoint.
+
+    Under ``state`` the folder is named for the schedule's files, so a later run resumes where the last
+    one stopped, and starts afresh once the schedule is replaced. Without ``state`` each run is new.
+    """
+    if state is None:
+        return new_run_dir(spark, job)
+    tables = ("gtfs_calendar", "gtfs_trips", "gtfs_stops", "gtfs_stop_times")
+    return f"{state.rstrip('/')}/schedule-{stamp(spark, [table_path(base_dir, name) for name in tables])}"
+
+
+def stream_live_map(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
+    run = _state_dir(spark, base_dir, "live-map-stream", state)
+    t = _pinned_schedule(FeedTables(spark, base_dir))
     query = start_live_map_stream(
-        _snapshot_stream(spark, base_dir),
-        t.map_keys.checkpoint(),
-        f"{run}/predictions",
-        f"{run}/checkpoint",
-        available_now=True,
+        _snapshot_stream(spark, base_dir), t.on_map, f"{run}/predictions", f"{run}/checkpoint", available_now=True
     )
     query.awaitTermination()
     return read_predictions(spark, f"{run}/predictions")
 
 
-def stream_arrival_board(spark: SparkSession, base_dir: str, now: int = BOARD_NOW) -> DataFrame:
-    run = new_run_dir(spark, "arrival-board-stream")
-    t = FeedTables(spark, base_dir)
-    patterns, trips, stops = t.stop_patterns.checkpoint(), t.city_trips.checkpoint(), t.city_stops.checkpoint()
-
-    def map_for(predictions: DataFrame) -> DataFrame:
-        return live_trip_stop_map(patterns, trips, stops, predictions)
-
+def stream_arrival_board(
+    spark: SparkSession, base_dir: str, now: int = BOARD_NOW, state: str | None = None
+) -> DataFrame:
+    run = _state_dir(spark, base_dir, "arrival-board-stream", state)
+    t = _pinned_schedule(FeedTables(spark, base_dir))
     query = start_board_stream(
         spark,
         _snapshot_stream(spark, base_dir),
-        map_for,
-        t.map_keys.checkpoint(),
+        t.live_map,
+        t.on_map,
         f"{run}/predictions",
         f"{run}/board",
         f"{run}/checkpoint",
@@ -82,28 +96,42 @@ def stream_arrival_board(spark: SparkSession, base_dir: str, now: int = BOARD_NO
     return read_board(spark, f"{run}/board")
 
 
+def prediction_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store and return every map key's predicted arrivals as stretches of landing time."""
+    t = FeedTables(spark, base_dir)
+    history = asof.prediction_history(t.snapshots, t.on_map)
+    stored = publish(spark, job_dir(spark, "prediction-history", base_dir), {"history": history})
+    return spark.read.parquet(f"{stored}/history")
+
+
 def answers_as_of_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch replay of the answer stream: every message answered from predictions landed by then."""
-    from headway.operators.asof import answer_as_of_arrival, prediction_intervals
-
     t = FeedTables(spark, base_dir).pin_patterns()
-    intervals = prediction_intervals(t.snapshots, t.on_map)
-    return answer_as_of_arrival(t.parsed_messages, t.map_routes, t.live_map(intervals), intervals)
+    stretches = asof.fresh_stretches(asof.prediction_history(t.snapshots, t.on_map))
+    return asof.answer_as_of_arrival(t.parsed_messages, t.map_routes, t.live_map(stretches), stretches)
 
 
-def stream_request_answers(spark: SparkSession, base_dir: str) -> DataFrame:
-    from headway.operators.asof import prediction_intervals
-    from headway.streaming.answers import read_answers, start_answer_stream
+def stream_request_answers(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
+    """Answer the landed messages; each micro-batch uses the snapshots that have landed by then.
 
-    run = new_run_dir(spark, "answer-stream")
-    t = FeedTables(spark, base_dir)
-    messages = _table_stream(spark, base_dir, REQUESTS_TABLE)
-    # The static side is computed once and checkpointed, so micro-batches only scan it.
-    intervals = prediction_intervals(t.snapshots, t.on_map).checkpoint()
-    live_map = t.live_map(intervals).checkpoint()
+    Only updates of routes that the batch asks for are reduced to their history.
+    """
+    run = _state_dir(spark, base_dir, "answer-stream", state)
+    t = _pinned_schedule(FeedTables(spark, base_dir))
     routes = t.map_routes.checkpoint()
+
+    def answer(messages: DataFrame) -> DataFrame:
+        asked = messages.select("route_id").distinct()
+
+        def asked_on_map(updates: DataFrame) -> DataFrame:
+            return t.on_map(updates.join(asked, "route_id", "left_semi").select(*updates.columns))
+
+        landed = FeedTables(spark, base_dir).snapshots
+        stretches = asof.fresh_stretches(asof.prediction_history(landed, asked_on_map))
+        return asof.answer_as_of_arrival(messages, routes, t.live_map(stretches), stretches)
+
     query = start_answer_stream(
-        messages, routes, live_map, intervals, f"{run}/answers", f"{run}/checkpoint", available_now=True
+        _table_stream(spark, base_dir, REQUESTS_TABLE), answer, f"{run}/answers", f"{run}/checkpoint", available_now=True
     )
     query.awaitTermination()
     return read_answers(spark, f"{run}/answers")

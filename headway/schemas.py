@@ -166,3 +166,6 @@ REGIONAL_LAYOUTS = {
 
 PROFILE_CITY = "city"
 PROFILE_REGIONAL = "regional"
+
+# 2026-03-02 00:00:00 UTC: the midnight that the landed service day's clock times count from.
+SERVICE_DAY_EPOCH = 1772409600

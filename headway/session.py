@@ -7,6 +7,7 @@ the session and never invented here.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import time
 import uuid
@@ -49,6 +50,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "headway", job, f"{stamp}-{uuid.uuid4().hex[:12]}")
 
 
+def job_dir(spark: SparkSession, job: str, landed: str) -> str:
+    """The folder that every run of ``job`` over the landed tables of ``landed`` publishes to."""
+    source = landed.rstrip("/")
+    digest = hashlib.sha256(source.encode()).hexdigest()[:12]
+    return os.path.join(shared_dir(spark), "headway", job, f"{os.path.basename(source)}-{digest}")
+
+
 def local_path(path: str) -> str:
     """A path for Python file APIs: drops a ``file:`` scheme; other schemes are returned unchanged."""
     if path.startswith("file://"):

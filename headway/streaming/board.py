@@ -1,6 +1,6 @@
 """Republish the next-arrivals board after every micro-batch of the live-map stream.
 
-After a batch's predictions are written, the board is recomputed from all predictions so far and
+After a batch's predictions are published, the board is recomputed from all current predictions and
 the trip/stop map, written as a new version, and committed; readers always see one whole board
 (see :mod:`headway.plans.storage`).
 """
@@ -21,28 +21,25 @@ from headway.streaming.live_map import read_predictions, start_live_map_stream
 def publish_board(
     spark: SparkSession,
     map_for: Callable[[DataFrame], DataFrame],
-    predictions_dir: str,
+    store: str,
     board_root: str,
     now: int,
 ) -> None:
-    """Write and commit the board of all predictions so far, evaluated at ``now``.
+    """Write and commit the board of all current predictions, evaluated at ``now``.
 
     ``map_for(predictions)`` returns the trip/stop map rows of the predicted trips, so only live
     trips are expanded over their patterns and stops.
     """
-    fresh = fresh_predictions(read_predictions(spark, predictions_dir), now)
-    board = next_arrivals_board(map_for(fresh), fresh, now)
-    version = storage.new_version()
-    board.write.parquet(f"{storage.version_path(board_root, version)}/board")
-    storage.commit(spark, board_root, version)
+    fresh = fresh_predictions(read_predictions(spark, store), now)
+    storage.publish(spark, board_root, {"board": next_arrivals_board(map_for(fresh), fresh, now)})
 
 
 def start_board_stream(
     spark: SparkSession,
     snapshots: DataFrame,
     map_for: Callable[[DataFrame], DataFrame],
-    map_keys: DataFrame,
-    predictions_dir: str,
+    on_map: Callable[[DataFrame], DataFrame],
+    store: str,
     board_root: str,
     checkpoint: str,
     now: int | Callable[[], int] | None = None,
@@ -59,12 +56,10 @@ def start_board_stream(
             return int(time.time())
         return now() if callable(now) else int(now)
 
-    def after(batch_id: int) -> None:
-        publish_board(spark, map_for, predictions_dir, board_root, clock())
+    def after() -> None:
+        publish_board(spark, map_for, store, board_root, clock())
 
-    return start_live_map_stream(
-        snapshots, map_keys, predictions_dir, checkpoint, available_now=available_now, after_batch=after
-    )
+    return start_live_map_stream(snapshots, on_map, store, checkpoint, available_now=available_now, after_batch=after)
 
 
 def read_board(spark: SparkSession, board_root: str) -> DataFrame:

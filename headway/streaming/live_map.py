@@ -1,15 +1,14 @@
-"""Keep the current prediction per city map key as snapshots land.
+"""Keep one current prediction per city map key as snapshots land.
 
-Plan per micro-batch: flatten the new snapshots, keep updates whose trip id is a 32-bit integer,
-semi-join them to the (static) map keys so state is only ever kept for map keys, and fold them into
-a streaming max of (feed_ts, entity_pos, update_pos, snapshot_path) per KEY. In update mode only
-the keys touched by the batch are emitted; ``foreachBatch`` writes them to a folder of their own per
-batch attempt (:mod:`headway.streaming.sinks`), and a replayed batch only adds equal rows.
+Each micro-batch is reduced to the last update per key, checked against the trip/stop map from the
+updates' side, and merged into the stored predictions: the greatest (feed_ts, entity_pos, update_pos,
+snapshot_path) stays. The merged table is written as a new version and then committed
+(:mod:`headway.plans.storage`), so readers see all of a snapshot or none of it, and a refresh costs
+what the current predictions cost, however many snapshots came before.
 
-Readers take the max per KEY over all written batches (:func:`read_predictions`); a key missing
-from later snapshots keeps its last value, and a late file cannot beat a greater feed_ts because
-the max decides, not arrival order. When the schedule is rebuilt the map keys change: start the
-stream with a fresh checkpoint and output folder.
+The merge gives the same rows for any order, grouping or repetition of snapshots, so a batch replayed
+after a restart changes nothing. A key missing from later snapshots keeps its last value. The map's
+keys change when the schedule is rebuilt: start the stream with a fresh store and checkpoint then.
 """
 
 from __future__ import annotations
@@ -20,67 +19,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from headway.functions.parse import parse_int
-from headway.operators.realtime import KEY, flatten_trip_updates
-from headway.streaming.sinks import attempt_path
+from headway.operators.realtime import KEY, flatten_trip_updates, latest_updates
+from headway.plans import storage
 from headway.streaming.trip_updates import POLL_TRIGGER
 
+TABLE = "predictions"
 _WINNER = ("feed_ts", "entity_pos", "update_pos", "snapshot_path", "arrival_time")
 
 
-def prediction_updates(snapshots: DataFrame, map_keys: DataFrame) -> DataFrame:
-    """Streaming per-KEY winner of the snapshots seen so far, for map keys only."""
-    flat = flatten_trip_updates(snapshots, dedupe=False)
-    accepted = flat.withColumn("trip_id", parse_int("trip_id")).where(F.col("trip_id").isNotNull())
-    on_map = accepted.join(map_keys.select(*KEY), KEY, "left_semi")
-    return on_map.groupBy(*KEY).agg(F.max(F.struct(*_WINNER)).alias("w"))
+def merge_predictions(spark: SparkSession, store: str, updates: DataFrame) -> None:
+    """Publish the stored predictions with ``updates`` (rows of latest_updates) merged in."""
+    merged = updates.select(*KEY, *_WINNER)
+    if storage.current_version(spark, store) is not None:
+        merged = merged.unionByName(storage.read_current(spark, store, TABLE))
+    best = merged.groupBy(*KEY).agg(F.max(F.struct(*_WINNER)).alias("w"))
+    storage.publish(spark, store, {TABLE: best.select(*KEY, "w.*")})
 
 
-def _flatten_winner(df: DataFrame) -> DataFrame:
-    return df.select(*KEY, *[F.col(f"w.{c}").alias(c) for c in _WINNER])
-
-
-def write_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _flatten_winner(batch).write.parquet(attempt_path(out_dir, batch_id))
-
-    return write
-
-
-def read_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current prediction per map key: the max over every written micro-batch."""
-    written = spark.read.parquet(out_dir)
-    best = written.groupBy(*KEY).agg(F.max(F.struct(*_WINNER)).alias("w"))
-    return best.select(
-        *KEY,
-        F.col("w.arrival_time").alias("arrival_time"),
-        F.col("w.feed_ts").alias("feed_ts"),
-        F.col("w.entity_pos").alias("entity_pos"),
-        F.col("w.update_pos").alias("update_pos"),
-    )
+def read_predictions(spark: SparkSession, store: str) -> DataFrame:
+    """Current prediction per map key, as of the last committed micro-batch."""
+    return storage.read_current(spark, store, TABLE).select(*KEY, "arrival_time", "feed_ts", "entity_pos", "update_pos")
 
 
 def start_live_map_stream(
     snapshots: DataFrame,
-    map_keys: DataFrame,
-    out_dir: str,
+    on_map: Callable[[DataFrame], DataFrame],
+    store: str,
     checkpoint: str,
     available_now: bool = False,
-    after_batch: Callable[[int], None] | None = None,
+    after_batch: Callable[[], None] | None = None,
 ) -> StreamingQuery:
-    """Start the stream; ``after_batch(batch_id)`` runs once a batch's predictions are written."""
-    sink = write_batch(out_dir)
+    """Start the stream; ``on_map`` keeps the updates whose key is on the trip/stop map, and
+    ``after_batch()`` runs once a batch's predictions are published."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        sink(batch, batch_id)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        latest = latest_updates(flatten_trip_updates(batch, dedupe=False))
+        merge_predictions(batch.sparkSession, store, on_map(latest))
         if after_batch is not None:
-            after_batch(batch_id)
+            after_batch()
 
-    writer = (
-        prediction_updates(snapshots, map_keys)
-        .writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = snapshots.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=POLL_TRIGGER)
     return writer.start()

@@ -1,5 +1,7 @@
 """Streams equal their batch jobs for any split of the landed files, also across a restart."""
 
+import datetime as dt
+import json
 import os
 
 import pytest
@@ -13,7 +15,7 @@ from headway.streaming.live_map import read_predictions, start_live_map_stream
 from headway.streaming.sources import landed_files
 from headway.streaming.trip_updates import start_trip_update_stream
 from tests.agreement import spark_rows
-from tests.golden import write_single_file
+from tests.golden import GTFS_DDL, LAVALLEE, REQUEST_DDL, SNAPSHOT_DDL, lookup, snapshot_rows, write_landed, write_single_file
 
 
 @pytest.fixture(scope="module")
@@ -56,17 +58,17 @@ def test_live_map_and_board_streams_equal_batch_after_restart(spark, base, scrat
     landing, preds, board, ckpt = (os.path.join(scratch, x) for x in ("landing", "preds", "board", "ckpt"))
     land(spark, snapshots, landing, 5, [4, 0])
     stream = landed_files(spark, landing, snapshots.schema, max_files_per_trigger=1)
-    run(start_board_stream(spark, stream, t.live_map, t.map_keys, preds, board, ckpt,
+    run(start_board_stream(spark, stream, t.live_map, t.on_map, preds, board, ckpt,
                            now=jobs.BOARD_NOW, available_now=True))
     land(spark, snapshots, landing, 5, [3, 1, 2])
     stream = landed_files(spark, landing, snapshots.schema, max_files_per_trigger=1)
-    run(start_board_stream(spark, stream, t.live_map, t.map_keys, preds, board, ckpt,
+    run(start_board_stream(spark, stream, t.live_map, t.on_map, preds, board, ckpt,
                            now=jobs.BOARD_NOW, available_now=True))
     assert spark_rows(read_predictions(spark, preds)) == spark_rows(jobs.refresh_live_map(spark, base))
     assert spark_rows(read_board(spark, board)) == spark_rows(jobs.next_arrivals_board(spark, base))
     # Replaying every file into a fresh stream changes nothing.
     again = os.path.join(scratch, "preds2")
-    run(start_live_map_stream(landed_files(spark, landing, snapshots.schema), t.map_keys, again,
+    run(start_live_map_stream(landed_files(spark, landing, snapshots.schema), t.on_map, again,
                               os.path.join(scratch, "ckpt2"), available_now=True))
     assert spark_rows(read_predictions(spark, again)) == spark_rows(read_predictions(spark, preds))
 
@@ -85,3 +87,49 @@ def test_a_table_of_part_files_streams_past_a_corrupt_one(spark, base, scratch):
     with open(os.path.join(table, "part-99999.parquet"), "wb") as f:
         f.write(b"PAR1 damaged for this test")
     assert spark_rows(stream_jobs.stream_trip_updates(spark, scratch)) == expected
+
+
+def test_a_snapshot_landed_between_two_lookups_answers_the_second(spark, scratch):
+    # A hand-made feed whose snapshots and lookups are folders of part files; the second lookup comes
+    # after the second snapshot.
+    base = write_landed(spark, os.path.join(scratch, "feed"))
+    first, second = (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=s) for s in (910, 930))
+    body = json.dumps([lookup("712", "Nord", LAVALLEE)])
+    polls = spark.createDataFrame(snapshot_rows(), SNAPSHOT_DDL)
+    feed = os.path.join(scratch, "live")
+    os.makedirs(feed)
+    for name in GTFS_DDL:
+        os.symlink(os.path.join(base, f"{name}.parquet"), os.path.join(feed, f"{name}.parquet"))
+
+    def send(request_id, at):
+        message = spark.createDataFrame([(request_id, 1, at, body)], REQUEST_DDL)
+        message.write.mode("append").parquet(os.path.join(feed, "arrival_requests.parquet"))
+
+    def land_poll(path):
+        polls.where(F.col("snapshot_path") == path).write.mode("append").parquet(os.path.join(feed, "rt_snapshots.parquet"))
+
+    state = os.path.join(scratch, "state")
+    land_poll("land/900.pb")
+    send(1, first)
+    before = {r["request_id"]: json.loads(r["response"]) for r in stream_jobs.stream_request_answers(spark, feed, state).collect()}
+    land_poll("land/920.pb")
+    send(2, second)
+    after = {r["request_id"]: json.loads(r["response"]) for r in stream_jobs.stream_request_answers(spark, feed, state).collect()}
+    assert before[1]["response"][0]["arrival_time"] == [1100]
+    assert after == before | {2: after[2]}
+    assert after[2]["response"][0]["arrival_time"] == [821, 1050]
+
+
+def test_live_map_stream_resumes_and_merges_into_its_store(spark, base, scratch):
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    for name in ("gtfs_calendar", "gtfs_trips", "gtfs_stops", "gtfs_stop_times"):
+        os.symlink(os.path.join(base, f"{name}.parquet"), os.path.join(feed, f"{name}.parquet"))
+    polls = spark.read.parquet(os.path.join(base, "rt_snapshots.parquet"))
+    late = F.abs(F.hash("snapshot_path")) % 2
+    state = os.path.join(scratch, "state")
+    for part in (1, 0):
+        polls.where(late == part).write.mode("append").parquet(os.path.join(feed, "rt_snapshots.parquet"))
+        got = stream_jobs.stream_live_map(spark, feed, state)
+    assert spark_rows(got) == spark_rows(jobs.refresh_live_map(spark, base))
+    assert len(os.listdir(state)) == 1  # the second run went on where the first stopped
