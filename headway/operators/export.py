@@ -57,57 +57,31 @@ def first_rows(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
 
     With one integral order column (a line number), the cutoff is found from counts per value range,
     so no task ever merges the best ``n`` rows of every partition: see :func:`first_rows_by_ranges`.
-    Other orders are planned as a top-k (each partition keeps its best ``n``, then one merge), which
-    is only used for the small dimension tables and composite keys.
+    Composite orders are cut by groups of their leading columns: see :func:`first_rows_by_groups`.
     """
     if len(order) == 1 and isinstance(df.schema[order[0]].dataType, _INTEGRAL):
         return first_rows_by_ranges(df, order[0], n)
-    return first_rows_by_merges(df, order, n)
+    return first_rows_by_groups(df, order, n)
 
 
-# How many partitions' best rows one task merges at each step of the composite-order cap.
-MERGE_FAN_IN = 16
-
-
-def _keep_best(order: Sequence[str], n: int):
-    """A mapInArrow function keeping a partition's first ``n`` rows in ``order`` (nulls first)."""
-    sort_keys = [(c, "ascending") for c in order]
-
-    def best(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        def first(table):
-            return table.take(pc.sort_indices(table, sort_keys=sort_keys, null_placement="at_start")[:n])
-
-        kept = None
-        for batch in batches:
-            incoming = pa.Table.from_batches([batch])
-            kept = incoming if kept is None else pa.concat_tables([kept, incoming])
-            # Cut back to n rows only once 2n have gathered, so each sort is amortised over n rows.
-            if kept.num_rows > 2 * n:
-                kept = first(kept)
-        if kept is not None:
-            yield from first(kept).combine_chunks().to_batches()
-
-    return best
-
-
-def first_rows_by_merges(df: DataFrame, order: Sequence[str], n: int, fan_in: int = MERGE_FAN_IN) -> DataFrame:
+def first_rows_by_groups(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
     """The first ``n`` rows in a composite ``order`` (nulls first, ties broken arbitrarily).
 
-    Every partition keeps its best ``n`` rows (sorted in Arrow batches, holding at most ``2n`` rows
-    plus one batch), then the survivors are shuffled round-robin into ``fan_in`` times fewer
-    partitions and cut again, until one partition is left. A task merges at most about
-    ``fan_in * n`` rows, however many partitions the input has; the result is in ``order``.
+    Rows are counted per group of the leading order columns, and a running total over the groups finds
+    the one that holds the n-th row. Groups before it are kept whole; only that one is cut, by a top-k.
     """
-    best = _keep_best(order, n)
-    current = df.mapInArrow(best, df.schema)
-    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    while width > 1:
-        width = max(1, width // fan_in)
-        current = current.repartition(width).mapInArrow(best, df.schema)
-    return current
+    group = list(order[: min(2, len(order) - 1)])
+    first = [F.col(c).asc_nulls_first() for c in order]
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy(*first[: len(group)]).rowsBetween(Window.unboundedPreceding, -1)
+    totals = sizes.withColumn("_before", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+    edge = totals.where((F.col("_before") < n) & (F.col("_before") + F.col("_size") >= n)).first()
+    if edge is None:
+        return df.orderBy(*first) if n else df.limit(0)
+    place = F.struct(*group)
+    cut = F.struct(*[F.lit(edge[c]).cast(df.schema[c].dataType).alias(c) for c in group])
+    last = df.where(place == cut).orderBy(*first).limit(n - edge["_before"])
+    return df.where(place < cut).unionByName(last).orderBy(*first)
 
 
 def first_rows_by_ranges(df: DataFrame, order_col: str, n: int, bucket_width: int = SAMPLE_BUCKET_WIDTH) -> DataFrame:

@@ -151,7 +151,7 @@ def test_first_rows_by_ranges_equals_a_sort_with_gaps_nulls_and_small_ranges(spa
         assert sorted(got, key=lambda v: (v is not None, v if v is not None else 0)) == ordered[:n]
 
 
-def test_first_rows_by_merges_equals_a_sort_with_nulls_and_ties(spark):
+def test_first_rows_by_groups_equals_a_sort_with_nulls_and_ties(spark):
     import random
 
     rng = random.Random(4)
@@ -167,7 +167,7 @@ def test_first_rows_by_merges_equals_a_sort_with_nulls_and_ties(spark):
 
     ordered = sorted(rows, key=sort_key)
     for n in (0, 1, 5, 700, 3_000, 4_000):
-        got = [tuple(r) for r in export.first_rows_by_merges(df, ["k", "s", "line_no"], n, fan_in=2).collect()]
+        got = [tuple(r) for r in export.first_rows_by_groups(df, ["k", "s", "line_no"], n).collect()]
         assert got == ordered[:n]
 
 
