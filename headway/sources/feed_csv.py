@@ -3,7 +3,8 @@
 Rules, all kept exactly:
 
 * UTF-8 with an optional byte-order mark; LF or CRLF line ends; fields may hold commas, doubled
-  quotes and line breaks inside quotes.
+  quotes and line breaks of either kind inside quotes. A CR at the very end of a line's last field is
+  taken for part of the line end.
 * An empty unquoted field is NULL, a quoted empty field is ``''`` (the reader's null marker is set to
   a character that never occurs, so only the parser's own "no value" becomes NULL).
 * Columns bind by header name. Files with different headers are never read together – that would
@@ -35,6 +36,8 @@ def csv_reader(spark: SparkSession, schema: T.StructType | None = None):
         spark.read.option("header", True)
         .option("encoding", "UTF-8")
         .option("multiLine", True)
+        # Left to find the line end itself, the parser would turn CRLF inside quotes into LF.
+        .option("lineSep", "\n")
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", NULL_MARKER)
@@ -47,8 +50,8 @@ def csv_reader(spark: SparkSession, schema: T.StructType | None = None):
 
 
 def header_of(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """Column names of a CSV file's header row (a byte-order mark is dropped by the reader)."""
-    return tuple(c.lstrip("﻿") for c in csv_reader(spark).csv(path).columns)
+    """Column names of a CSV file's header row, without a byte-order mark or the CR of a CRLF line end."""
+    return tuple(c.lstrip("﻿").removesuffix("\r") for c in csv_reader(spark).csv(path).columns)
 
 
 def scan_feed_csv(spark: SparkSession, paths: list[str], columns: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -67,7 +70,9 @@ def scan_feed_csv(spark: SparkSession, paths: list[str], columns: list[str]) ->
             [T.StructField(c, T.StringType()) for c in header] + [T.StructField(CORRUPT, T.StringType())]
         )
         df = csv_reader(spark, schema).csv(files).withColumn("_path", F.col("_metadata.file_path"))
-        scans.append(df.select(*[F.col(f"`{c}`").alias(c) for c in header], CORRUPT, "_path"))
+        *others, last = [F.col(f"`{c}`") for c in header]
+        line_end = F.when(last != "\r", F.regexp_replace(last, "\r\\z", "")).alias(header[-1])
+        scans.append(df.select(*others, line_end, CORRUPT, "_path"))
     everything = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
     feed = F.regexp_extract("_path", r"([^/]+)\.csv$", 1)
     # The check reads every column: with fewer, the parser prunes fields and stops noticing lines

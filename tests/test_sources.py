@@ -35,6 +35,16 @@ def test_csv_keeps_text_and_binds_by_header(spark, scratch):
     assert got["5"]["stop_name"] == "Trailing "
 
 
+def test_csv_keeps_line_breaks_inside_quotes(spark, scratch):
+    # Made-up names that hold both kinds of line break, in a file with CRLF line ends.
+    write(os.path.join(scratch, "bus.csv"),
+          'line_no,stop_name,stop_desc\r\n1,"Gare\r\nNord",quai\r\n2,"Parc\nSud","a\r\nb"\r\n3,,\r\n4,x,""\r\n')
+    rows, rejected = scan_feed_folder(spark, scratch, COLUMNS)
+    assert rejected.count() == 0
+    assert {r["line_no"]: (r["stop_name"], r["stop_desc"]) for r in rows.collect()} == {
+        "1": ("Gare\r\nNord", "quai"), "2": ("Parc\nSud", "a\r\nb"), "3": (None, None), "4": ("x", "")}
+
+
 def test_csv_file_with_wrong_field_count_is_rejected_alone(spark, scratch):
     write(os.path.join(scratch, "good.csv"), "line_no,stop_id,stop_name\n1,A,x\n")
     write(os.path.join(scratch, "bad.csv"), "line_no,stop_id,stop_name\n2,B,y\n3,C\n4,D,z,extra\n")
