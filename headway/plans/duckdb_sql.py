@@ -9,7 +9,7 @@ storage have no statement here.
 
 from __future__ import annotations
 
-from headway.schemas import CITY_FEED
+from headway.schemas import CITY_FEED, GTFS_TABLES
 
 _CITY = f"'{CITY_FEED}'"
 
@@ -942,3 +942,34 @@ STATEMENTS["delay_by_stop_hour"] = DELAY_BY_STOP_HOUR_SQL
 STATEMENTS["prediction_accuracy"] = PREDICTION_ACCURACY_SQL
 STATEMENTS["prediction_history"] = PREDICTION_HISTORY_SQL
 STATEMENTS["unserved_lookups"] = UNSERVED_LOOKUPS_SQL
+
+LOAD_CITY_SCHEDULE_WITH_QUARANTINE_SQL = f"""WITH {_PROFILE_CTES},
+bad AS (SELECT DISTINCT table_name, line_no FROM ({CHECK_COLUMNS_SQL})),
+good_cal AS (SELECT * FROM cal_c WHERE line_no NOT IN (SELECT line_no FROM bad WHERE table_name = 'gtfs_calendar')),
+good_ro AS (SELECT * FROM ro_c WHERE line_no NOT IN (SELECT line_no FROM bad WHERE table_name = 'gtfs_routes')),
+good_sp AS (SELECT * FROM sp_c WHERE line_no NOT IN (SELECT line_no FROM bad WHERE table_name = 'gtfs_stops')),
+good_sh AS (SELECT * FROM ({CITY_SHAPES_SQL})
+            WHERE line_no NOT IN (SELECT line_no FROM bad WHERE table_name = 'gtfs_shapes')),
+good_cd AS (SELECT *, service_id IN (SELECT service_id FROM good_cal) AS found FROM cd_c
+            WHERE line_no NOT IN (SELECT line_no FROM bad WHERE table_name = 'gtfs_calendar_dates')),
+good_tr AS (SELECT *, service_id IN (SELECT service_id FROM good_cal) AND route_id IN (SELECT route_id FROM good_ro)
+                      AND shape_id IN (SELECT shape_id FROM good_sh) AS found FROM tr_c
+            WHERE line_no NOT IN (SELECT line_no FROM bad WHERE table_name = 'gtfs_trips')),
+good_st AS (SELECT *, stop_id IN (SELECT stop_id FROM good_sp) AS found FROM st_c
+            WHERE line_no NOT IN (SELECT line_no FROM bad WHERE table_name = 'gtfs_stop_times')),
+numbered AS (
+  SELECT 'gtfs_calendar' AS table_name, line_no, row_number() OVER (PARTITION BY service_id ORDER BY line_no) AS rn FROM good_cal
+  UNION ALL SELECT 'gtfs_routes', line_no, row_number() OVER (PARTITION BY route_id ORDER BY line_no) FROM good_ro
+  UNION ALL SELECT 'gtfs_stops', line_no, row_number() OVER (PARTITION BY stop_id ORDER BY line_no) FROM good_sp
+  UNION ALL SELECT 'gtfs_calendar_dates', line_no, row_number() OVER (PARTITION BY service_id, date ORDER BY line_no)
+            FROM good_cd WHERE found
+)
+SELECT b.table_name, b.line_no, 'column' AS reason
+FROM bad b JOIN ({" UNION ALL ".join(f"SELECT '{t}' AS table_name, line_no FROM {t} WHERE feed = {_CITY}" for t in GTFS_TABLES)}) l
+  USING (table_name, line_no)
+UNION ALL SELECT 'gtfs_calendar_dates', line_no, 'orphan' FROM good_cd WHERE NOT found
+UNION ALL SELECT 'gtfs_trips', line_no, 'orphan' FROM good_tr WHERE NOT found
+UNION ALL SELECT 'gtfs_stop_times', line_no, 'orphan' FROM good_st WHERE NOT found
+UNION ALL SELECT table_name, line_no, 'duplicate' FROM numbered WHERE rn > 1
+"""
+STATEMENTS["load_city_schedule_with_quarantine"] = LOAD_CITY_SCHEDULE_WITH_QUARANTINE_SQL

@@ -432,6 +432,14 @@ def rebuild_regional_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     return warehouse.rebuild_regional_warehouse(spark, FeedTables(spark, base_dir), root)
 
 
+def load_city_schedule_with_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the city warehouse from the sound lines; return the rejected lines with their reason."""
+    from headway.plans import warehouse
+
+    root = job_dir(spark, "city-warehouse", base_dir)
+    return warehouse.load_with_quarantine(spark, FeedTables(spark, base_dir), root)
+
+
 def export_full_snapshot(spark: SparkSession, base_dir: str, overwrite: bool = True) -> DataFrame:
     """Export the city tables; the export before it is replaced unless ``overwrite`` is off."""
     from headway.plans.snapshot_export import city_export_tables, export_snapshot

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from headway.operators import timetable
+from headway.operators import quarantine, timetable
 from headway.plans import storage
 from headway.plans.context import FeedTables
 from headway.plans.jobs import column_violations, foreign_key_violations, unique_violations
@@ -112,6 +112,23 @@ def _table_of(gtfs_name: str) -> str:
     return gtfs_name[len("gtfs_") :] if gtfs_name.startswith("gtfs_") else gtfs_name
 
 
+def _replace_tables(spark: SparkSession, root: str, version: str, tables: dict[str, DataFrame], profile: str) -> None:
+    """Write a profile's stored tables as ``version`` and make them the current ones."""
+    target = storage.version_path(root, version)
+    for name, df in tables.items():
+        if profile == PROFILE_CITY and name in STORED_ORDER:
+            order = STORED_ORDER[name]
+            df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+            df.write.parquet(f"{target}/{name}")
+        elif profile == PROFILE_REGIONAL:
+            # Rebalance (not repartition) by feed: adaptive execution splits a feed too big for one
+            # task and merges small ones, so each feed still gets few files.
+            df.hint("rebalance", "feed").write.partitionBy("feed").parquet(f"{target}/{name}")
+        else:
+            df.write.parquet(f"{target}/{name}")
+    storage.commit(spark, root, version)
+
+
 def rebuild(
     spark: SparkSession,
     t: FeedTables,
@@ -135,20 +152,7 @@ def rebuild(
     clean = sum(by_table.values()) == 0
     kept = [name for name in tables if not (profile == PROFILE_CITY and name == "stop_times")]
     if clean:
-        target = storage.version_path(root, version)
-        for name in kept:
-            df = tables[name]
-            if profile == PROFILE_CITY and name in STORED_ORDER:
-                order = STORED_ORDER[name]
-                df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-                df.write.parquet(f"{target}/{name}")
-            elif profile == PROFILE_REGIONAL:
-                # Rebalance (not repartition) by feed: adaptive execution splits a feed too big for one
-                # task and merges small ones, so each feed still gets few files.
-                df.hint("rebalance", "feed").write.partitionBy("feed").parquet(f"{target}/{name}")
-            else:
-                df.write.parquet(f"{target}/{name}")
-        storage.commit(spark, root, version)
+        _replace_tables(spark, root, version, {name: tables[name] for name in kept}, profile)
     summary = [
         (name, counts[name], by_table.get(name, 0), clean and name in kept) for name in tables
     ]
@@ -161,3 +165,43 @@ def rebuild_city_warehouse(spark: SparkSession, t: FeedTables, root: str) -> Dat
 
 def rebuild_regional_warehouse(spark: SparkSession, t: FeedTables, root: str) -> DataFrame:
     return rebuild(spark, t, root, PROFILE_REGIONAL)
+
+
+class JudgedLines(FeedTables):
+    """City tables of the kept lines among those that :func:`load_with_quarantine` judged and stored."""
+
+    def __init__(self, spark: SparkSession, base_dir: str, city_feed: str):
+        super().__init__(spark, base_dir, city_feed)
+        self.schemas: dict[str, T.StructType] = {}
+
+    def judged(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self.schemas[name]).parquet(f"{self.base_dir}/{name}")
+
+    def raw(self, name: str) -> DataFrame:
+        return self.judged(name).where("reason IS NULL").drop("reason")
+
+    def store(self, name: str, lines: DataFrame) -> None:
+        """Lines are stored apart by reason, so readers of kept lines skip the others' files."""
+        self.schemas[name] = lines.schema
+        lines.write.partitionBy("reason").parquet(f"{self.base_dir}/{name}")
+
+
+def load_with_quarantine(spark: SparkSession, t: FeedTables, root: str) -> DataFrame:
+    """Replace the city warehouse with what the sound lines give; return the rejected ones.
+
+    All landed lines are stored whole under ``<root>/lines/<version>``, with the reason for which a
+    line was rejected (see :mod:`headway.operators.quarantine`). Columns: table_name, line_no, reason.
+    """
+    version = storage.new_version()
+    lines = JudgedLines(spark, f"{root.rstrip('/')}/lines/{version}", t.city_feed)
+    for name in quarantine.KEYS:
+        kept = {parent: lines.raw(parent) for parent in quarantine.REFERENCES.get(name, {}).values()}
+        lines.store(name, quarantine.judge_lines(t.city_raw(name), name, kept))
+    tables = city_tables(lines)
+    del tables["stop_times"]
+    _replace_tables(spark, root, version, tables, PROFILE_CITY)
+    rejected = [
+        lines.judged(name).where("reason IS NOT NULL").select(F.lit(name).alias("table_name"), "line_no", "reason")
+        for name in quarantine.KEYS
+    ]
+    return reduce(DataFrame.unionByName, rejected)

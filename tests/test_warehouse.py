@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from headway.plans import storage
 from headway.plans.context import FeedTables
 from headway.plans.snapshot_export import city_export_tables, current_export, export_snapshot
-from headway.plans.warehouse import rebuild_city_warehouse, rebuild_regional_warehouse
+from headway.plans.warehouse import load_with_quarantine, profile_violations, rebuild_city_warehouse, rebuild_regional_warehouse
+from headway.schemas import GTFS_TABLES, PROFILE_CITY
 from tests import golden
 
 
@@ -39,6 +40,49 @@ def test_clean_city_feed_is_written_as_one_unit(spark, clean, scratch):
     assert rejected.where(F.col("check") == "foreign_keys").count() == 1
 
 
+def test_sound_lines_are_loaded_and_faulty_ones_set_aside(spark, scratch):
+    # Lines with made-up faults; some are rejected only because a line they refer to is.
+    landed, root = os.path.join(scratch, "faulty"), os.path.join(scratch, "city")
+    week = ("1", "1", "1", "1", "1", "0", "0")
+    golden.write_landed(spark, landed, {
+        "gtfs_calendar": golden.CALENDAR + [
+            (3, "ctv", "WK", *week, "20260105", "20260628"),
+            (4, "ctv", "XX", *week, "soon", "20260628"),
+        ],
+        "gtfs_calendar_dates": golden.CALENDAR_DATES + [
+            (2, "ctv", "XX", "20260310", "2"), (3, "ctv", "WK", "20260309", "1"), (4, "ctv", "XX", "20260310", "2"),
+        ],
+        "gtfs_trips": golden.TRIPS + [(5, "ctv", "999", "WK", "5", "Nord", "0", "7120", None, "1", None, None, None)],
+        "gtfs_stops": golden.STOPS + [
+            (5, "ctv", "53001", "53001", "Nulle part", None, "north", "-73.6", None, None, None, None, "1"),
+        ],
+        "gtfs_stop_times": golden.STOP_TIMES + [
+            (8, "ctv", "1", "08:20:00", "08:20:00", "53001", "3", None, None, None, None, None),
+        ],
+    })
+    rejected = load_with_quarantine(spark, FeedTables(spark, landed), root)
+    assert sorted(tuple(r) for r in rejected.collect()) == [
+        ("gtfs_calendar", 3, "duplicate"), ("gtfs_calendar", 4, "column"),
+        ("gtfs_calendar_dates", 2, "orphan"), ("gtfs_calendar_dates", 3, "duplicate"), ("gtfs_calendar_dates", 4, "orphan"),
+        ("gtfs_stop_times", 8, "orphan"), ("gtfs_stops", 5, "column"), ("gtfs_trips", 5, "orphan"),
+    ]
+    assert storage.read_current(spark, root, "map").count() == 10
+    assert storage.read_current(spark, root, "stops_info").count() == 6
+    lines = os.path.join(root, "lines", storage.current_version(spark, root), "gtfs_stops")
+    assert spark.read.parquet(lines).where("reason = 'column'").first()["stop_lat"] == "north"
+
+
+def test_kept_lines_pass_every_check(spark, data_dir, scratch):
+    t = FeedTables(spark, os.path.join(data_dir, "odd"))
+    assert load_with_quarantine(spark, t, scratch).count() > 0
+    lines = os.path.join(scratch, "lines", storage.current_version(spark, scratch))
+    kept = os.path.join(scratch, "kept")
+    for name in GTFS_TABLES:
+        sound = spark.read.schema(f"{golden.GTFS_DDL[name]}, reason string").parquet(os.path.join(lines, name))
+        sound.where("reason IS NULL").drop("reason").write.parquet(os.path.join(kept, f"{name}.parquet"))
+    assert profile_violations(FeedTables(spark, kept), PROFILE_CITY).count() == 0
+
+
 def test_regional_rebuild_reports_ids_shared_between_feeds(spark, scratch):
     def regional(line, feed, *values):
         return (line, feed, *values)
