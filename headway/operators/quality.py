@@ -14,54 +14,48 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions.parse import parse_float, parse_int
-from headway.schemas import CITY_LAYOUTS, PROFILE_CITY, PROFILE_REGIONAL, REGIONAL_LAYOUTS
+from headway.schemas import CITY_FEED, CITY_LAYOUTS, PROFILE_CITY, PROFILE_REGIONAL, REGIONAL_LAYOUTS
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def column_problems(raw: DataFrame, table_name: str, layout, profile: str) -> DataFrame:
-    """One row per line and checked column with a problem: ``null`` or ``type``."""
-    checks, any_problem = [], F.lit(False)
+def _problems(layout) -> tuple[Column, Column]:
+    """The problem of each column of a layout, null where there is none, and whether there is any."""
+    found, any_problem = [], F.lit(False)
     for column, kind in layout:
         value = F.col(column)
-        if kind == "int":
-            bad_type = parse_int(value).isNull()
-        elif kind == "float":
-            bad_type = parse_float(value).isNull()
-        else:
-            bad_type = F.lit(False)
+        bad_type = {"int": parse_int, "float": parse_float, "text": F.col}[kind](column).isNull()
         problem = F.when(value.isNull(), F.lit("null")).when(bad_type, F.lit("type"))
-        checks.append(F.struct(F.lit(column).alias("column_name"), problem.alias("problem")))
-        any_problem = any_problem | value.isNull() | bad_type
+        found.append(F.struct(F.lit(column).alias("column_name"), problem.alias("problem")))
+        any_problem = any_problem | bad_type
+    return F.array(*found), any_problem
+
+
+def column_problems(raw: DataFrame, table_name: str, city_feed: str) -> DataFrame:
+    """One row per line and checked column with a problem: ``null`` or ``type``."""
+    is_city = F.col("feed") == city_feed
+    city, any_city = _problems(CITY_LAYOUTS[table_name])
+    regional, any_regional = _problems(REGIONAL_LAYOUTS[table_name])
     # Only lines with some problem are expanded into one row per checked column.
-    suspects = raw.where(any_problem)
-    found = suspects.select("line_no", F.explode(F.array(*checks)).alias("c")).where(F.col("c.problem").isNotNull())
-    return found.select(
-        F.lit(profile).alias("profile"),
-        F.lit(table_name).alias("table_name"),
-        "line_no",
-        F.col("c.column_name").alias("column_name"),
-        F.col("c.problem").alias("problem"),
-    )
+    suspects = raw.where((is_city & any_city) | (~is_city & any_regional))
+    profile = F.when(is_city, F.lit(PROFILE_CITY)).otherwise(F.lit(PROFILE_REGIONAL)).alias("profile")
+    found = suspects.select(profile, "line_no", F.explode(F.when(is_city, city).otherwise(regional)).alias("c"))
+    return found.where(F.col("c.problem").isNotNull()).select("profile", F.lit(table_name).alias("table_name"), "line_no", "c.*")
 
 
-def check_columns(city_raw: dict[str, DataFrame], regional_raw: dict[str, DataFrame]) -> DataFrame:
+def check_columns(raw: dict[str, DataFrame], city_feed: str = CITY_FEED) -> DataFrame:
     """Missing or mistyped values in every raw column the typed tables read, for both profiles.
 
-    ``city_raw`` and ``regional_raw`` map gtfs table names to that profile's landed lines.
+    ``raw`` maps table names to all feeds' landed lines; each table is scanned once.
     Columns: profile, table_name, line_no, column_name, problem.
     """
-    frames = [column_problems(city_raw[t], t, layout, PROFILE_CITY) for t, layout in CITY_LAYOUTS.items()]
-    frames += [
-        column_problems(regional_raw[t], t, layout, PROFILE_REGIONAL) for t, layout in REGIONAL_LAYOUTS.items()
-    ]
-    return _union(frames)
+    return _union([column_problems(lines, name, city_feed) for name, lines in raw.items()])
 
 
 def repeated_keys(df: DataFrame, key_cols: list[str], table_name: str, profile: str) -> DataFrame:

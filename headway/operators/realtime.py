@@ -170,15 +170,14 @@ def landed_by(snapshots: DataFrame, as_of_epoch_seconds: int) -> DataFrame:
     return snapshots.where(F.col("landed_at") <= F.timestamp_seconds(F.lit(as_of_epoch_seconds)))
 
 
-def prediction_coverage(keys: DataFrame, latest: DataFrame, now: int) -> DataFrame:
-    """Per route: distinct map keys, those with any prediction, and those with a fresh one."""
-    cutoff = now - LOOKBACK_SECONDS
-    joined = keys.select(*KEY).join(latest.select(*KEY, "arrival_time"), KEY, "left")
-    return joined.groupBy("route_id").agg(
-        F.count(F.lit(1)).alias("map_keys"),
-        F.count("arrival_time").alias("predicted"),
-        F.count(F.when(F.col("arrival_time") > F.lit(cutoff), 1)).alias("fresh"),
-    )
+def prediction_coverage(key_counts: DataFrame, predictions: DataFrame, now: int) -> DataFrame:
+    """Per route: distinct map keys, those with any prediction, and those with a fresh one.
+
+    ``key_counts`` has the route's number of map keys; ``predictions`` one row per predicted map key.
+    """
+    fresh = F.count(F.when(F.col("arrival_time") > F.lit(now - LOOKBACK_SECONDS), 1))
+    predicted = predictions.groupBy("route_id").agg(F.count("arrival_time").alias("predicted"), fresh.alias("fresh"))
+    return key_counts.join(predicted, "route_id", "left").na.fill(0, ["predicted", "fresh"])
 
 
 def unmatched_updates(latest: DataFrame, keys: DataFrame, city_trips: DataFrame) -> DataFrame:

@@ -72,22 +72,28 @@ def trip_stop_map(patterns: DataFrame, trips: DataFrame, stops: DataFrame) -> Da
     )
 
 
-def map_keys(patterns: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
-    """Distinct (trip_id, route_id, direction_id, stop_id) of the trip/stop map, without building it.
+def map_keys_by_route(patterns: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per route (as text): the number of distinct trip/stop map keys, counted without listing them.
 
-    Stop sequences and repeated lines only multiply map rows, not keys, so patterns are first reduced
-    to (route, headsign, stop_id) and only then crossed with trips.
+    A trip has one key per stop id that its headsigns reach. Trips are counted per set of headsigns
+    (nearly always a single one) and each set's stop ids are counted once.
     """
     names = patterns.select("route_id", "trip_headsign", "stop_name").distinct()
-    stop_ids = names.join(stops.select("stop_name", "stop_id"), "stop_name").select(
-        "route_id", "trip_headsign", "stop_id"
-    ).distinct()
-    return (
-        trips.select("trip_id", "route_id", "trip_headsign", "direction_id")
-        .join(stop_ids, ["route_id", "trip_headsign"])
-        .select("trip_id", F.col("route_id").cast("string").alias("route_id"), "direction_id", "stop_id")
+    stop_ids = names.join(stops.select("stop_name", "stop_id").distinct(), "stop_name")
+    reached = stop_ids.select("route_id", "trip_headsign", "stop_id").distinct()
+    # Headsigns without a pattern have no place on the map and would only split the sets.
+    running = trips.join(reached.select("route_id", "trip_headsign").distinct(), ["route_id", "trip_headsign"])
+    headsigns = F.sort_array(F.collect_set("trip_headsign")).alias("headsigns")
+    sets = running.groupBy("route_id", "trip_id", "direction_id").agg(headsigns).groupBy("route_id", "headsigns")
+    counted = sets.agg(F.count(F.lit(1)).alias("trips"))
+    stops_of_set = (
+        counted.select("*", F.explode("headsigns").alias("trip_headsign"))
+        .join(reached, ["route_id", "trip_headsign"])
+        .select("route_id", "headsigns", "trips", "stop_id")
         .distinct()
     )
+    # One row per set and stop id, so summing the set's trips counts its keys.
+    return stops_of_set.groupBy(F.col("route_id").cast("string").alias("route_id")).agg(F.sum("trips").alias("map_keys"))
 
 
 def keys_in_map(candidates: DataFrame, patterns: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:

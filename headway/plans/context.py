@@ -145,8 +145,8 @@ class FeedTables:
         return timetable.trip_stop_map(self.stop_patterns, self.city_trips, self.city_stops)
 
     @cached_property
-    def map_keys(self) -> DataFrame:
-        return timetable.map_keys(self.stop_patterns, self.city_trips, self.city_stops)
+    def map_keys_by_route(self) -> DataFrame:
+        return timetable.map_keys_by_route(self.stop_patterns, self.city_trips, self.city_stops)
 
     @cached_property
     def map_routes(self) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from headway.operators import journeys, lookups, quality, realtime, service_day, timetable
 from headway.plans.context import FeedTables
 from headway.plans import storage
-from headway.schemas import LIVE_AGENCY, PROFILE_CITY, PROFILE_REGIONAL
+from headway.schemas import GTFS_TABLES, LIVE_AGENCY, PROFILE_CITY, PROFILE_REGIONAL
 from headway.session import job_dir
 
 # Report parameters for the landed service day, Monday 2026-03-02 (UTC).
@@ -219,7 +219,7 @@ def live_map_as_of(spark: SparkSession, base_dir: str, as_of: int = AS_OF_EPOCH)
 
 def prediction_coverage(spark: SparkSession, base_dir: str, now: int = BOARD_NOW) -> DataFrame:
     t = FeedTables(spark, base_dir)
-    return realtime.prediction_coverage(t.map_keys, t.latest, now)
+    return realtime.prediction_coverage(t.map_keys_by_route, t.predictions, now)
 
 
 def unmatched_updates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -361,11 +361,7 @@ def profile_tables(t: FeedTables, profile: str) -> dict[str, DataFrame]:
 
 
 def column_violations(t: FeedTables) -> DataFrame:
-    from headway.schemas import GTFS_TABLES
-
-    city = {name: t.city_raw(name) for name in GTFS_TABLES}
-    regional = {name: t.regional_raw(name) for name in GTFS_TABLES}
-    return quality.check_columns(city, regional)
+    return quality.check_columns({name: t.raw(name) for name in GTFS_TABLES}, t.city_feed)
 
 
 def check_columns(spark: SparkSession, base_dir: str) -> DataFrame:

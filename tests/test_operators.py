@@ -252,3 +252,18 @@ def test_lookup_bodies_are_whole_json_arrays(spark):
     )
     parsed = {r.request_id: (r.is_array, r.stop_name) for r in lookups.parse_lookup_messages(messages).collect()}
     assert parsed == {0: (True, "b"), **{i: (False, None) for i in range(1, 6)}, 6: (True, None)}
+
+
+def test_map_keys_are_counted_once_for_a_trip_under_two_headsigns(spark):
+    patterns = spark.createDataFrame(
+        [(1, "Nord", "A"), (1, "Nord", "B"), (1, "Sud", "B"), (1, "Sud", "C"), (2, "Est", "A")],
+        "route_id int, trip_headsign string, stop_name string",
+    )
+    trips = spark.createDataFrame(
+        [(10, 1, "Nord", 0), (10, 1, "Sud", 0), (10, 1, "Ouest", 0), (11, 1, "Nord", 0), (11, 1, "Nord", 1), (12, 2, "Est", None)],
+        "trip_id int, route_id int, trip_headsign string, direction_id int",
+    )
+    stops = spark.createDataFrame([("A", "a1"), ("A", "a2"), ("B", "b"), ("C", "c"), ("C", "c")], "stop_name string, stop_id string")
+    counted = {r["route_id"]: r["map_keys"] for r in timetable.map_keys_by_route(patterns, trips, stops).collect()}
+    # Trip 10 reaches a1, a2, b and c; trip 11 reaches a1, a2 and b in both directions.
+    assert counted == {"1": 4 + 3 + 3, "2": 2}
