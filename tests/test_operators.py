@@ -113,13 +113,15 @@ def test_classification_order(spark):
 
 def test_checks_find_one_planted_fault_each(spark):
     stops = spark.createDataFrame(
-        [(1, "ctv", "1", "10", "", "45.5", "-73.5", "1"), (2, "ctv", "2", "x", None, "45.5", "-73.5", "1")],
+        [(1, "ctv", "1", "10", "", "45.5", "-73.5", "1"), (2, "ctv", "2", "x", None, "45.5", "-73.5", "1"),
+         (3, "bus", "2", "x", None, "45.5", "-73.5", "1")],
         "line_no long, feed string, stop_id string, stop_code string, stop_name string, stop_lat string, "
         "stop_lon string, wheelchair_boarding string",
     )
-    problems = quality.column_problems(stops, "gtfs_stops", (("stop_code", "int"), ("stop_name", "text")), "city")
-    assert sorted((r["line_no"], r["column_name"], r["problem"]) for r in problems.collect()) == [
-        (2, "stop_code", "type"), (2, "stop_name", "null")]
+    problems = quality.column_problems(stops, "gtfs_stops", "ctv")
+    # Stop codes are numbers in the city feed only.
+    assert sorted((r["profile"], r["line_no"], r["column_name"], r["problem"]) for r in problems.collect()) == [
+        ("city", 2, "stop_code", "type"), ("city", 2, "stop_name", "null"), ("regional", 3, "stop_name", "null")]
     trips = spark.createDataFrame([(1, "a", "T1"), (2, "b", "T1"), (3, "b", None)], "line_no long, feed string, trip_id string")
     dup = quality.repeated_keys(trips, ["trip_id"], "gtfs_trips", "regional").collect()
     assert [(r["key_value"], r["lines"]) for r in dup] == [("T1", 2)]
