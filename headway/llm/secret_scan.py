@@ -1,16 +1,17 @@
 """Find secrets in texts: known shapes, and strings that look random to character models.
 
 Known shapes are assignments to password-like names, cloud access keys and long hexadecimal runs.
-For the rest, two Markov models of characters, one of random strings and one of ordinary
-identifiers, are trained from labelled samples; a long token is a secret if the random model explains
-its characters better by a margin. Everything runs as built-in functions inside Spark's JVM.
+For the rest, Markov models of characters are trained from labelled samples: one of ordinary names,
+and one of random strings for each alphabet that keys are written in. A long token is a secret if one of
+the random models explains its characters better by a margin. Everything runs as built-in functions
+inside Spark's JVM.
 
 Offsets count code points from 0; ends are exclusive.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -21,8 +22,10 @@ LEAST_VALUE = 6
 #: Characters of tokens; the models know the steps between them.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
-#: By how much the log-likelihood of the random model must be larger.
-MARGIN = 15.0
+WORD = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{2,19}(?![A-Za-z0-9+/_=-])"
+#: By how much the log-likelihood of a random model must be larger, on average over a token's steps.
+#: It lies between names made of unseen words and random strings of 20 characters.
+MARGIN = 0.5
 
 KINDS = ("assign", "access", "hex", "random")
 _SPANS = "array<struct<start: int, order: int, end: int>>"
@@ -52,34 +55,40 @@ def _steps(token: Column) -> Column:
     return F.zip_with(F.slice(letters, 1, inner), F.slice(letters, 2, inner), lambda a, b: a * len(ALPHABET) + b)
 
 
-def train_models(samples: DataFrame) -> list[float]:
-    """Log-likelihood ratio of every step between two characters, random over ordinary.
+def train_models(samples: DataFrame) -> list[list[float]]:
+    """Log-likelihood ratios of every step between two characters, random over ordinary, by alphabet.
 
-    ``samples`` has ``token`` and ``is_random``; nulls and tokens with other characters are left out.
-    Each class starts with one count of every step. The driver gets one row per step and class.
+    ``samples`` has ``token``, ``is_random`` and ``alphabet``, which tells random strings apart; tokens
+    with other characters and those without a label are left out. Each model starts with one count of
+    every step. The driver gets one row per step and model.
     """
     import math
 
     n = len(ALPHABET)
     good = samples.filter(F.col("token").rlike(f"^[{ALPHABET}]{{2,}}$") & F.col("is_random").isNotNull())
-    steps = good.select("is_random", F.explode(_steps(F.col("token"))).alias("step")).groupBy("is_random", "step").count()
-    counts = {True: [1] * (n * n), False: [1] * (n * n)}
+    model = F.when(F.col("is_random"), F.coalesce("alphabet", F.lit(""))).alias("model")
+    steps = good.select(model, F.explode(_steps(F.col("token"))).alias("step")).groupBy("model", "step").count()
+    counts = {None: [1] * (n * n)}
     for row in steps.collect():
-        counts[row["is_random"]][row["step"]] += row["count"]
+        counts.setdefault(row["model"], [1] * (n * n))[row["step"]] += row["count"]
     log = {}
-    for kind, found in counts.items():
+    for name, found in counts.items():
         totals = [sum(found[a * n : (a + 1) * n]) for a in range(n)]
-        log[kind] = [math.log(count / totals[step // n]) for step, count in enumerate(found)]
-    return [a - b for a, b in zip(log[True], log[False], strict=True)]
+        log[name] = [math.log(count / totals[step // n]) for step, count in enumerate(found)]
+    ordinary = log.pop(None)
+    return [[a - b for a, b in zip(log[name], ordinary, strict=True)] for name in sorted(log)]
 
 
-def randomness(token: Column, models: list[float]) -> Column:
-    """How much better the random model explains the token's characters."""
-    weights = F.split(F.lit(",".join(f"{w:.4f}" for w in models)), ",").cast("array<double>")
-    return F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + F.get(weights, step))
+def randomness(token: Column, models: list[list[float]]) -> Column:
+    """How much better the best random model explains the token's characters, on average over its steps."""
+    steps = _steps(token)
+    weights = F.array(*(F.split(F.lit(",".join(f"{w:.4f}" for w in model)), ",").cast("array<double>") for model in models))
+    add = lambda totals, step: F.zip_with(totals, weights, lambda total, model: total + F.get(model, step))
+    totals = F.aggregate(steps, F.array_repeat(F.lit(0.0), len(models)), add)
+    return F.try_divide(F.array_max(totals), F.size(steps))
 
 
-def scan_secrets(docs: DataFrame, models: list[float] | None, text_col: str = "text", margin: float = MARGIN) -> DataFrame:
+def scan_secrets(docs: DataFrame, models: list[list[float]] | None, text_col: str = "text", margin: float = MARGIN) -> DataFrame:
     """(row, spans) per document: the input row as a struct, and spans (start, end, kind) by start.
 
     Spans of one kind never overlap. Random tokens that touch a known shape are left to it. A null
@@ -103,7 +112,7 @@ def scan_secrets(docs: DataFrame, models: list[float] | None, text_col: str = "t
     return known.select("row", named.alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, models: list[float] | None, text_col: str = "text", mark: str = "[SECRET]") -> DataFrame:
+def redact_secrets(docs: DataFrame, models: list[list[float]] | None, text_col: str = "text", mark: str = "[SECRET]") -> DataFrame:
     """The documents with every secret replaced by ``mark``; all columns keep their names.
 
     Spans that overlap are replaced once. Null texts stay null.
@@ -122,15 +131,41 @@ def redact_secrets(docs: DataFrame, models: list[float] | None, text_col: str =
     return found.select(*((clean if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
+def _random_strings(spark: SparkSession, count: int) -> DataFrame:
+    """(token, alphabet): hashes of numbers in base 64, and what is left of them in smaller alphabets."""
+    base64 = F.translate(F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 512))), "=\r\n", "")
+    strings = [F.struct(base64.alias("token"), F.lit("base64").alias("alphabet"))]
+    strings.append(F.struct(F.translate(base64, "+/", "-_").alias("token"), F.lit("base64url").alias("alphabet")))
+    for letters in ("A-Z0-9", "a-z0-9", "A-F0-9", "a-f0-9"):
+        strings.append(F.struct(F.regexp_replace(base64, f"[^{letters}]", "").alias("token"), F.lit(letters).alias("alphabet")))
+    return spark.range(count).select(F.inline(F.array(*strings)))
+
+
+def _names(word: Column) -> Column:
+    """Names as programs and files have them, made of one word: joined, in capitals, numbered, and runs of one character."""
+    pick = lambda seed, *choices: F.get(F.array(*map(F.lit, choices)), F.pmod(F.xxhash64(word, F.lit(seed)), F.lit(len(choices))).cast("int"))
+    number = F.pmod(F.xxhash64(word, F.lit(0)), F.lit(10_000)).cast("string")
+    joint = lambda seed: pick(seed, "_", "-", "/", "=")
+    return F.array(
+        F.concat(word, pick(1, "", "", "_", "-", "/", "="), F.initcap(word)),
+        F.concat(F.upper(word), joint(2), F.upper(word), pick(3, "", "_", "-"), number, joint(4), word),
+        F.concat(F.repeat(F.left(word, F.lit(1)), F.lit(4)), F.repeat(joint(5), F.lit(4))),
+        F.repeat(F.upper(F.left(word, F.lit(1))), F.lit(4)),
+    )
+
+
 def labelled_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_documents: int = 2_000) -> DataFrame:
-    """Labelled samples for the models, from at most ``max_documents`` documents.
+    """(token, is_random, alphabet): labelled samples for the models, from at most ``max_documents`` documents.
 
-    Identifiers are the words of eight letters or more in the documents whose ids have the smallest
-    hashes. Random strings are made from hashes of the same ids, in base 64.
+    Ordinary names are made of the words in the documents whose ids have the smallest hashes. Known
+    shapes of secrets are taken out first, and tokens long enough to be judged are not learned from.
     """
     ids = docs.select(F.col(id_col).alias("sample_id")).filter("sample_id is not null").distinct()
     chosen = ids.orderBy(F.xxhash64("sample_id"), "sample_id").limit(max_documents)
     sampled = docs.select(F.col(id_col).alias("sample_id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "sample_id", "left_semi")
-    words = sampled.select(F.explode(F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9_])[A-Za-z_]{8,}(?![A-Za-z0-9_])"), F.lit(0))).alias("token")).distinct()
-    random = chosen.select(F.translate(F.base64(F.unhex(F.sha2(F.col("sample_id").cast("string"), 512))), "\r\n", "").alias("token"))
-    return words.select("token", F.lit(False).alias("is_random")).unionByName(random.select("token", F.lit(True).alias("is_random")))
+    text = F.regexp_replace("text", f"{ASSIGN}|{ACCESS}|{HEX}", " ")
+    words = sampled.select(F.explode(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).alias("word")).distinct()
+    names = words.select(F.explode(_names(F.col("word"))).alias("token"))
+    random = _random_strings(docs.sparkSession, 2_000)
+    ordinary = names.select("token", F.lit(False).alias("is_random"), F.lit(None).cast("string").alias("alphabet"))
+    return ordinary.unionByName(random.select("token", F.lit(True).alias("is_random"), "alphabet"))

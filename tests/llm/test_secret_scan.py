@@ -1,4 +1,6 @@
+import random
 import re
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import functions as F
 
@@ -47,6 +49,27 @@ def test_models_tell_random_strings_from_identifiers(spark, folder):
     assert right > 0.97
 
 
+def test_random_strings_of_every_alphabet_are_found(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    models = train_models(labelled_tokens(docs))
+    draw = random.Random(7)
+    alphabets = {
+        "base64": ascii_letters + digits + "+/", "base64url": ascii_letters + digits + "-_", "letters and digits": ascii_letters + digits,
+        "capitals and digits": ascii_uppercase + digits, "base32": ascii_uppercase + "234567", "small letters and digits": ascii_lowercase + digits,
+        "hexadecimal in capitals": digits + "ABCDEF",
+    }
+    # The credentials are made up: random characters.
+    rows = [(f"{name}, {size}", f"the key {''.join(draw.choices(letters, k=size))} is new") for name, letters in alphabets.items() for size in (20, 32) for _ in range(200)]
+    words = sorted({w for row in docs.collect() for w in re.findall(r"\b[a-z]{4,9}\b", row.text or "")})
+    for join in ("_".join, "-".join, "/".join, lambda w: "_".join(w).upper(), lambda w: "".join(map(str.capitalize, w))):
+        rows += [("names", f"the name {join(draw.choices(words, k=5))} is new") for _ in range(200)]
+    rows += [("names", f"{c * 40} and {c * 20}") for c in "-=_/+xX0A"]
+    found = scan_secrets(spark.createDataFrame(rows, "sort string, text string"), models)
+    share = {r.sort: r.share for r in found.groupBy("row.sort").agg(F.avg((F.size("spans") > 0).cast("int")).alias("share")).collect()}
+    assert share.pop("names") < 0.01
+    assert len(share) == 14 and min(share.values()) > 0.95, share
+
+
 def test_redaction_replaces_secrets_only(spark):
     # Made-up credentials again; the second text has two shapes that overlap.
     texts = [("a token=abcdef, b", "a [SECRET], b"), ("secret=" + "0f" * 12 + " end", "[SECRET] end"), ("plain", "plain"), (None, None), ("", "")]
