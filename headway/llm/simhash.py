@@ -136,10 +136,11 @@ def near_links(prints: DataFrame, radius: int, blocks: int | None = None, max_gr
 def simhash_groups(
     docs: DataFrame, shingle: int = 4, radius: int = 4, id_col: str = "doc_id", text_col: str = "text", max_group: int = MAX_GROUP
 ) -> DataFrame:
-    """(doc_id, text_hash, fingerprint, component_id) of every document.
+    """(doc_id, text_hash, fingerprint, component, component_id) of every document.
 
     Documents link when their fingerprints differ in ``radius`` bits or fewer; ``component_id`` is
-    the smallest id that links reach, null if no row of the group has an id. Texts without words,
+    the smallest id that links reach, null if no row of the group has an id. Unlike groups can share an
+    id, so ``component``, the group's smallest fingerprint as a number, is what tells them apart. Texts without words,
     null ones too, have fingerprint zero and link like any other. Repeated rows are all returned.
     """
 
@@ -154,10 +155,10 @@ def simhash_groups(
     members = connected_components(near_links(prints, radius, max_group=max_group))
     linked = members.withColumnRenamed("node", "print").join(prints, "print")
     lowest = linked.groupBy("component").agg(F.min("low").alias("component_id"))
-    joined = linked.join(lowest, "component").select("print", "component_id")
-    alone = prints.join(joined.select("print"), "print", "left_anti").select("print", F.col("low").alias("component_id"))
+    joined = linked.join(lowest, "component").select("print", "component", "component_id")
+    alone = prints.join(joined.select("print"), "print", "left_anti").select("print", F.col("print").alias("component"), F.col("low").alias("component_id"))
     return marked.join(joined.unionByName(alone), "print", "left").select(
-        "doc_id", "text_hash", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
+        "doc_id", "text_hash", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component", "component_id"
     )
 
 
@@ -167,10 +168,8 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 4, radius: int = 4, id_co
     Rows that are equal in id and text are one document. Groups without any id keep one text.
     """
     groups = simhash_groups(docs, shingle, radius, id_col, text_col)
-    # Groups without ids are told apart by their fingerprint.
-    name = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
-    first = groups.groupBy("component_id", name.alias("name")).agg(F.min(order).alias("first"), F.count("*").alias("n"))
+    first = groups.groupBy("component").agg(F.min(order).alias("first"))
     chosen = first.select(F.col("first.doc_id").alias("chosen_id"), F.col("first.text_hash").alias("chosen_hash"))
     times = groups.groupBy("doc_id", "text_hash").agg(F.count("*").alias("times"))
     chosen = pin(chosen.join(times, F.col("chosen_id").eqNullSafe(times.doc_id) & (F.col("chosen_hash") == times.text_hash)).select("chosen_id", "chosen_hash", "times"), "simhash-chosen")

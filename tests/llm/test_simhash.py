@@ -86,3 +86,11 @@ def test_one_document_of_each_group_stays(spark):
     found = sorted((r.doc_id or -1, r.text or "") for r in kept.collect())
     assert found == [(-1, ""), (-1, "no id but a text"), (2, text), (5, "something else entirely, quite short")]
     assert keep_one_per_group(docs.limit(0)).count() == 0
+
+
+def test_groups_that_share_an_id_or_have_none_stay_apart(spark):
+    words = [f"word{i}" for i in range(400)]
+    near = " ".join([*words[:-1], "other"])
+    rows = [(1, "a text of its own with six or more words"), (1, "nothing like the first one, yet under the same id"), (None, " ".join(words)), (None, near)]
+    kept = [tuple(r) for r in keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert set(rows[:2]) < set(kept) and len(kept) == 3
