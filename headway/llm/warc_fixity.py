@@ -11,6 +11,8 @@ leaves of one record, in every replica alike.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,13 +95,15 @@ def _differing(nodes: DataFrame, replicas: int) -> DataFrame:
     return found.filter((F.col("n") < replicas) | (F.col("low") != F.col("high"))).select("file", "number")
 
 
-def audit_replicas(records: DataFrame) -> DataFrame:
+def audit_replicas(records: DataFrame, names: Collection[str]) -> DataFrame:
     """(file, start, status, copies) of every record that is not the same in all replicas.
 
+    ``names`` are the replicas that should exist; one that has lost all its records lacks every record.
     ``status`` is ``missing`` if a replica has no record that starts there, else ``changed``;
     ``copies`` maps each replica to the end and hash of its record. Equal replicas give no rows.
     """
-    replicas = records.select("replica").distinct().count()
+    replicas = len(set(names))
+    records = records.filter(F.col("replica").isin(*names))
     levels = build_trees(records)
     differing = _differing(levels[-1], replicas)
     for nodes in reversed(levels[:-1]):

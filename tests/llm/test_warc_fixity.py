@@ -33,17 +33,26 @@ def test_audit_finds_exactly_the_damage(spark, scratch, monkeypatch):
     damaged["d0/9.warc"] = damaged["d0/9.warc"][:79]
     del damaged["d2/5.warc"]
     folders = replicas(scratch, files, damaged)
-    found = {(r.file, r.start, r.status) for r in audit_replicas(read_records(spark, folders)).collect()}
+    found = {(r.file, r.start, r.status) for r in audit_replicas(read_records(spark, folders), folders).collect()}
     missing = {("d2/5.warc", start("d2/5.warc", i), "missing") for i in range(80)}
     assert found == {("d1/4.warc", start("d1/4.warc", 33), "changed"), ("d0/9.warc", start("d0/9.warc", 79), "missing")} | missing
 
 
 def test_equal_replicas_have_equal_roots(spark, scratch):
     files = {"a.warc": [record(i, b"x" * 5000) for i in range(60)]}
-    records = read_records(spark, replicas(scratch, files, files))
+    folders = replicas(scratch, files, files)
+    records = read_records(spark, folders)
     roots = build_trees(records)[-1].collect()
     assert len(roots) == 2 and len({r.sha256 for r in roots}) == 1
-    assert audit_replicas(records).count() == 0
+    assert audit_replicas(records, folders).count() == 0
+
+
+def test_a_replica_without_any_record_lacks_them_all(spark, scratch):
+    files = {"a.warc": [record(i, b"page") for i in range(5)], "b/c.warc": [record(9, b"page")]}
+    folders = replicas(scratch, files, {})
+    os.makedirs(folders["two"])
+    found = audit_replicas(read_records(spark, folders), folders).collect()
+    assert len(found) == 6 and all(r.status == "missing" and set(r.copies) == {"one"} for r in found)
 
 
 def test_files_split_over_tasks_give_the_same_records(spark, scratch):
