@@ -7,12 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.llm.common import pin
 from headway.llm.decontaminate import find_benchmark_text
+from headway.llm.fill_in_middle import digests, fill_in_middle, store_texts
+from headway.llm.filter_audit import audit_filters, mark_later_copies, measure_texts
 from headway.llm.line_quality import judge_lines
 from headway.llm.packing import pack_documents
 from headway.llm.repeats import remove_repeats
 from headway.llm.secret_scan import labelled_tokens, scan_secrets, train_models
 from headway.llm.simhash import simhash_groups
+from headway.llm.source_mix import mix_sources, word_count
 from headway.llm.token_files import read_token_files, write_token_files
 
 
@@ -78,3 +82,40 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     packed = pack_documents(_table(spark, folder, "documents"), _tokenizer(), capacity=2048)
     length = (F.octet_length("ids") / 4).cast("long")
     return packed.select("doc_id", "piece", "start", length.alias("length"), F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def filter_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove of each source's documents, in every order of applying them.
+
+    A: under 50 words; B: under 65 % distinct words; C: over 5 % capitals; D: holds one of ``#$%&*|``;
+    E: a copy of a document with a smaller id.
+    """
+    docs = _table(spark, folder, "documents")
+    part, text = F.coalesce("source", F.lit("")).alias("part"), F.coalesce("text", F.lit(""))
+    measured = pin(docs.select("doc_id", part, F.unhex(F.sha2(text, 256)).alias("digest"), measure_texts().alias("m")), "filter-measures")
+    marks = F.max(F.coalesce(F.col("quality") == 1, F.lit(False))).alias("good"), F.max(F.coalesce(F.col("toxic") == 1, F.lit(False))).alias("toxic")
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(*marks)
+    labelled = mark_later_copies(measured, "digest", "doc_id", "copy").join(labels, "doc_id", "left")
+    failures = {
+        "A": F.col("m.n_words") < 50,
+        "B": 100 * F.col("m.n_distinct") < 65 * F.col("m.n_words"),
+        "C": 100 * F.col("m.n_capitals") > 5 * F.col("m.n_chars"),
+        "D": F.col("m.n_symbols") > 0,
+        "E": F.col("copy"),
+    }
+    return audit_filters(labelled, failures, F.col("part"), {"good": F.col("good"), "toxic": F.col("toxic")})
+
+
+def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for filling in its middle, with digests of the new and restored text."""
+    stored = store_texts(_table(spark, folder, "documents").select("doc_id", "text"))
+    output = fill_in_middle(stored).withColumn("digest", digests("output.frames", "output.form"))
+    return output.select("row.doc_id", F.col("n_units").alias("n"), "output.form", "output.prefix_chars", "output.middle_chars", "digest.*")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document the mix takes, with sources weighing 5, 2 and 1 in turn."""
+    docs = _table(spark, folder, "documents")
+    sized = pin(docs.select("doc_id", "source", word_count().alias("size")), "document-sizes")
+    mixed = mix_sources(sized, weights=(5, 2, 1))
+    return mixed.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
