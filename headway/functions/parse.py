@@ -38,13 +38,22 @@ def parse_long(c) -> Column:
     return _parse_integral(c, "bigint")
 
 
-def parse_float(c) -> Column:
-    """Text to 32-bit float; null when not a decimal number or outside the float range."""
+def _parse_fractional(c, type_name: str) -> Column:
     number = F.regexp_extract(_col(c), FLOAT_PATTERN, 1)
-    value = number.try_cast("float")
+    value = number.try_cast(type_name)
     return F.when((number != "") & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
+def parse_float(c) -> Column:
+    """Text to 32-bit float; null when not a decimal number or outside the float range."""
+    return _parse_fractional(c, "float")
+
+
+def parse_double(c) -> Column:
+    """Text to 64-bit float; null when not a decimal number or outside the range."""
+    return _parse_fractional(c, "double")
+
+
 def feed_prefixed(feed, raw) -> Column:
     """``<feed>-<id>``; null when the id is null (``concat`` propagates null)."""
     return F.concat(_col(feed), F.lit("-"), _col(raw))

@@ -1,7 +1,9 @@
-"""How soon a rider can reach every stop of the city network, with any number of changes."""
+"""How soon a rider can reach every stop of the city network, and with how many changes."""
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,3 +40,37 @@ def earliest_arrivals(visits: DataFrame, start: str, ready_at: int) -> DataFrame
         if tuple(found) == total:
             return reached
         total = tuple(found)
+
+
+def fewest_changes(visits: DataFrame, start: str, ready_at: int) -> DataFrame:
+    """(stop_name, changes, arrival_time): per stop, every journey that no other beats on both counts.
+
+    ``visits`` and the rules of riding are those of :func:`earliest_arrivals`. A journey of one ride has
+    no changes; one with more changes is listed only if it arrives earlier than all with fewer.
+
+    Each round adds a ride, boarding only where the round before arrived earlier than any other: a later
+    arrival with more changes cannot lead to a journey worth listing. Rounds end when none improves.
+    """
+    usable = visits.where("trip_id IS NOT NULL AND stop_seq IS NOT NULL AND stop_name IS NOT NULL")
+    visits = usable.repartition("trip_id").distinct().checkpoint()
+    earlier = Window.partitionBy("trip_id").orderBy("stop_seq").rangeBetween(Window.unboundedPreceding, -1)
+    boardable = F.when(F.col("departs_at") >= F.col("ready_at"), F.col("departs_at"))
+    frontier = visits.sparkSession.createDataFrame([(start, ready_at)], "stop_name string, ready_at bigint")
+    best, rounds = frontier.withColumnRenamed("ready_at", "best"), []
+    while True:
+        ridden = (
+            visits.join(frontier, "stop_name", "left")
+            .withColumn("_boarded", F.min(boardable).over(earlier))
+            .where(F.col("arrives_at") >= F.col("_boarded"))
+            .groupBy("stop_name")
+            .agg(F.min("arrives_at").alias("ready_at"))
+        )
+        better = ridden.join(best, "stop_name", "left").where("best IS NULL OR ready_at < best").drop("best").checkpoint()
+        if better.isEmpty():
+            break
+        rounds.append(better.select("stop_name", F.lit(len(rounds)).alias("changes"), F.col("ready_at").alias("arrival_time")))
+        frontier = better
+        best = best.unionByName(better.withColumnRenamed("ready_at", "best")).groupBy("stop_name").agg(F.min("best").alias("best")).checkpoint()
+    empty = visits.sparkSession.createDataFrame([], "stop_name string, changes int, arrival_time bigint")
+    listed = functools.reduce(DataFrame.unionByName, rounds, empty)
+    return listed.where(F.col("stop_name") != start)

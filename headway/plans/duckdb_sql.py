@@ -973,3 +973,115 @@ UNION ALL SELECT 'gtfs_stop_times', line_no, 'orphan' FROM good_st WHERE NOT fou
 UNION ALL SELECT table_name, line_no, 'duplicate' FROM numbered WHERE rn > 1
 """
 STATEMENTS["load_city_schedule_with_quarantine"] = LOAD_CITY_SCHEDULE_WITH_QUARANTINE_SQL
+
+
+def _double(col: str) -> str:
+    """Strict decimal number parse to a 64-bit float, as the library's parse_double."""
+    return f"TRY_CAST(NULLIF(regexp_extract({col}, '^\\s*([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+))\\s*$', 1), '') AS DOUBLE)"
+
+
+WALKING_TRANSFERS_SQL = f"""
+WITH lines AS (
+  SELECT line_no, feed, stop_id, {_double('stop_lat')} AS lat, {_double('stop_lon')} AS lon FROM gtfs_stops WHERE stop_id IS NOT NULL
+), stops AS (
+  SELECT feed, stop_id, arg_min(radians(lat), line_no) AS lat, arg_min(radians(lon), line_no) AS lon
+  FROM lines WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 GROUP BY feed, stop_id
+), pairs AS (
+  SELECT a.feed AS feed_a, a.stop_id AS stop_a, b.feed AS feed_b, b.stop_id AS stop_b,
+         2 * 6371000 * asin(sqrt(least(1, pow(sin((a.lat - b.lat) / 2), 2)
+                                        + cos(a.lat) * cos(b.lat) * pow(sin((a.lon - b.lon) / 2), 2)))) AS metres
+  FROM stops a JOIN stops b ON (a.feed, a.stop_id) < (b.feed, b.stop_id)
+)
+SELECT * FROM pairs WHERE metres <= 300
+"""
+
+LOOKUP_SESSIONS_SQL = f"""WITH {_ANSWER_CTES},
+counted AS (
+  SELECT request_id, count(pos) AS lookups, count(*) FILTER (WHERE pos IS NOT NULL AND status = 'ok') AS ok FROM statused GROUP BY request_id
+),
+told AS (
+  SELECT m.request_id, m.session_id, m.received_at, coalesce(c.lookups, 0) AS lookups, coalesce(c.ok, 0) AS ok,
+         lag(m.received_at) OVER (PARTITION BY m.session_id ORDER BY m.received_at, m.request_id) AS before
+  FROM (SELECT DISTINCT request_id, session_id, received_at FROM arrival_requests) m LEFT JOIN counted c USING (request_id)
+),
+visits AS (
+  SELECT *, count(*) FILTER (WHERE before IS NULL OR received_at >= before + INTERVAL 10 MINUTES)
+            OVER (PARTITION BY session_id ORDER BY received_at, request_id) AS visit FROM told
+)
+SELECT session_id, min(received_at) AS started_at, max(received_at) AS ended_at, count(*) AS messages,
+       CAST(sum(lookups) AS BIGINT) AS lookups, CAST(sum(ok) AS BIGINT) AS ok, arg_max(ok > 0, (received_at, request_id)) AS served
+FROM visits GROUP BY session_id, visit
+"""
+
+_PADDED = "regexp_replace({0}, '^([0-9]:[0-9]{{2}}:[0-9]{{2}})$', '0\\1')"
+
+
+def _edition(name: str, trips: str, stop_times: str) -> str:
+    """Details and visits of an edition's trips, from its typed tables' statements."""
+    return f"""{name}_details AS (
+  SELECT DISTINCT trip_id, route_id, service_id, trip_headsign, direction_id FROM ({trips}) WHERE trip_id IS NOT NULL
+), {name}_visits AS (
+  SELECT DISTINCT trip_id, stop_seq, stop_id, {_PADDED.format('arrival_time')} AS arrives, {_PADDED.format('departure_time')} AS departs
+  FROM ({stop_times}) WHERE trip_id IN (SELECT trip_id FROM {name}_details)
+)"""
+
+
+_DIFFERING = "SELECT trip_id FROM ((FROM {0} EXCEPT FROM {1}) UNION ALL (FROM {1} EXCEPT FROM {0}))"
+SCHEDULE_CHANGES_SQL = f"""WITH {_edition('a', CITY_TRIPS_SQL, CITY_STOP_TIMES_SQL)},
+{_edition('b', CITY_TRIPS_SQL.replace('gtfs_', 'gtfs_next_'), CITY_STOP_TIMES_SQL.replace('gtfs_', 'gtfs_next_'))},
+moved AS (SELECT trip_id, count(*) AS n FROM ({_DIFFERING.format('a_visits', 'b_visits')}) GROUP BY trip_id),
+a_stops AS (SELECT DISTINCT trip_id, stop_seq, stop_id FROM a_visits),
+b_stops AS (SELECT DISTINCT trip_id, stop_seq, stop_id FROM b_visits),
+judged AS (
+  SELECT trip_id,
+         CASE WHEN trip_id NOT IN (SELECT trip_id FROM a_details) THEN 'added'
+              WHEN trip_id NOT IN (SELECT trip_id FROM b_details) THEN 'removed'
+              WHEN trip_id IN ({_DIFFERING.format('a_details', 'b_details')}) THEN 'details'
+              WHEN trip_id IN ({_DIFFERING.format('a_stops', 'b_stops')}) THEN 'rerouted'
+              WHEN trip_id IN (SELECT trip_id FROM moved) THEN 'retimed' END AS change
+  FROM (SELECT trip_id FROM a_details UNION SELECT trip_id FROM b_details)
+)
+SELECT trip_id, change, coalesce(n, 0) AS visits_changed FROM judged LEFT JOIN moved USING (trip_id) WHERE change IS NOT NULL
+"""
+
+STREAM_POLL_HEALTH_SQL = """
+WITH files AS (
+  SELECT DISTINCT snapshot_path, epoch_us(landed_at) // 1000000 AS landed,
+         coalesce(header['timestamp'], epoch_us(landed_at) // 1000000) AS feed_ts
+  FROM rt_snapshots
+)
+SELECT make_timestamp(CAST(floor(feed_ts / 300) * 300000000 AS BIGINT)) AS window_start, count(*) AS files,
+       count(DISTINCT feed_ts) AS polls, greatest(0, 15 - count(DISTINCT feed_ts)) AS missed,
+       count(*) FILTER (WHERE landed - feed_ts > 20) AS late, max(landed - feed_ts) AS max_lag
+FROM files WHERE landed - feed_ts <= 7200 GROUP BY 1
+"""
+
+STREAM_NEXT_POLL_SQL = """
+SELECT m.request_id, min(s.landed_at) AS landed_at, arg_min(s.snapshot_path, (s.landed_at, s.snapshot_path)) AS snapshot_path
+FROM (SELECT DISTINCT request_id, received_at FROM arrival_requests) m
+LEFT JOIN rt_snapshots s ON s.landed_at > m.received_at AND s.landed_at <= m.received_at + INTERVAL 60 SECONDS
+GROUP BY m.request_id
+"""
+
+SILENT_TRIP_ALERTS_SQL = f"""WITH flat AS ({FLATTEN_TRIP_UPDATES_SQL}),
+heard AS (
+  SELECT f.trip_id, epoch_us(s.landed_at) AS heard_at, max(f.arrival_time) AS due
+  FROM flat f JOIN (SELECT DISTINCT snapshot_path, landed_at FROM rt_snapshots) s USING (snapshot_path)
+  WHERE f.trip_id <> '' AND f.arrival_time > 0 AND epoch_us(s.landed_at) - f.feed_ts * 1000000 <= 180000000
+  GROUP BY ALL
+), followed AS (
+  SELECT *, lead(heard_at) OVER (PARTITION BY trip_id ORDER BY heard_at) AS next, (SELECT max(epoch_us(landed_at)) FROM rt_snapshots) AS last
+  FROM heard
+)
+SELECT trip_id, make_timestamp(heard_at) AS silent_since, due, make_timestamp(next) AS resumed_at
+FROM followed WHERE coalesce(next, last) - heard_at > 180000000 AND due * 1000000 > heard_at + 180000000
+"""
+
+STATEMENTS |= {
+    "walking_transfers": WALKING_TRANSFERS_SQL,
+    "lookup_sessions": LOOKUP_SESSIONS_SQL,
+    "schedule_changes": SCHEDULE_CHANGES_SQL,
+    "stream_poll_health": STREAM_POLL_HEALTH_SQL,
+    "stream_next_poll": STREAM_NEXT_POLL_SQL,
+    "silent_trip_alerts": SILENT_TRIP_ALERTS_SQL,
+}

@@ -10,11 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.operators import journeys, lookups, quality, realtime, service_day, timetable
+from headway.operators import (
+    client_visits,
+    delay_summaries,
+    editions,
+    journeys,
+    lookups,
+    nearby,
+    quality,
+    realtime,
+    service_day,
+    shape_positions,
+    timetable,
+    typed,
+    variants,
+)
 from headway.plans.context import FeedTables
 from headway.plans import storage
 from headway.schemas import GTFS_TABLES, LIVE_AGENCY, PROFILE_CITY, PROFILE_REGIONAL
-from headway.session import job_dir
+from headway.session import job_dir, new_run_dir
 
 # Report parameters for the landed service day, Monday 2026-03-02 (UTC).
 SERVICE_DATE = "2026-03-02"  # the same service day as a date, for the schedule of the day
@@ -27,6 +41,7 @@ PROBE_ROUTES = 2
 TOP_REQUESTED = 20
 # The journeys of earliest_arrivals start at the central terminus at 08:00 UTC.
 JOURNEY_START, JOURNEY_READY_AT = "Terminus Centre-Ville", 1772438400
+WALKING_METRES = 300
 
 
 def _stored(spark: SparkSession, job: str, base_dir: str, result: DataFrame) -> DataFrame:
@@ -145,10 +160,53 @@ def earliest_arrivals(
     return journeys.earliest_arrivals(FeedTables(spark, base_dir).day_visits(service_date), start, ready_at)
 
 
+def fewest_changes(
+    spark: SparkSession,
+    base_dir: str,
+    start: str = JOURNEY_START,
+    ready_at: int = JOURNEY_READY_AT,
+    service_date: str = SERVICE_DATE,
+) -> DataFrame:
+    """A rider's real choices for every other city stop: to arrive earlier, or to change less often."""
+    return journeys.fewest_changes(FeedTables(spark, base_dir).day_visits(service_date), start, ready_at)
+
+
+def walking_transfers(spark: SparkSession, base_dir: str, metres: float = WALKING_METRES) -> DataFrame:
+    """All pairs of stops within walking distance, across feeds."""
+    return nearby.walking_transfers(FeedTables(spark, base_dir).raw("gtfs_stops"), metres)
+
+
+def stop_positions_on_shape(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far along its drawn path each city trip reaches each stop."""
+    t = FeedTables(spark, base_dir)
+    return shape_positions.stop_positions_on_shape(t.city_trips, t.city_shapes, t.city_stops, t.city_stop_times)
+
+
+def route_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stop sequences that each route of every feed runs, compared with its main one."""
+    t = FeedTables(spark, base_dir)
+    return variants.route_variants(t.raw("gtfs_trips"), t.raw("gtfs_stop_times"))
+
+
 def stop_name_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     return timetable.stop_name_fanout(FeedTables(spark, base_dir).raw("gtfs_stops"))
 
 
+def schedule_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips that the next city schedule adds, removes, reroutes or retimes against the current one.
+
+    Each edition is published as a version of its own; the stored versions are compared.
+    """
+    t, root = FeedTables(spark, base_dir), job_dir(spark, "schedule-editions", base_dir)
+
+    def stored(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
+        edition = editions.schedule_edition(typed.city_trips(trips), typed.city_stop_times(stop_times))
+        return spark.read.parquet(f"{storage.publish(spark, root, {'trips': edition})}/trips")
+
+    current = stored(t.raw("gtfs_trips"), t.raw("gtfs_stop_times"))
+    return editions.schedule_changes(current, stored(t.raw("gtfs_next_trips"), t.raw("gtfs_next_stop_times")))
+
+
 # ---------------------------------------------------------------- timetable and map
 
 
@@ -231,6 +289,13 @@ def delay_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
     return realtime.delay_by_route(FeedTables(spark, base_dir).delays)
 
 
+def delay_quantiles_by_range(spark: SparkSession, base_dir: str, from_hour: int = 7, to_hour: int = 9) -> DataFrame:
+    """Typical and bad delays per city route over some hours, from stored summaries per route and hour."""
+    store = new_run_dir(spark, "delay-summaries")
+    delay_summaries.add_hours(store, delay_summaries.delay_summaries(FeedTables(spark, base_dir).delays))
+    return delay_summaries.delay_quantiles(delay_summaries.read_hours(spark, store), from_hour, to_hour)
+
+
 def delay_by_stop_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return realtime.delay_by_stop_hour(FeedTables(spark, base_dir).delays)
 
@@ -320,6 +385,12 @@ def unserved_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookups.unserved_lookups(t.lookups, t.map_routes, t.served_stops)
 
 
+def lookup_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits of each client session, and whether each ended with a usable answer."""
+    t = FeedTables(spark, base_dir)
+    return client_visits.lookup_sessions(t.messages, lookups.with_status(t.lookups, t.map_routes))
+
+
 def lookup_outcomes_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     t = FeedTables(spark, base_dir)
     return lookups.lookup_outcomes_by_hour(t.lookups, t.map_routes)

@@ -20,6 +20,9 @@ from headway.sources.landed import table_path
 from headway.streaming.answers import read_answers, start_answer_stream
 from headway.streaming.board import read_board, start_board_stream
 from headway.streaming.live_map import read_predictions, start_live_map_stream
+from headway.streaming.next_poll import read_next_polls, start_next_poll_stream
+from headway.streaming.poll_health import read_poll_health, start_poll_health_stream
+from headway.streaming.silent_trips import read_silent_trips, start_silent_trip_stream
 from headway.streaming.sources import landed_files, schema_of
 from headway.streaming.trip_updates import start_trip_update_stream
 
@@ -46,6 +49,31 @@ def stream_trip_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/updates")
 
 
+def stream_poll_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Polls, missed polls and late files of the realtime feed per five minutes."""
+    run = new_run_dir(spark, "poll-health-stream")
+    query = start_poll_health_stream(_snapshot_stream(spark, base_dir), f"{run}/groups", f"{run}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return read_poll_health(spark, f"{run}/groups")
+
+
+def silent_trip_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """City trips that dropped out of the predictions while arrivals were still due."""
+    run = new_run_dir(spark, "silent-trip-stream")
+    query = start_silent_trip_stream(_snapshot_stream(spark, base_dir), f"{run}/alerts", f"{run}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return read_silent_trips(spark, f"{run}/alerts")
+
+
+def stream_next_poll(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first snapshot to land within a minute after each lookup message."""
+    run = new_run_dir(spark, "next-poll-stream")
+    messages, snapshots = _table_stream(spark, base_dir, REQUESTS_TABLE), _snapshot_stream(spark, base_dir)
+    query = start_next_poll_stream(messages, snapshots, f"{run}/polls", f"{run}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return read_next_polls(spark, f"{run}/polls")
+
+
 def _pinned_schedule(t: FeedTables) -> FeedTables:
     """The parts of the schedule that every micro-batch needs, computed once."""
     t.pin_patterns()

@@ -8,7 +8,7 @@ from headway.plans import duckdb_sql, jobs, stream_jobs
 from tests.agreement import difference, duckdb_over, duckdb_rows, spark_rows
 
 STREAMS = {"stream_trip_updates", "stream_live_map", "stream_arrival_board", "stream_request_answers",
-           "answers_as_of_arrival", "prediction_history"}
+           "answers_as_of_arrival", "prediction_history", "stream_poll_health", "stream_next_poll", "silent_trip_alerts"}
 
 
 def job(name):
