@@ -19,12 +19,13 @@ from headway.session import job_dir, new_run_dir
 from headway.sources.landed import table_path
 from headway.streaming.answers import read_answers, start_answer_stream
 from headway.streaming.board import read_board, start_board_stream
+from headway.streaming.feed_files import read_updates
 from headway.streaming.live_map import read_predictions, start_live_map_stream
 from headway.streaming.next_poll import read_next_polls, start_next_poll_stream
 from headway.streaming.poll_health import read_poll_health, start_poll_health_stream
 from headway.streaming.silent_trips import read_silent_trips, start_silent_trip_stream
+from headway.streaming.snapshot_files import start_snapshot_file_stream
 from headway.streaming.sources import landed_files, schema_of
-from headway.streaming.trip_updates import start_trip_update_stream
 
 
 def _table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -41,12 +42,15 @@ def _snapshot_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_trip_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flattened updates of all landed snapshots; files that cannot be read are listed in ``errors`` beside them."""
     run = new_run_dir(spark, "trip-update-stream")
-    query = start_trip_update_stream(
-        _snapshot_stream(spark, base_dir), f"{run}/updates", f"{run}/checkpoint", available_now=True
+    path = table_path(base_dir, SNAPSHOTS_TABLE)
+    folder, names = (path, "*.parquet") if is_folder(spark, path) else (base_dir, f"{SNAPSHOTS_TABLE}.parquet")
+    query = start_snapshot_file_stream(
+        spark, folder, schema_of(spark, path), f"{run}/updates", f"{run}/errors", f"{run}/checkpoint", names, available_now=True
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/updates")
+    return read_updates(spark, f"{run}/updates")
 
 
 def stream_poll_health(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,15 +1,13 @@
 """Unpack landed feed archives (zip) into one folder per feed, on the executors.
 
-Each archive is one row of a ``binaryFile`` scan; a ``mapInPandas`` task opens it, writes every
-member to ``<out>/<feed>/<member>`` through pyarrow's filesystem layer (local, HDFS or object
-store), and counts each member's CSV records after the header. An archive that cannot be opened
-gives one ``corrupt`` row; a listed feed with no archive gives one ``missing`` row; neither stops
-the other archives.
+Archives are spread over tasks, which open them through pyarrow's filesystem layer (local, HDFS or
+object store), copy every member to ``<out>/<feed>/<member>`` piece by piece, and count each
+member's CSV records after the header. An archive that cannot be opened gives one ``corrupt`` row; a
+listed feed with no archive gives one ``missing`` row; neither stops the other archives.
 """
 
 from __future__ import annotations
 
-import io
 import sys
 import zipfile
 import zlib
@@ -21,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from headway.session import local_path
 from headway.sources.files import list_files
 
 RESULT_SCHEMA = T.StructType(
@@ -34,16 +33,24 @@ RESULT_SCHEMA = T.StructType(
 STATUS_OK, STATUS_CORRUPT, STATUS_MISSING = "ok", "corrupt", "missing"
 
 
-def _data_records(raw: bytes) -> int:
-    """CSV records after the header row (quoted line breaks stay inside their record).
+#: Bytes of a member that are held at once.
+CHUNK = 1 << 20
 
-    Counted on the bytes, so the encoding and the length of fields do not matter.
+
+def _copy(source, out) -> int:
+    """Write ``source`` to ``out`` piece by piece; returns its CSV records after the header row.
+
+    Counted on the bytes, so the encoding and the length of fields do not matter; quoted line breaks
+    stay inside their record.
     """
-    data = np.frombuffer(raw, dtype=np.uint8)
-    quoted = np.bitwise_xor.accumulate(data == ord('"'))
-    ends = int(np.count_nonzero((data == ord("\n")) & ~quoted))
-    unfinished = bool(raw) and not raw.endswith(b"\n")
-    return max(ends + unfinished - 1, 0)
+    ends, quoted, last = 0, False, b""
+    while chunk := source.read(CHUNK):
+        out.write(chunk)
+        data = np.frombuffer(chunk, dtype=np.uint8)
+        inside = np.bitwise_xor.accumulate(data == ord('"')) ^ quoted
+        ends += int(np.count_nonzero((data == ord("\n")) & ~inside))
+        quoted, last = bool(inside[-1]), chunk[-1:]
+    return max(ends + (last not in (b"", b"\n")) - 1, 0)
 
 
 def _unpacker(out_dir: str):
@@ -51,27 +58,28 @@ def _unpacker(out_dir: str):
         from pyarrow import fs as pafs
 
         filesystem, root = pafs.FileSystem.from_uri(out_dir)
-        for batch in batches:
+        for feed, path in (row for batch in batches for row in zip(batch["feed"], batch["path"])):
             rows = []
-            for feed, content in zip(batch["feed"], batch["content"]):
+            store, inner = pafs.FileSystem.from_uri(path)
+            # The archive is read where it lies, so neither it nor a member has to fit in memory.
+            with store.open_input_file(inner) as landed:
                 try:
-                    archive = zipfile.ZipFile(io.BytesIO(content))
-                    members = [m for m in archive.infolist() if not m.is_dir()]
+                    archive = zipfile.ZipFile(landed)
                     # Every member is read once before any is written, so a damaged archive leaves no files.
                     if archive.testzip() is not None:
                         raise zipfile.BadZipFile
                 except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, ValueError):
-                    rows.append((feed, None, None, STATUS_CORRUPT))
+                    yield pd.DataFrame([(feed, None, None, STATUS_CORRUPT)], columns=RESULT_SCHEMA.names)
                     continue
                 target = f"{root.rstrip('/')}/{feed}"
                 filesystem.create_dir(target, recursive=True)
-                for member in members:
-                    data = archive.read(member)
+                for member in archive.infolist():
+                    if member.is_dir():
+                        continue
                     name = member.filename.rsplit("/", 1)[-1]
-                    with filesystem.open_output_stream(f"{target}/{name}") as out:
-                        out.write(data)
-                    rows.append((feed, name, _data_records(data), STATUS_OK))
-            yield pd.DataFrame(rows, columns=["feed", "member", "lines", "status"])
+                    with archive.open(member) as packed, filesystem.open_output_stream(f"{target}/{name}") as out:
+                        rows.append((feed, name, _copy(packed, out), STATUS_OK))
+            yield pd.DataFrame(rows, columns=RESULT_SCHEMA.names)
 
     return unpack
 
@@ -91,20 +99,11 @@ def unpack_feed_archives(spark: SparkSession, archive_dir: str, feeds: list[str]
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    present = list_files(spark, archive_dir, ".zip")
+    present = [(path.rsplit("/", 1)[-1].removesuffix(".zip"), local_path(path)) for path in list_files(spark, archive_dir, ".zip")]
+    wanted = [(feed, path) for feed, path in present if feed in set(feeds)]
+    found = spark.createDataFrame(wanted, "feed string, path string")
+    unpacked = found.repartition(max(1, len(wanted)), "path").mapInPandas(_unpacker(out_dir), RESULT_SCHEMA)
     listed = spark.createDataFrame([(f,) for f in feeds], "feed string")
-    if present:
-        archives = (
-            spark.read.format("binaryFile")
-            .load(present)
-            .select(F.regexp_extract("path", r"([^/]+)\.zip$", 1).alias("feed"), "content")
-            .join(listed, "feed", "left_semi")
-        )
-        unpacked = archives.mapInPandas(_unpacker(out_dir), RESULT_SCHEMA)
-        found = archives.select("feed")
-    else:
-        unpacked = spark.createDataFrame([], RESULT_SCHEMA)
-        found = spark.createDataFrame([], "feed string")
     missing = listed.join(found, "feed", "left_anti").select(
         "feed",
         F.lit(None).cast("string").alias("member"),

@@ -17,13 +17,18 @@ The feed of a row is its file's name without the ``.csv`` suffix.
 
 from __future__ import annotations
 
+import sys
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from headway.session import local_path
 from headway.sources.files import list_files
 
 # Null marker no feed text contains: only a field with no characters at all and no quotes is NULL.
@@ -49,9 +54,31 @@ def csv_reader(spark: SparkSession, schema: T.StructType | None = None):
     return reader.schema(schema) if schema is not None else reader
 
 
-def header_of(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """Column names of a CSV file's header row, without a byte-order mark or the CR of a CRLF line end."""
-    return tuple(c.lstrip("﻿").removesuffix("\r") for c in csv_reader(spark).csv(path).columns)
+def _read_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    import csv
+    import io
+
+    from pyarrow import fs as pafs
+
+    for batch in batches:
+        headers = []
+        for path in batch["local"]:
+            store, inner = pafs.FileSystem.from_uri(path)
+            with store.open_input_stream(inner) as landed, io.TextIOWrapper(landed, encoding="utf-8-sig", errors="replace", newline="") as text:
+                headers.append(next(csv.reader(text), []))
+        yield batch[["path"]].assign(header=headers)
+
+
+def headers_of(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str, ...]]:
+    """Column names of every CSV file's header row, read by one job; a file's first lines are all it reads.
+
+    A byte-order mark and the CR of a CRLF line end are not part of a name.
+    """
+    # Ship this module's task code by value, so executors need no copy of the package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    files = spark.createDataFrame([(path, local_path(path)) for path in paths], "path string, local string").repartition(max(1, len(paths)), "path")
+    found = files.mapInPandas(_read_headers, "path string, header array<string>").collect()  # one row per file
+    return {row["path"]: tuple(row["header"]) for row in found}
 
 
 def scan_feed_csv(spark: SparkSession, paths: list[str], columns: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -62,8 +89,8 @@ def scan_feed_csv(spark: SparkSession, paths: list[str], columns: list[str]) ->
     rejected file: path, feed, bad_lines.
     """
     layouts: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for path in paths:
-        layouts[header_of(spark, path)].append(path)
+    for path, header in sorted(headers_of(spark, paths).items()):
+        layouts[header].append(path)
     scans = []
     for header, files in layouts.items():
         schema = T.StructType(

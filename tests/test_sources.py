@@ -85,3 +85,18 @@ def test_odd_archive_members_stop_nothing(spark, scratch):
     rows = unpack_feed_archives(spark, archives, ["latin", "long", "damaged"], os.path.join(scratch, "feeds")).collect()
     assert sorted((r["feed"], r["lines"], r["status"]) for r in rows if r["lines"]) == [("latin", 1, "ok"), ("long", 1, "ok")]
     assert [(r["member"], r["status"]) for r in rows if r["feed"] == "damaged"] == [(None, "corrupt")]
+
+
+def test_members_longer_than_a_piece_are_counted_whole(spark, scratch):
+    # Made-up lines whose quotes and line ends fall on both sides of every cut.
+    archives = os.path.join(scratch, "archives")
+    os.makedirs(archives)
+    text = "stop_id,stop_name\n" + "".join(f'{i},"{"x" * (i % 97)}\n""{i}"""\n' for i in range(60_000)) + "last,line"
+    with zipfile.ZipFile(os.path.join(archives, "big.zip"), "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("stops.txt", text)
+        z.writestr("empty.txt", "")
+    out = os.path.join(scratch, "feeds")
+    rows = unpack_feed_archives(spark, archives, ["big"], out).collect()
+    assert {r["member"]: r["lines"] for r in rows} == {"stops.txt": 60_001, "empty.txt": 0}
+    with open(os.path.join(out, "big", "stops.txt"), encoding="utf-8", newline="") as f:
+        assert f.read() == text

@@ -11,7 +11,9 @@ from headway.operators import realtime
 from headway.plans import jobs, stream_jobs
 from headway.plans.context import FeedTables
 from headway.streaming.board import read_board, start_board_stream
+from headway.streaming.feed_files import read_errors, read_updates
 from headway.streaming.live_map import read_predictions, start_live_map_stream
+from headway.streaming.snapshot_files import start_snapshot_file_stream
 from headway.streaming.sources import landed_files
 from headway.streaming.trip_updates import start_trip_update_stream
 from tests.agreement import spark_rows
@@ -89,6 +91,22 @@ def test_a_table_of_part_files_streams_past_a_corrupt_one(spark, base, scratch):
     assert spark_rows(stream_jobs.stream_trip_updates(spark, scratch)) == expected
 
 
+def test_damaged_files_are_reported_and_change_nothing(spark, base, scratch):
+    snapshots = spark.read.parquet(os.path.join(base, "rt_snapshots.parquet"))
+    landing, out, errors, ckpt = (os.path.join(scratch, x) for x in ("landing", "out", "errors", "ckpt"))
+    land(spark, snapshots, landing, 6, range(6))
+    for name, change in (("snap-001.parquet", lambda b: b[: len(b) // 2]), ("snap-004.parquet", lambda b: b[:3000] + bytes(200) + b[3200:])):
+        with open(os.path.join(landing, name), "rb") as f:
+            content = f.read()
+        with open(os.path.join(landing, name), "wb") as f:  # cut off, and damaged in the middle, for this test
+            f.write(change(content))
+    for files in (2, None):
+        run(start_snapshot_file_stream(spark, landing, snapshots.schema, out, errors, ckpt, max_files_per_trigger=files, available_now=True))
+    assert sorted(os.path.basename(r["path"]) for r in read_errors(spark, errors).collect()) == ["snap-001.parquet", "snap-004.parquet"]
+    sound = snapshots.where(~(F.abs(F.hash("snapshot_path")) % 6).isin(1, 4))
+    assert spark_rows(read_updates(spark, out)) == spark_rows(realtime.flatten_trip_updates(sound))
+
+
 def test_a_snapshot_landed_between_two_lookups_answers_the_second(spark, scratch):
     # A hand-made feed whose snapshots and lookups are folders of part files; the second lookup comes
     # after the second snapshot.
