@@ -9,11 +9,12 @@ or with special tokens, are encoded whole.
 from __future__ import annotations
 
 import functools
+from itertools import islice
 
 import numpy as np
 
-#: Words, and parts of words, whose ids a worker keeps; a store starts anew when it is full.
-MAX_KEPT = 800_000
+#: Words whose ids a worker keeps; of a full store, the half that has been there longest goes.
+MAX_KEPT = 1_800_000
 
 #: The split that byte-level vocabularies of this family are trained with.
 PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -30,26 +31,37 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in prints} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
-class _Parts(dict):
+class _Store(dict):
+    """Ids by text, with room for so many."""
+
+    def keep(self, text: str, ids: bytes) -> bytes:
+        if len(self) >= MAX_KEPT:
+            for old in list(islice(self, max(1, MAX_KEPT // 2))):
+                del self[old]
+        self[text] = ids
+        return ids
+
+
+class _Parts(_Store):
     """Ids of the parts that words are split into; a missing one is encoded and kept."""
 
     def __init__(self, model, vocabulary_size: int):
         self.tokenize = model.tokenize
         self.letters = _byte_letters()
+        self.space = self.letters[0x20]
         self.ids = [i.to_bytes(4, "little") for i in range(vocabulary_size)]
 
-    def __missing__(self, part: str) -> bytes:
-        letters = part.encode().decode("latin-1").translate(self.letters)
+    def encode(self, letters: str) -> bytes:
+        found = self.tokenize(letters)
         ids = self.ids
-        found = b"".join([ids[token.id] for token in self.tokenize(letters)])
-        if len(self) >= MAX_KEPT:
-            self.clear()
-        self[part] = found
-        return found
+        return ids[found[0].id] if len(found) == 1 else b"".join([ids[token.id] for token in found])
+
+    def __missing__(self, part: str) -> bytes:
+        return self.keep(part, self.encode(part.encode().decode("latin-1").translate(self.letters)))
 
 
-class _Words(dict):
-    """Ids of words after a single space; a missing one is put together from its parts and kept."""
+class _Words(_Store):
+    """Ids of words after a single space; a missing one is encoded, or put together from its parts, and kept."""
 
     def __init__(self, parts: _Parts):
         import regex
@@ -58,18 +70,15 @@ class _Words(dict):
         self.split = regex.compile(PARTS).findall
 
     def __missing__(self, word: str) -> bytes:
-        if word.isalpha():
-            found = self.parts[" " + word]
-        elif word[:-1].isalpha() and word[-1] in ".,;:!?":
-            found = self.parts[" " + word[:-1]] + self.parts[word[-1]]
-        elif not word or word[-1].isspace():
+        parts = self.parts
+        if word.isalpha():  # a part of its own, kept here alone
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(parts.letters)
+            return self.keep(word, parts.encode(parts.space + letters))
+        if word[:-1].isalpha() and word[-1] in ".,;:!?":
+            return self.keep(word, self[word[:-1]] + parts[word[-1]])
+        if not word or word[-1].isspace():
             raise _NeedsContext
-        else:
-            found = b"".join([self.parts[part] for part in self.split(" " + word)])
-        if len(self) >= MAX_KEPT:
-            self.clear()
-        self[word] = found
-        return found
+        return self.keep(word, b"".join([parts[part] for part in self.split(" " + word)]))
 
 
 class WordEncoder:
