@@ -8,6 +8,8 @@ end there. The others are joined exactly with the list, so false positives have
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -88,6 +90,20 @@ def build_filter(keys: DataFrame) -> np.ndarray:
     return words
 
 
+def _distinct(rules: DataFrame, shape: Column) -> list[int]:
+    """The different values of a rule's length or depth, ascending."""
+    return [row[0] for row in rules.select(shape.alias("n")).where("n >= 0").distinct().orderBy("n").collect()]
+
+
+def _labels(host: str) -> Column:
+    """Number of parts between dots."""
+    return F.length(host) - F.length(F.translate(host, ".", "")) + 1
+
+
+def _present(items: Iterable[Column]) -> Column:
+    return F.filter(F.array(*items), lambda item: item.isNotNull())
+
+
 def judge_urls(urls: DataFrame, rules: DataFrame, listed: DataFrame, url_col: str = "url") -> DataFrame:
     """(url, host, path, rule, verdict) of every distinct URL.
 
@@ -102,8 +118,10 @@ def judge_urls(urls: DataFrame, rules: DataFrame, listed: DataFrame, url_col: st
     )
     entries = entries.groupBy("key").agg(F.min(F.struct("rule", "verdict")).alias("entry"))
     words = spark.sparkContext.broadcast(build_filter(entries.select("key")))
-    # Path starts need trying at the lengths that rules have; a URL's length bounds how many.
-    lengths = [r[0] for r in rules.select(F.length("path").alias("n")).dropna().distinct().orderBy("n").collect()]
+    # Path starts need trying at the lengths that rules have, parent domains at their numbers of labels, so
+    # a URL has as many keys as the rules have shapes, however long it is.
+    lengths = _distinct(rules, F.length("path"))
+    depths = _distinct(rules, F.size(F.split("host", r"\.")))
 
     @F.arrow_udf("array<boolean>")
     def may_be_listed(hashes: pa.Array) -> pa.Array:
@@ -115,10 +133,9 @@ def judge_urls(urls: DataFrame, rules: DataFrame, listed: DataFrame, url_col: st
 
     distinct = urls.select(F.col(url_col).cast("string").alias("url")).filter("url is not null").distinct()
     parsed = distinct.select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    labels = F.split("host", r"\.")
-    parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    starts = F.filter(F.array(*(F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in lengths)), lambda p: p.isNotNull())
-    fitting = F.flatten(F.transform(parents, lambda h: F.transform(starts, lambda p: _rule_key(h, p)))) if lengths else F.array().cast("array<string>")
+    parents = _present(F.when(_labels("host") >= n, F.substring_index("host", ".", -n)) for n in depths)
+    starts = _present(F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in lengths)
+    fitting = F.flatten(F.transform(parents, lambda h: F.transform(starts, lambda p: _rule_key(h, p)))) if lengths and depths else F.array().cast("array<string>")
     keyed = parsed.withColumn("keys", F.when(F.col("host") == "", F.array().cast("array<string>")).otherwise(F.concat(fitting, F.array(_url_key(F.col("url"))))))
     screened = keyed.withColumn("known", may_be_listed(F.transform("keys", lambda k: F.xxhash64(k))))
     passed = screened.select("url", F.explode(F.filter(F.arrays_zip("keys", "known"), lambda k: k["known"])).alias("hit")).select("url", F.col("hit.keys").alias("key"))

@@ -4,9 +4,12 @@ Every record is hashed, records are gathered in ranges of file offsets, and rang
 larger ones up to one root for each replica. Replicas with equal roots are equal. Otherwise the audit
 goes down from the root and follows only branches whose hashes differ, down to the damaged records.
 
-Files are read with Spark's text source, cut at the line that opens a record, so large files are
-split over tasks and gzip files stream through one. A payload that contains that line makes two
-leaves of one record, in every replica alike.
+Below the differing branches, records are matched by their hashes, not by where they stand: when damage
+makes a record longer or shorter, or drops it, those behind it have moved but are whole.
+
+Files are read with Spark's text source, cut where a record of any version 1 of the format opens, so large
+files are split over tasks and gzip files stream through one. A payload that contains those characters
+makes two leaves of one record, in every replica alike.
 """
 
 from __future__ import annotations
@@ -18,7 +21,8 @@ from pyspark.sql import functions as F
 
 from headway.llm.common import pin
 
-VERSION_LINE = "WARC/1.0\r\n"
+#: What every record begins with.
+OPENING = "WARC/1."
 #: Bytes of offsets in the smallest range, and how many ranges make one of the next level.
 RANGE = 1 << 16
 FAN_OUT = 16
@@ -28,13 +32,14 @@ def read_records(spark, replicas: dict[str, str]) -> DataFrame:
     """(replica, file, start, end, sha256) of every record; offsets are of the uncompressed bytes.
 
     ``replicas`` maps names to folders. ``file`` is the path below the folder. The hash covers all
-    bytes after the version line, so headers and the record's closing lines count.
+    bytes after the opening, so headers and the record's closing lines count. Empty files and folders
+    have no records.
     """
     parts = []
     for name, folder in replicas.items():
-        lines = spark.read.option("lineSep", VERSION_LINE).option("recursiveFileLookup", "true").text(folder)
+        lines = spark.read.option("lineSep", OPENING).option("recursiveFileLookup", "true").text(folder)
         below = F.regexp_extract("_metadata.file_path", "/" + folder.rstrip("/").rpartition("/")[2].replace("=", "(?:=|%3D)") + "/(.*)$", 1)
-        size = F.octet_length(F.col("value").cast("binary")) + len(VERSION_LINE)
+        size = F.octet_length(F.col("value").cast("binary")) + len(OPENING)
         parts.append(
             lines.select(
                 F.lit(name).alias("replica"), below.alias("file"), F.col("_metadata.file_block_start").alias("block"),
@@ -49,8 +54,8 @@ def read_records(spark, replicas: dict[str, str]) -> DataFrame:
     blocks = rows.groupBy("replica", "file", "block").agg(F.sum("size").alias("bytes"))
     before = F.sum("bytes").over(Window.partitionBy("replica", "file").orderBy("block")) - F.col("bytes")
     placed = rows.withColumn("end", F.sum("size").over(in_block)).join(blocks.select("replica", "file", "block", before.alias("before")), ["replica", "file", "block"])
-    end = F.col("before") + F.col("end") - len(VERSION_LINE)
-    # What stands before a file's first version line is a leaf as well if there is any.
+    end = F.col("before") + F.col("end") - len(OPENING)
+    # What stands before a file's first record is a leaf as well if there is any.
     placed = placed.select("replica", "file", F.greatest(end - F.col("size"), F.lit(0)).alias("start"), end.alias("end"), "sha256")
     return pin(placed.filter("end > start"), "warc-leaves")
 
@@ -95,12 +100,31 @@ def _differing(nodes: DataFrame, replicas: int) -> DataFrame:
     return found.filter((F.col("n") < replicas) | (F.col("low") != F.col("high"))).select("file", "number")
 
 
+def _unlike(records: DataFrame, replicas: int) -> DataFrame:
+    """(file, start, status, copies) of the records that not all replicas have.
+
+    Equal hashes in a file are told apart by their order. What is left of a file is aligned by how many
+    shared records stand before it, so a changed record meets its other versions wherever they moved.
+    """
+    equal = Window.partitionBy("replica", "file", "sha256").orderBy("start")
+    numbered = records.withColumn("nth", F.row_number().over(equal))
+    shared = F.count("*").over(Window.partitionBy("file", "sha256", "nth")) == replicas
+    in_file = Window.partitionBy("replica", "file").orderBy("start")
+    placed = numbered.withColumn("shared", shared).withColumn("before", F.sum(F.col("shared").cast("int")).over(in_file))
+    left = placed.filter(~F.col("shared")).withColumn("nth", F.row_number().over(Window.partitionBy("replica", "file", "before").orderBy("start")))
+    copies = F.sort_array(F.collect_list(F.struct("replica", F.struct("start", "end", "sha256").alias("copy")))).alias("copies")
+    found = left.groupBy("file", "before", "nth").agg(copies)
+    status = F.when(F.size("copies") < replicas, "missing").otherwise("changed")
+    return found.select("file", F.col("copies")[0]["copy"]["start"].alias("start"), status.alias("status"), F.map_from_entries("copies").alias("copies"))
+
+
 def audit_replicas(records: DataFrame, names: Collection[str]) -> DataFrame:
     """(file, start, status, copies) of every record that is not the same in all replicas.
 
     ``names`` are the replicas that should exist; one that has lost all its records lacks every record.
-    ``status`` is ``missing`` if a replica has no record that starts there, else ``changed``;
-    ``copies`` maps each replica to the end and hash of its record. Equal replicas give no rows.
+    ``status`` is ``missing`` if a replica has no version of the record, else ``changed``; ``copies`` maps
+    each replica that has one to its start, end and hash, and ``start`` is that of the first. Equal
+    replicas give no rows, and neither do replicas that are all empty.
     """
     replicas = len(set(names))
     records = records.filter(F.col("replica").isin(*names))
@@ -110,7 +134,4 @@ def audit_replicas(records: DataFrame, names: Collection[str]) -> DataFrame:
         up = differing.select(F.col("file").alias("up_file"), F.col("number").alias("up_number"))
         differing = _differing(nodes.join(up, ["up_file", "up_number"], "left_semi"), replicas)
     damaged = records.withColumn("number", F.floor(F.col("start") / RANGE)).join(differing, ["file", "number"], "left_semi")
-    copy = F.struct("replica", F.struct("end", "sha256").alias("copy"))
-    found = damaged.groupBy("file", "start").agg(F.sort_array(F.collect_list(copy)).alias("copies"), F.min(F.struct("end", "sha256")).alias("low"), F.max(F.struct("end", "sha256")).alias("high"))
-    status = F.when(F.size("copies") < replicas, "missing").when(F.col("low") != F.col("high"), "changed")
-    return found.select("file", "start", status.alias("status"), F.map_from_entries("copies").alias("copies")).filter("status is not null")
+    return _unlike(damaged, replicas)

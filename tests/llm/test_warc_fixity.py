@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from headway.llm import warc_fixity
 from headway.llm.warc_fixity import audit_replicas, build_trees, read_records
 
@@ -38,6 +40,31 @@ def test_audit_finds_exactly_the_damage(spark, scratch, monkeypatch):
     assert found == {("d1/4.warc", start("d1/4.warc", 33), "changed"), ("d0/9.warc", start("d0/9.warc", 79), "missing")} | missing
 
 
+@pytest.mark.parametrize("version", [b"WARC/1.0", b"WARC/1.1"])
+@pytest.mark.parametrize(
+    "change, status",
+    [
+        (lambda r: r.replace(b"page", b"pagf"), "changed"),  # a byte is damaged
+        (lambda r: r.replace(b"page", b"page!"), "changed"),  # the record grows, and all behind it move
+        (lambda r: r[:-9] + r[-4:], "changed"),
+        (lambda r: b"", "missing"),
+    ],
+)
+def test_one_damaged_record_is_reported_alone(spark, scratch, monkeypatch, version, change, status):
+    monkeypatch.setattr(warc_fixity, "RANGE", 1024)
+    records = [record(i % 70, b"page %d" % (i % 70) * 9).replace(b"WARC/1.0", version) for i in range(100)]  # some are there twice
+    damaged = [change(r) if i == 41 else r for i, r in enumerate(records)]
+    folders = replicas(scratch, {"a.warc": records, "b.warc": records}, {"a.warc": records, "b.warc": damaged})
+    (found,) = audit_replicas(read_records(spark, folders), folders).collect()
+    assert (found.file, found.start, found.status) == ("b.warc", sum(map(len, records[:41])), status)
+    assert set(found.copies) == ({"one", "two"} if status == "changed" else {"one"})
+
+
+def test_empty_replicas_are_equal(spark, scratch):
+    folders = replicas(scratch, {"a.warc": []}, {"a.warc": []})
+    assert audit_replicas(read_records(spark, folders), folders).count() == 0
+
+
 def test_equal_replicas_have_equal_roots(spark, scratch):
     files = {"a.warc": [record(i, b"x" * 5000) for i in range(60)]}
     folders = replicas(scratch, files, files)
