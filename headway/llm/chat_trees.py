@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.llm.common import pin
+from headway.llm.common import along, pin
 
 START, END, LINE = "<|im_start|>", "<|im_end|>\n", "<|n|>"
 
@@ -85,15 +85,15 @@ def format_conversations(messages: DataFrame, best: int = 1, learn: str = "assis
     turn = F.struct("depth", head.alias("head"), escape(F.col("text")).alias("text"), (F.col("role") == learn).alias("learn"))
     paths = turns.groupBy("leaf").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
     text = F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["text"], F.lit(END))), "")
-    none = F.array().cast("array<struct<start: int, end: int>>")
+    span = "struct<start: int, end: int>"
 
-    def mark(done: Column, turn: Column) -> Column:
-        start = done["at"] + F.length(turn["head"])
+    def mark(at: Column, turn: Column) -> tuple[Column, Column]:
+        start = at + F.length(turn["head"])
         end = start + F.length(turn["text"])
-        span = F.when(turn["learn"], F.array(F.struct(start.alias("start"), end.alias("end")))).otherwise(none)
-        return F.struct((end + len(END)).alias("at"), F.concat(done["spans"], span).alias("spans"))
+        own = F.array(F.struct(start.alias("start"), end.alias("end")))
+        return end + len(END), F.when(turn["learn"], own).otherwise(F.array().cast(f"array<{span}>"))
 
-    learned = F.aggregate("turns", F.struct(F.lit(0).alias("at"), none.alias("spans")), mark, lambda done: done["spans"])
+    learned = along(F.col("turns"), span, mark)
     return paths.select("leaf.tree", F.col("leaf.node").alias("leaf"), text.alias("text"), learned.alias("learned"))
 
 

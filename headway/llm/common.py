@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.session import new_run_dir
@@ -30,6 +30,36 @@ def utf8(column: str) -> F.Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def along(items: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]], block: int = 128) -> Column:
+    """What ``step`` gives for each item while a position runs over the array, as one array of ``kind``.
+
+    ``step(at, item)`` returns the next position and an array of results. They are gathered by blocks of
+    items, because appending to an array copies it.
+    """
+    none = F.array().cast(f"array<{kind}>")
+
+    def add(done: Column, item: Column) -> Column:
+        at, found = step(done["at"], item)
+        return F.struct(at.cast("int").alias("at"), F.concat(done["found"], found).alias("found"))
+
+    def next_block(done: Column, items: Column) -> Column:
+        start = F.struct(F.coalesce(F.get(done, F.size(done) - 1)["at"], F.lit(0)).alias("at"), none.alias("found"))
+        return F.concat(done, F.array(F.aggregate(items, start, add)))
+
+    def gather(items: Column) -> Column:
+        last = F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / block)
+        blocks = F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(items, (k * block + 1).cast("int"), F.lit(block)))
+        done = F.aggregate(blocks, F.array().cast(f"array<struct<at: int, found: array<{kind}>>>"), next_block)
+        return F.flatten(F.transform(done, lambda d: d["found"]))
+
+    return bind(items, gather)
+
+
 def runs_of_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Cut a stream of batches sorted by ``key`` into tables that hold whole groups.
 

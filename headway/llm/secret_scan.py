@@ -11,9 +11,13 @@ Offsets count code points from 0; ends are exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.llm.common import along, bind
+
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
@@ -21,31 +25,66 @@ LEAST_VALUE = 6
 
 #: Characters of tokens; the models know the steps between them.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+TOKEN = r"(?<![A-Za-z0-9+/_=\uffff-])[A-Za-z0-9+/_=\uffff-]{20,}"
 WORD = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{2,19}(?![A-Za-z0-9+/_=-])"
 #: By how much the log-likelihood of a random model must be larger, on average over a token's steps.
 #: It lies between names made of unseen words and random strings of 20 characters.
 MARGIN = 0.5
 
 KINDS = ("assign", "access", "hex", "random")
-_SPANS = "array<struct<start: int, order: int, end: int>>"
+_SPAN = "struct<start: int, order: int, end: int>"
+#: No character of any text: stands for those of known shapes while random strings are searched for.
+TAKEN = "\uffff"
 
 
 def _matches(text: Column, pattern: str, order: int, accept=None) -> Column:
     """Spans of the pattern's matches; they lie between the pieces that a split by it leaves."""
     pieces = F.split(text, pattern, -1)
     between = F.arrays_zip(pieces.alias("piece"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-    none = F.array().cast(_SPANS)
+    none = F.array().cast(f"array<{_SPAN}>")
 
-    def add(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["piece"])
+    def step(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = at + F.length(pair["piece"])
         end = start + F.coalesce(F.length(pair["match"]), F.lit(0))
         span = F.array(F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end")))
         good = pair["match"].isNotNull() & (accept(pair["match"]) if accept else F.lit(True))
-        return F.struct(end.alias("at"), F.when(good, F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
+        return end, F.when(good, span).otherwise(none)
+
+    return F.when(F.size(pieces) > 1, along(between, _SPAN, step)).otherwise(none)
+
+
+def _replace(text: Column, spans: Column, by: Callable[[Column], Column], block: int = 128) -> Column:
+    """The text with ``by(part)`` in place of every span; ``spans`` are sorted by start.
+
+    Parts do not overlap: a span that begins inside an earlier one is a part without ``fresh`` for what it
+    adds. Finding a place in a text means reading up to it, so the text is first cut into the stretches of
+    ``block`` parts each.
+    """
+    part = "struct<start: int, end: int, fresh: boolean>"
 
-    found = F.aggregate(between, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
-    return F.when(F.size(pieces) > 1, found).otherwise(none)
+    def step(at: Column, span: Column) -> tuple[Column, Column]:
+        new = F.struct(F.greatest(at, span["start"]).alias("start"), span["end"].alias("end"), (span["start"] >= at).alias("fresh"))
+        return F.greatest(at, span["end"]), F.when(span["end"] > at, F.array(new)).otherwise(F.array().cast(f"array<{part}>"))
+
+    def fill(stretch: Column) -> Column:
+        """One stretch: what stands before each part, and the part's replacement."""
+        parts, begin = stretch["parts"], stretch["begin"]
+        before = F.concat(F.array(begin), parts["end"])
+        cut = F.zip_with(parts, F.slice(before, 1, F.size(parts)), lambda p, at: F.concat(stretch["text"].substr(at - begin + 1, p["start"] - at), by(p)))
+        return F.array_join(cut, "")
+
+    def whole(parts: Column) -> Column:
+        last = lambda some: F.get(some, F.size(some) - 1)["end"]
+
+        def stretch(k: Column) -> Column:
+            mine = F.slice(parts, (k * block + 1).cast("int"), F.lit(block))
+            begin = F.coalesce(F.get(parts, (k * block - 1).cast("int"))["end"], F.lit(0))
+            return bind(F.struct(mine.alias("parts"), begin.alias("begin"), text.substr(begin + 1, last(mine) - begin).alias("text")), fill)
+
+        stretches = F.transform(F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / block)), stretch)
+        return F.concat(F.array_join(stretches, ""), text.substr(last(parts) + 1, F.length(text)))
+
+    return F.when(F.size(spans) == 0, text).otherwise(bind(along(spans, part, step), whole))
 
 
 def _steps(token: Column) -> Column:
@@ -100,13 +139,14 @@ def scan_secrets(docs: DataFrame, models: list[list[float]] | None, text_col: st
         _matches(F.col("text"), ACCESS, 1),
         _matches(F.col("text"), HEX, 2),
     ]
-    known = docs.select(F.struct("*").alias("row"), text.alias("text")).withColumn("known", F.concat(*shapes))
+    known = docs.select(F.struct("*").alias("row"), text.alias("text")).withColumn("known", F.array_sort(F.concat(*shapes)))
     if models is None:
         spans = F.col("known")
     else:
-        tokens = _matches(F.col("text"), TOKEN, 3, lambda m: randomness(m, models) > margin)
-        free = lambda t: ~F.exists("known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"]))
-        spans = F.concat("known", F.filter(tokens, free))
+        free = _replace(F.col("text"), F.col("known"), lambda part: F.repeat(F.lit(TAKEN), part["end"] - part["start"]))
+        known = known.withColumn("free", free)
+        tokens = _matches(F.col("free"), TOKEN, 3, lambda m: ~F.contains(m, F.lit(TAKEN)) & (randomness(m, models) > margin))
+        spans = F.concat("known", tokens)
     kinds = F.array(*map(F.lit, KINDS))
     named = F.transform(F.array_sort(spans), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.get(kinds, s["order"]).alias("kind")))
     return known.select("row", named.alias("spans"))
@@ -118,15 +158,7 @@ def redact_secrets(docs: DataFrame, models: list[list[float]] | None, text_col:
     Spans that overlap are replaced once. Null texts stay null.
     """
     text = F.col(f"row.`{text_col}`").cast("string")
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def cut(done: Column, span: Column) -> Column:
-        before = F.when(span["start"] >= done["at"], F.array(text.substr(done["at"] + 1, span["start"] - done["at"]), F.lit(mark)))
-        parts = F.concat(done["parts"], F.coalesce(before, F.array().cast("array<string>")))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.alias("parts"))
-
-    end = lambda done: F.concat(F.array_join(done["parts"], ""), text.substr(done["at"] + 1, F.length(text)))
-    clean = F.when(F.size("spans") == 0, text).otherwise(F.aggregate("spans", start, cut, end))
+    clean = _replace(text, F.col("spans"), lambda part: F.when(part["fresh"], F.lit(mark)).otherwise(F.lit("")))
     found = scan_secrets(docs, models, text_col)
     return found.select(*((clean if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 

@@ -1,5 +1,6 @@
 import random
 import re
+import time
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import functions as F
@@ -70,6 +71,26 @@ def test_random_strings_of_every_alphabet_are_found(spark, folder):
     assert len(share) == 14 and min(share.values()) > 0.95, share
 
 
+def test_very_many_secrets_in_one_text(spark, folder):
+    # Made-up credentials: known shapes, random strings between them, and shapes inside each other.
+    draw = random.Random(1)
+    strings = ["".join(draw.choices(ascii_letters + digits, k=40)) for _ in range(16_000)]
+    text = "é".join(f" token={s[:12]} and {s} or secret={'0f' * 12}" for s in strings)
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    models = train_models(labelled_tokens(docs))
+    long = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    start = time.monotonic()
+    (found,) = scan_secrets(long, models).select("spans").collect()
+    (clean,) = redact_secrets(long, models).collect()
+    assert time.monotonic() - start < 60
+    spans = [(s.kind, s.start, s.end) for s in found.spans]
+    assert [s for s in spans if s[0] != "random"] == shapes(text)
+    rest = [text[a:b] for kind, a, b in spans if kind == "random"]
+    assert len(rest) > 15_800 and set(rest) <= set(strings)
+    missed = set(strings) - set(rest)
+    assert clean.text == "é".join(f" [SECRET] and {s if s in missed else '[SECRET]'} or [SECRET]" for s in strings)
+
+
 def test_redaction_replaces_secrets_only(spark):
     # Made-up credentials again; the second text has two shapes that overlap.
     texts = [("a token=abcdef, b", "a [SECRET], b"), ("secret=" + "0f" * 12 + " end", "[SECRET] end"), ("plain", "plain"), (None, None), ("", "")]
