@@ -1,8 +1,10 @@
 import re
 from collections import Counter
 
+import xxhash
+
 from headway.llm import reports
-from headway.llm.line_quality import clean_documents, failed_rule, repeated_words
+from headway.llm.line_quality import clean_documents, failed_rule, judge_lines, repeated_words, shared_lines
 from tests.llm.helpers import same_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -53,3 +55,15 @@ def test_cleaning_keeps_columns_and_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality string")
     same_rows(clean_documents(docs), [(1, good, "a"), (1, good, "a"), (None, good, None)])
     assert clean_documents(docs.limit(0)).count() == 0
+
+
+def test_shared_lines_are_told_from_copied_texts(spark):
+    # Made-up pages: one footer everywhere, one text copied often with a changed word, and repeated openings.
+    footer, story = "  Find us  on every channel\r", ["We left before dawn.", "The road was long", "and nobody spoke."]
+    pages = [f"Page {i} tells of {i * 7}.\n\n{footer}\nIts end is {i % 50}." for i in range(60)]
+    copies = ["\n".join([*story, "In the end we arrived on day one." if i % 5 else f"In the end we arrived on day {i}."]) for i in range(60)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*pages, *copies, None, "", "\n \n"])], "doc_id long, text string")
+    assert shared_lines(docs) == {xxhash.xxh64_intdigest(b"Find us  on every channel", 42)}
+    assert shared_lines(docs.limit(0)) == set()
+    cleaned = {r.doc_id: r.text for r in judge_lines(docs).select("row.doc_id", "quality.text").collect()}
+    assert cleaned[3] == "Page 3 tells of 21.\n\nIts end is 3." and cleaned[70] == copies[10]
