@@ -136,7 +136,7 @@ def audit_filters(docs: DataFrame, failures: dict[str, Column], part: Column, lo
                 columns = [
                     states[before | bits[filters]][:, 0], removed[:, 0], fails[filters] - removed[:, 0], unique[filters],
                     *removed[:, 1:].T, shapley[filters],
-                ]
+                ]
                 same = pa.repeat(parts[at], len(steps))
                 yield pa.RecordBatch.from_arrays([same, pa.array(labels), pa.array(steps), *map(pa.array, columns)], names=["part", "filter_order", "step", *numbers])
 

@@ -40,7 +40,7 @@ NOTICES = (
     b"accept cookies", b"all rights reserved", b"click here", b"cookie policy", b"enable javascript",
     b"is licensed under", b"licensed under the", b"lorem ipsum", b"privacy policy", b"sign up for our",
     b"terms of service", b"terms of use",
-)
+)
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 RESULT = f"struct<{MEASURES.replace(' long', ': long')}, base_failed: boolean, lost: double, kept: boolean, text: string>"
 
@@ -147,7 +147,7 @@ def judge(text: bytes, max_loss: float, shared: Collection[int] = ()) -> tuple:
     return (
         len(words), len(letters.decode()), len(text) - len(text.translate(None, SYMBOLS)), duplicates, repeats,
         base_failed, share, not base_failed and share <= max_loss, b"\n".join(kept_lines).decode(),
-    )
+    )
 
 
 def judge_lines(docs: DataFrame, text_col: str = "text", max_loss: float = 0.5) -> DataFrame:
@@ -163,7 +163,7 @@ def judge_lines(docs: DataFrame, text_col: str = "text", max_loss: float = 0.5)
     @F.arrow_udf(RESULT)
     def quality(texts: pa.Array) -> pa.Array:
         kind = pa.struct([(n, pa.int64()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-                         + [("base_failed", pa.bool_()), ("lost", pa.float64()), ("kept", pa.bool_()), ("text", pa.string())])
+                         + [("base_failed", pa.bool_()), ("lost", pa.float64()), ("kept", pa.bool_()), ("text", pa.string())])
         found = [judge(text.as_py(), max_loss, shared) for text in texts]
         columns = zip(*found) if found else [[]] * len(kind)
         return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kind, strict=True)], fields=list(kind))

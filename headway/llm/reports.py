@@ -52,7 +52,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "row.doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), (F.col("found.n_hit") > 0).alias("contaminated"),
-    )
+    )
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +68,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select(
         "row.doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
-    )
+    )
 
 
 def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,7 +80,7 @@ def _take_what_fits(table: pa.Table) -> pa.Table:
 def mix_sources(
     docs: DataFrame, weights: Sequence[float], size_col: str = "size", source_col: str = "source", id_col: str = "doc_id",
     most: int = 3, seed: int = 1, preference: Column | None = None,
-) -> DataFrame:
+) -> DataFrame:
     """(row, size, source_size, target, copies) for every document.
 
     Each source's copies add up to its target, to within half of its smallest document that was left out
@@ -95,7 +95,7 @@ def mix_sources(
     rows = docs.select(
         F.struct("*").alias("row"), F.col(source_col).alias("source"), F.coalesce(F.col(size_col).cast("long"), F.lit(0)).alias("size"),
         (chance / (1 - chance) / odds).alias("_odds"),
-    )
+    )
     totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_n"))
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     sources = source_targets(totals, weights, most).withColumn("_whole", F.floor(ratio).cast("int")).withColumn("_part", ratio - F.col("_whole"))

@@ -45,7 +45,7 @@ def read_records(spark, replicas: dict[str, str]) -> DataFrame:
                 F.lit(name).alias("replica"), below.alias("file"), F.col("_metadata.file_block_start").alias("block"),
                 F.monotonically_increasing_id().alias("nth"), size.cast("long").alias("size"), F.sha2(F.col("value").cast("binary"), 256).alias("sha256"),
             )
-        )
+        )
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)

@@ -17,7 +17,7 @@ def test_best_branches_become_conversations(spark):
         (1, 4, 2, 9.0, "user", "c"), (1, 5, 3, 1.0, "user", "d"), (1, 6, 3, None, "user", "e"),
         (2, 1, 99, 0.0, "user", "parent is missing"), (3, 1, 2, 0.0, "user", "circle"), (3, 2, 1, 0.0, "user", "circle"),
         (None, 1, None, 0.0, None, None), (None, 2, 1, 0.0, "assistant", ""),
-    ]
+    ]
     messages = spark.createDataFrame(rows, MESSAGES)
     one = read(format_conversations(messages))
     assert one == {

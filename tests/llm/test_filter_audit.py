@@ -69,5 +69,5 @@ def test_null_conditions_ids_and_parts(spark):
     found = audit_filters(marked, {"m": F.col("mask"), "c": F.col("copy")}, F.col("part"))
     assert [tuple(r) for r in found.orderBy("filter_order", "step").collect()] == [
         ("x", "cm", 1, 4, 1, 0, 1, 2), ("x", "cm", 2, 3, 1, 0, 1, 2), ("x", "mc", 1, 4, 1, 0, 1, 2), ("x", "mc", 2, 3, 1, 0, 1, 2),
-    ]
+    ]
     assert audit_filters(docs.limit(0), {"m": F.col("mask")}, F.col("part")).count() == 0

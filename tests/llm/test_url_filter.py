@@ -79,4 +79,4 @@ def test_very_long_hosts_and_paths(spark):
     found = filter_urls(pages, spark.createDataFrame(RULES, "host string, path string, verdict string"), pages.filter("page_id = 2"))
     same_rows(found.select("row.page_id", F.length("host"), F.length("path"), "rule", "verdict"), [
         (1, len(host), len(path), "example.org/es/", "block"), (2, 20_000, 0, None, "block"), (3, len("bhttps:"), 9_000 * 9 - len("https://bhttps:"), None, "allow"),
-    ])
+    ])
