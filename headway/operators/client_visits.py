@@ -22,7 +22,7 @@ def lookup_sessions(messages: DataFrame, statused: DataFrame, idle: int = IDLE_S
     """
     counted = statused.where("pos IS NOT NULL").groupBy("request_id").agg(
         F.count(F.lit(1)).alias("lookups"), F.count_if(F.col("status") == STATUS_OK).alias("ok")
-    )
+    )
     none = F.lit(0).cast("bigint")
     told = messages.select("request_id", "session_id", "received_at").join(counted, "request_id", "left")
     told = told.withColumn("lookups", F.coalesce("lookups", none)).withColumn("ok", F.coalesce("ok", none))
@@ -31,12 +31,12 @@ def lookup_sessions(messages: DataFrame, statused: DataFrame, idle: int = IDLE_S
     slot = F.floor(F.unix_micros("received_at") / F.lit(idle * 1_000_000))
     slots = told.groupBy("session_id", slot.alias("slot")).agg(
         F.min("received_at").alias("started_at"), last.alias("last"), F.count(F.lit(1)).alias("messages"), *sums
-    )
+    )
     by_time = Window.partitionBy("session_id").orderBy("slot")
     pause = F.unix_micros("started_at") - F.unix_micros(F.lag("last.received_at").over(by_time))
     begun = slots.withColumn("_new", F.coalesce(pause >= idle * 1_000_000, F.lit(True)).cast("int"))
     numbered = begun.withColumn("_visit", F.sum("_new").over(by_time))
     visits = numbered.groupBy("session_id", "_visit").agg(
         F.min("started_at").alias("started_at"), F.max("last").alias("last"), F.sum("messages").alias("messages"), *sums
-    )
+    )
     return visits.select("session_id", "started_at", F.col("last.received_at").alias("ended_at"), "messages", "lookups", "ok", "last.served")

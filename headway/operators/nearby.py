@@ -54,4 +54,4 @@ def walking_transfers(raw_stops: DataFrame, metres: float) -> DataFrame:
     near = pairs.select(F.least("a.stop", "b.stop").alias("a"), F.greatest("a.stop", "b.stop").alias("b"), distance.alias("metres"))
     return near.where(F.col("metres") <= metres).select(
         F.col("a.feed").alias("feed_a"), F.col("a.stop_id").alias("stop_a"), F.col("b.feed").alias("feed_b"), F.col("b.stop_id").alias("stop_b"), "metres"
-    )
+    )

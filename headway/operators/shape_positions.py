@@ -51,7 +51,7 @@ def places_on_path(path: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.
     off = (
         (stops[:, None, 0] - path[None, :-1, 0] - nearest * directions[None, :, 0]) ** 2
         + (stops[:, None, 1] - path[None, :-1, 1] - nearest * directions[None, :, 1]) ** 2
-    )
+    )
     least = off.min(axis=1, keepdims=True)
     near = off <= least
     for longest in (1, 1, len(stops)):

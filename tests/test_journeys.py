@@ -30,7 +30,7 @@ def search_by_rides(visits, start, ready_at):
     rides = [
         (a[2], a[4], b[2], b[3]) for a in visits for b in visits
         if a[0] == b[0] is not None and None not in (a[1], b[1], a[2], b[2], a[4], b[3]) and b[1] > a[1] and b[3] >= a[4]
-    ]
+    ]
     reached, best, listed = {start: ready_at}, {start: ready_at}, {}
     for changes in range(len(visits)):
         following = {}

@@ -65,7 +65,7 @@ def test_sound_lines_are_loaded_and_faulty_ones_set_aside(spark, scratch):
         ("gtfs_calendar", 3, "duplicate"), ("gtfs_calendar", 4, "column"),
         ("gtfs_calendar_dates", 2, "orphan"), ("gtfs_calendar_dates", 3, "duplicate"), ("gtfs_calendar_dates", 4, "orphan"),
         ("gtfs_stop_times", 8, "orphan"), ("gtfs_stops", 5, "column"), ("gtfs_trips", 5, "orphan"),
-    ]
+    ]
     assert storage.read_current(spark, root, "map").count() == 10
     assert storage.read_current(spark, root, "stops_info").count() == 6
     lines = os.path.join(root, "lines", storage.current_version(spark, root), "gtfs_stops")
