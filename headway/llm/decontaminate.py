@@ -2,25 +2,29 @@
 
 Texts are normalised to lower-case words of letters, digits and everything beyond ASCII. The
 automaton holds every window of consecutive words of every item and reads a normalised text once.
-Hits are kept as word ranges and mapped back to offsets in the original text.
+Hits are kept as word ranges and mapped back to offsets in the original text. A benchmark too large for
+one automaton is read in blocks, one after another, each with a pass of its own over the documents.
 """
 
 from __future__ import annotations
 
 import functools
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.llm.common import utf8
+from headway.llm.common import pin, utf8
 
 WINDOW = 10
-#: Benchmark text that one automaton holds, in bytes; more takes several passes over the documents.
+#: Benchmark text that one automaton holds, in bytes; only one is in memory at a time.
 MAX_ITEM_BYTES = 400_000
-RESULT = "struct<n_words: long, n_hit: long, items: array<string>, spans: array<struct<start: long, end: long>>>"
+_RANGES = "array<struct<start: long, end: long>>"
+RESULT = f"struct<n_words: long, n_hit: long, items: array<string>, words: {_RANGES}, spans: {_RANGES}>"
 
 #: Capital letters to small ones, other ASCII but digits and letters to a space.
 NORMAL = bytes(
@@ -94,17 +98,40 @@ def original_spans(text: bytes, ranges: list[tuple[int, int]]) -> list[dict[str,
     return [{"start": int(letters[starts[a]]), "end": int(letters[ends[b - 1]])} for a, b in ranges]
 
 
-def _blocks(items: DataFrame, id_col: str, text_col: str, window: int) -> list[Windows]:
+def _blocks(items: DataFrame, id_col: str, text_col: str, window: int) -> Iterator[Windows]:
     """The items in blocks of bounded size, read one after another."""
-    blocks, held, size = [], [], 0
+    held, size = [], 0
     for row in items.select(F.col(id_col).cast("string").alias("id"), utf8(text_col).alias("text")).toLocalIterator():
         text = bytes(row["text"])
         if held and size + len(text) > MAX_ITEM_BYTES:
-            blocks.append(Windows(held, window))
+            yield Windows(held, window)
             held, size = [], 0
         held.append((row["id"], text))
         size += len(text)
-    return [*blocks, Windows(held, window)]
+    yield Windows(held, window)
+
+
+def _finder(shared: Broadcast):
+    """Adds what the shared block finds in each text to what earlier blocks found."""
+
+    @F.arrow_udf(RESULT)
+    def find(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        out = []
+        for value, before in zip(texts, earlier.to_pylist(), strict=True):
+            text = value.as_py()
+            n_words, ranges, ids = shared.value.scan(text)
+            if before:
+                ranges = ranges + [(part["start"], part["end"]) for part in before["words"]]
+                ids = ids | set(before["items"])
+            merged = merge(ranges)
+            spans = original_spans(text, merged) if merged else []
+            words = [{"start": a, "end": b} for a, b in merged]
+            out.append({"n_words": n_words, "n_hit": sum(b - a for a, b in merged), "items": sorted(ids - {None}), "words": words, "spans": spans})
+        span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        kind = [("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("words", span), ("spans", span)]
+        return pa.array(out, pa.struct(kind))
+
+    return find.asNondeterministic()
 
 
 def find_benchmark_text(
@@ -113,29 +140,21 @@ def find_benchmark_text(
     """(row, found) per document: the input row as a struct, and the benchmark text in it.
 
     ``found`` has the number of words, of words inside any window found (``n_hit``), the sorted ids
-    of the items found as text, and the merged spans in the original text. Null texts have no words;
+    of the items found as text, and the merged hits as ``words`` from and to, and as spans in the original text. Null texts have no words;
     an item without words is never found; an item with fewer words than a window is one window.
     Items without an id count for ``n_hit`` and the spans only. Items that share an id are one.
     """
     context = docs.sparkSession.sparkContext
-    shared = [context.broadcast(block) for block in _blocks(items, item_id_col, item_text_col, window)]
-
-    @F.arrow_udf(RESULT)
-    def find(texts: pa.Array) -> pa.Array:
-        out = []
-        for value in texts:
-            text, ranges, ids, n_words = value.as_py(), [], set(), 0
-            for block in shared:
-                n_words, more, found = block.value.scan(text)
-                ranges += more
-                ids |= found
-            merged = merge(ranges)
-            spans = original_spans(text, merged) if merged else []
-            out.append({"n_words": n_words, "n_hit": sum(b - a for a, b in merged), "items": sorted(ids - {None}), "spans": spans})
-        span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        return pa.array(out, pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("spans", span)]))
-
-    return docs.select(F.struct("*").alias("row"), find.asNondeterministic()(utf8(text_col)).alias("found"))
+    found = docs.select(F.struct("*").alias("row"), utf8(text_col).alias("text"), F.lit(None).cast(RESULT).alias("found"))
+    blocks = _blocks(items, item_id_col, item_text_col, window)
+    block = next(blocks)
+    while block is not None:
+        shared, block = context.broadcast(block), next(blocks, None)
+        found = found.withColumn("found", _finder(shared)("text", "found"))
+        if block is not None:  # written before the next block is sent out, so that this one can go
+            found = pin(found, "benchmark-hits")
+            shared.unpersist()
+    return found.select("row", "found")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:

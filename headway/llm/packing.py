@@ -138,6 +138,17 @@ def encode_pieces(docs: DataFrame, tokenizer: str, capacity: int, id_col: str, t
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), text).mapInArrow(encode, PIECES)
 
 
+def _dense(capacity: int):
+    """One task's numbers by length as an array, so that a piece finds its own at once."""
+
+    def gather(table: pa.Table) -> pa.Table:
+        before = np.zeros(capacity + 1, dtype=np.int64)
+        before[table.column("length").to_numpy()] = table.column("before").to_numpy()
+        return pa.table({"task": table.column("task").slice(0, 1), "before": pa.array([before], pa.list_(pa.int64()))})
+
+    return gather
+
+
 def pack_documents(
     docs: DataFrame, tokenizer: str, capacity: int = 2048, id_col: str = "doc_id", text_col: str = "text", end_id: int = 0
 ) -> DataFrame:
@@ -167,6 +178,7 @@ def pack_documents(
         sequence = at["sequence"][found] + number - at["from"][found]
         return pa.StructArray.from_arrays([pa.array(sequence), pa.array(at["offset"][found])], ["sequence_id", "offset"])
 
-    placed = pieces.join(offsets.select("length", "task", "before"), ["length", "task"])
-    placed = placed.withColumn("place", place("length", F.col("nth") + F.col("before")))
+    by_task = pin(offsets.groupBy("task").applyInArrow(_dense(capacity), "task int, before array<long>"), "packing-numbers")
+    number = F.col("nth") + F.get("before", F.col("length"))
+    placed = pieces.join(by_task, "task").withColumn("place", place("length", number))
     return placed.select("doc_id", "piece", "start", "length", "ids", "place.sequence_id", "place.offset")

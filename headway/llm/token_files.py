@@ -35,6 +35,8 @@ HAS_CHECKSUMS = 0x80
 ENTRY = np.dtype([("compressed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 INDEX_ENTRY = np.dtype([("has_id", "u1"), ("doc_id", "<i8"), ("n_tokens", "<u8")])
 
+#: A writer holds an index entry for each of its documents until the file ends.
+DOCUMENTS_PER_FILE = 100_000
 CATALOG = "path string, file_no int, width int, n_documents long, n_tokens long"
 DOCUMENTS = "file_no int, position long, doc_id long, start long, n_tokens long, ids binary"
 
@@ -108,11 +110,11 @@ def write_token_files(
 
     A null text is empty and holds the end id only. Null ids come first; rows that share an id are
     all kept, in the order of their texts' hashes. An empty table gives an empty catalog.
-    ``files`` defaults to the session's number of shuffle partitions.
+    ``files`` defaults to one for 100,000 documents, and to the session's shuffle partitions at least.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "token-files")
-    files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = files or max(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.count() // DOCUMENTS_PER_FILE)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     ordered = rows.withColumn("tie", F.xxhash64("text")).repartitionByRange(files, "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
 
