@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before kept and returns those that it keeps, with the
 same columns; the last one returns packed pieces. Every stage is written to the shared folder before
 the next one reads it, so a lost executor costs one stage's work at most.
+
+Columns may be null in any stage, and an empty table gives an empty result. Null and empty texts fail the
+quality rules; where a stage meets them nevertheless, they count as texts without words. Rows are judged
+one by one, so repeated ones fare alike, except that near-duplicate removal keeps one row of equal texts.
 """
 
 from __future__ import annotations
