@@ -14,7 +14,9 @@ from itertools import islice
 import numpy as np
 
 #: Words whose ids a worker keeps; of a full store, the half that has been there longest goes.
-MAX_KEPT = 1_800_000
+MAX_KEPT = 1_000_000
+#: Marks of words that appeared before, one byte each.
+MARKS = 1 << 23
 
 #: The split that byte-level vocabularies of this family are trained with.
 PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -32,12 +34,23 @@ def _byte_letters() -> dict[int, str]:
 
 
 class _Store(dict):
-    """Ids by text, with room for so many."""
+    """Ids by text, with room for so many. Texts are kept from their second appearance on.
+
+    Most different words of a large collection appear only once; they leave no more than a mark.
+    """
+
+    def __init__(self):
+        self.marks = bytearray(MARKS)
 
     def keep(self, text: str, ids: bytes) -> bytes:
+        mark = hash(text) % MARKS
+        if not self.marks[mark]:
+            self.marks[mark] = 1
+            return ids
         if len(self) >= MAX_KEPT:
             for old in list(islice(self, max(1, MAX_KEPT // 2))):
                 del self[old]
+            self.marks = bytearray(MARKS)
         self[text] = ids
         return ids
 
@@ -46,6 +59,7 @@ class _Parts(_Store):
     """Ids of the parts that words are split into; a missing one is encoded and kept."""
 
     def __init__(self, model, vocabulary_size: int):
+        super().__init__()
         self.tokenize = model.tokenize
         self.letters = _byte_letters()
         self.space = self.letters[0x20]
@@ -66,6 +80,7 @@ class _Words(_Store):
     def __init__(self, parts: _Parts):
         import regex
 
+        super().__init__()
         self.parts = parts
         self.split = regex.compile(PARTS).findall
 
