@@ -150,11 +150,11 @@ def judge(text: bytes, max_loss: float, shared: Collection[int] = ()) -> tuple:
     )
 
 
-def judge_lines(docs: DataFrame, text_col: str = "text", max_loss: float = 0.5) -> DataFrame:
+def judge_lines(docs: DataFrame, text_col: str = "text", max_loss: float = 0.5, cleaned: bool = True) -> DataFrame:
     """(row, quality) per document: the input row as a struct, and what was found in its text.
 
     ``quality`` has the counts, ``base_failed``, the share of the text ``lost`` with failing lines,
-    ``kept`` and the cleaned ``text``. A null text has no words and fails. Rows are judged one by
+    ``kept`` and, if wanted, the ``cleaned`` text. A null text has no words and fails. Rows are judged one by
     one, so repeated rows get equal results; an empty table gives an empty result. The documents are read
     twice: first for the lines that many of them share.
     """
@@ -164,7 +164,7 @@ def judge_lines(docs: DataFrame, text_col: str = "text", max_loss: float = 0.5)
     def quality(texts: pa.Array) -> pa.Array:
         kind = pa.struct([(n, pa.int64()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
                          + [("base_failed", pa.bool_()), ("lost", pa.float64()), ("kept", pa.bool_()), ("text", pa.string())])
-        found = [judge(text.as_py(), max_loss, shared) for text in texts]
+        found = [judge(text.as_py(), max_loss, shared) for text in texts] if cleaned else [(*judge(text.as_py(), max_loss, shared)[:-1], None) for text in texts]
         columns = zip(*found) if found else [[]] * len(kind)
         return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kind, strict=True)], fields=list(kind))
 

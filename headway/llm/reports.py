@@ -30,7 +30,7 @@ def _tokenizer() -> str:
 
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol, line and repetition counts of every document, and whether it is kept."""
-    judged = judge_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    judged = judge_lines(_table(spark, folder, "documents").select("doc_id", "text"), cleaned=False)
     fields = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost")
     return judged.select("row.doc_id", *(F.col(f"quality.{f}") for f in fields))
 
