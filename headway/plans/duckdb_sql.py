@@ -1085,3 +1085,23 @@ STATEMENTS |= {
     "stream_next_poll": STREAM_NEXT_POLL_SQL,
     "silent_trip_alerts": SILENT_TRIP_ALERTS_SQL,
 }
+
+EXPECTED_ARRIVALS_SQL = f"""WITH {_LATEST_CTE}, st AS ({CITY_STOP_TIMES_SQL}),
+visits AS (
+  SELECT DISTINCT ON (trip_id, stop_seq) trip_id, stop_seq, stop_id, {_clock('arrival_time')} + 1772409600 AS scheduled
+  FROM st WHERE trip_id IS NOT NULL AND stop_seq IS NOT NULL AND {_clock('arrival_time')} IS NOT NULL
+  ORDER BY trip_id, stop_seq, line_no
+), told AS (
+  SELECT v.trip_id, v.stop_seq, arg_max(l.arrival_time, (l.feed_ts, l.entity_pos, l.update_pos, l.snapshot_path)) AS prediction
+  FROM latest l JOIN (SELECT trip_id, stop_id, min(stop_seq) AS stop_seq FROM visits GROUP BY ALL) v
+    ON l.trip_id = v.trip_id AND l.stop_id = v.stop_id
+  WHERE l.arrival_time > 0 GROUP BY v.trip_id, v.stop_seq
+), followed AS (
+  SELECT v.*, t.prediction, last_value(t.prediction - v.scheduled IGNORE NULLS) OVER (PARTITION BY v.trip_id ORDER BY v.stop_seq) AS delay
+  FROM visits v LEFT JOIN told t ON v.trip_id = t.trip_id AND v.stop_seq = t.stop_seq
+)
+SELECT trip_id, stop_seq, stop_id, scheduled, scheduled + delay AS expected, delay, prediction IS NOT NULL AS predicted
+FROM followed WHERE delay IS NOT NULL
+"""
+
+STATEMENTS["expected_arrivals"] = EXPECTED_ARRIVALS_SQL

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from headway.operators import (
     client_visits,
+    decoded_files,
     delay_summaries,
     editions,
+    estimates,
     journeys,
     lookups,
     nearby,
     quality,
     realtime,
+    regional_lookups,
     service_day,
     shape_positions,
     timetable,
@@ -26,9 +29,10 @@ from headway.operators import (
     variants,
 )
 from headway.plans.context import FeedTables
-from headway.plans import storage
-from headway.schemas import GTFS_TABLES, LIVE_AGENCY, PROFILE_CITY, PROFILE_REGIONAL
+from headway.plans import map_versions, schedule_update, storage
+from headway.schemas import GTFS_TABLES, LIVE_AGENCY, PROFILE_CITY, PROFILE_REGIONAL, SERVICE_DAY_EPOCH, STATUS_UNSUPPORTED
 from headway.session import job_dir, new_run_dir
+from headway.sources import realtime_pb
 
 # Report parameters for the landed service day, Monday 2026-03-02 (UTC).
 SERVICE_DATE = "2026-03-02"  # the same service day as a date, for the schedule of the day
@@ -207,6 +211,22 @@ def schedule_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return editions.schedule_changes(current, stored(t.raw("gtfs_next_trips"), t.raw("gtfs_next_stop_times")))
 
 
+def export_schedule_update(spark: SparkSession, base_dir: str, overwrite: bool = True) -> DataFrame:
+    """What users of the exported city tables need to bring their copy to the next edition."""
+    t = FeedTables(spark, base_dir)
+    trips, times = typed.city_trips(t.raw("gtfs_next_trips")), typed.city_stop_times(t.raw("gtfs_next_stop_times"))
+    tables = {
+        "trips": (t.city_trips.drop("line_no"), trips.drop("line_no")),
+        "stops_info": (t.stops_info, timetable.stops_info(times, trips, t.city_calendar, t.city_stops)),
+    }
+    return schedule_update.export_update(spark, job_dir(spark, "schedule-update", base_dir), tables, overwrite)
+
+
+def fill_missing_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated times for the schedule lines of all feeds that lack one."""
+    return estimates.fill_missing_times(FeedTables(spark, base_dir).raw("gtfs_stop_times"))
+
+
 # ---------------------------------------------------------------- timetable and map
 
 
@@ -289,6 +309,27 @@ def delay_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
     return realtime.delay_by_route(FeedTables(spark, base_dir).delays)
 
 
+def expected_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each city trip with a live prediction is expected at its later stops."""
+    t = FeedTables(spark, base_dir)
+    return estimates.expected_arrivals(t.latest, t.city_stop_times, SERVICE_DAY_EPOCH)
+
+
+def decode_feed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All trip updates of the raw realtime files as sent; undecodable files are stored whole, apart from the rest."""
+    files = FeedTables(spark, base_dir).raw("rt_files").dropDuplicates(["file_path"])
+    decoded = realtime_pb.decode_feed_messages(files.selectExpr("file_path AS path", "landed_at AS modificationTime", "payload AS content")).checkpoint()
+    broken = files.join(realtime_pb.failed(decoded).select(F.col("snapshot_path").alias("file_path"), "error"), "file_path")
+    stored = storage.publish(spark, job_dir(spark, "feed-messages", base_dir), {"updates": decoded_files.feed_file_rows(decoded), "undecodable": broken})
+    return spark.read.parquet(f"{stored}/updates")
+
+
+def retire_map_versions(spark: SparkSession, base_dir: str, keep: int = 3) -> DataFrame:
+    """Publish the live map of every hour and keep the newest versions only."""
+    t = FeedTables(spark, base_dir)
+    return map_versions.publish_and_retire(spark, t.snapshots, t.on_map, keep)[1]
+
+
 def delay_quantiles_by_range(spark: SparkSession, base_dir: str, from_hour: int = 7, to_hour: int = 9) -> DataFrame:
     """Typical and bad delays per city route over some hours, from stored summaries per route and hour."""
     store = new_run_dir(spark, "delay-summaries")
@@ -385,6 +426,17 @@ def unserved_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookups.unserved_lookups(t.lookups, t.map_routes, t.served_stops)
 
 
+def answer_regional_lookups(spark: SparkSession, base_dir: str, service_date: str = SERVICE_DATE) -> DataFrame:
+    """Scheduled arrivals for lookups of agencies without live data."""
+    t = FeedTables(spark, base_dir)
+    asked = t.lookups.where(lookups.lookup_status() == STATUS_UNSUPPORTED)
+    services = t.service_days.where(F.col("service_date") == F.lit(service_date).cast("date")).select("feed", "service_id")
+    times = t.raw("gtfs_stop_times")
+    return regional_lookups.answer_regional_lookups(
+        asked, services, t.raw("gtfs_trips"), t.raw("gtfs_stops"), times, estimates.fill_missing_times(times), service_day.midnight_epoch(service_date)
+    )
+
+
 def lookup_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visits of each client session, and whether each ended with a usable answer."""
     t = FeedTables(spark, base_dir)

@@ -19,14 +19,14 @@ COMMITS = "_commits"
 VERSIONS = "versions"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return fs.getFileStatus(hpath).isDirectory()
 
 
@@ -41,7 +41,7 @@ def version_path(root: str, version: str) -> str:
 def commit(spark: SparkSession, root: str, version: str) -> None:
     """Publish ``version`` as the current table set of ``root``."""
     marker = f"{root.rstrip('/')}/{COMMITS}/{int(time.time() * 1000):015d}-{version}"
-    fs, path = _fs(spark, marker)
+    fs, path = file_system(spark, marker)
     out = fs.create(path, False)
     out.write(bytearray(version.encode("utf-8")))
     out.close()
@@ -61,7 +61,7 @@ def stamp(spark: SparkSession, paths: list[str]) -> str:
     """A short text that changes when the files under any of ``paths`` are replaced or added to."""
     seen = []
     for path in paths:
-        fs, hpath = _fs(spark, path)
+        fs, hpath = file_system(spark, path)
         held = fs.getContentSummary(hpath)
         seen.append((held.getLength(), held.getFileCount(), fs.getFileStatus(hpath).getModificationTime()))
     return hashlib.sha256(repr(seen).encode()).hexdigest()[:16]
@@ -69,7 +69,7 @@ def stamp(spark: SparkSession, paths: list[str]) -> str:
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The most recently committed version of ``root``, or None before the first commit."""
-    fs, path = _fs(spark, f"{root.rstrip('/')}/{COMMITS}")
+    fs, path = file_system(spark, f"{root.rstrip('/')}/{COMMITS}")
     if not fs.exists(path):
         return None
     names = sorted(status.getPath().getName() for status in fs.listStatus(path))
@@ -86,11 +86,11 @@ def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """True when a file or folder matches the glob ``pattern``."""
-    fs, hpath = _fs(spark, pattern)
+    fs, hpath = file_system(spark, pattern)
     return bool(fs.globStatus(hpath))
