@@ -116,7 +116,8 @@ def judge_urls(urls: DataFrame, rules: DataFrame, listed: DataFrame, url_col: st
     entries = entries.dropna(subset=["key"]).unionByName(
         listed.filter("url is not null").select(_url_key(F.col("url")).alias("key"), F.lit(None).cast("string").alias("rule"), F.lit("block").alias("verdict"))
     )
-    entries = entries.groupBy("key").agg(F.min(F.struct("rule", "verdict")).alias("entry"))
+    # Read three times: to count and to hash the keys, and by the join.
+    entries = pin(entries.groupBy("key").agg(F.min(F.struct("rule", "verdict")).alias("entry")), "url-entries")
     words = spark.sparkContext.broadcast(build_filter(entries.select("key")))
     # Path starts need trying at the lengths that rules have, parent domains at their numbers of labels, so
     # a URL has as many keys as the rules have shapes, however long it is.
