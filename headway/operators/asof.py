@@ -26,17 +26,28 @@ LAST_SECOND = 253_402_300_799
 _WINNER = ("feed_ts", "entity_pos", "update_pos", "snapshot_path", "arrival_time")
 
 
-def prediction_history(snapshots: DataFrame, on_map: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """(KEY, valid_from, valid_to, arrival_time): each key's predicted arrival over landing time.
+def landing_winners(snapshots: DataFrame, on_map: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(KEY, landed_at, w): the last update of each map key in what landed at one moment.
 
-    One row per longest stretch in which the arrival stays the same; 0, an erased prediction, is a
-    value like any other. valid_to is null in a key's last row. Updates are first reduced to one winner
-    per key and landing time, so the ordered pass over a key is bounded by the number of landings.
     ``on_map`` keeps the rows whose KEY is a key of the trip/stop map.
     """
     flat = flatten_trip_updates(snapshots.where(F.col("landed_at").isNotNull()), dedupe=False, keep=("landed_at",))
     accepted = flat.withColumn("trip_id", parse_int("trip_id")).where(F.col("trip_id").isNotNull())
-    per_landing = on_map(accepted.groupBy(*KEY, "landed_at").agg(F.max(F.struct(*_WINNER)).alias("w")))
+    return on_map(accepted.groupBy(*KEY, "landed_at").agg(F.max(F.struct(*_WINNER)).alias("w")))
+
+
+def prediction_history(snapshots: DataFrame, on_map: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(KEY, valid_from, valid_to, arrival_time): each key's predicted arrival over landing time."""
+    return history_of_landings(landing_winners(snapshots, on_map))
+
+
+def history_of_landings(per_landing: DataFrame) -> DataFrame:
+    """(KEY, valid_from, valid_to, arrival_time) from one winner (KEY, landed_at, w) per key and landing time.
+
+    One row per longest stretch in which the arrival stays the same; 0, an erased prediction, is a
+    value like any other. valid_to is null in a key's last row. The ordered pass over a key is bounded by
+    the number of landings.
+    """
     landings = Window.partitionBy(*KEY).orderBy("landed_at")
     running = per_landing.select(
         *KEY,

@@ -91,7 +91,10 @@ def current_export(spark: SparkSession, out_dir: str) -> str:
 def _write_export(spark: SparkSession, tables: list[ExportTable], base: str, sample_rows: int | None) -> None:
     sidecar = []
     for table in tables:
-        df = table.df if sample_rows is None else first_rows(table.df, table.sample_order, sample_rows)
+        df = table.df
+        if sample_rows is not None:
+            # A composite order reads its table three times to find the cut, so joins are done once before.
+            df = first_rows(df.checkpoint() if len(table.sample_order) > 2 else df, table.sample_order, sample_rows)
         converted = export_types(df)
         sidecar.append((table.name, [list(c) for c in export_schema(converted)], list(table.primary_key)))
         (

@@ -85,6 +85,12 @@ def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{version_path(root, version)}/{table}")
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly under ``path``, none if it is not there."""
+    fs, hpath = file_system(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))

@@ -9,8 +9,11 @@ returns what a reader of its sink sees. In production the same ``start_*`` funct
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from headway.functions.clock import epoch_seconds
 from headway.operators import asof
+from headway.operators.realtime import KEY
 from headway.plans.context import FeedTables
 from headway.plans.jobs import BOARD_NOW
 from headway.plans.storage import is_folder, publish, stamp
@@ -20,6 +23,7 @@ from headway.sources.landed import table_path
 from headway.streaming.answers import read_answers, start_answer_stream
 from headway.streaming.board import read_board, start_board_stream
 from headway.streaming.feed_files import read_updates
+from headway.streaming.landed_predictions import add_base, landings_since, start_filing_stream
 from headway.streaming.live_map import read_predictions, start_live_map_stream
 from headway.streaming.next_poll import read_next_polls, start_next_poll_stream
 from headway.streaming.poll_health import read_poll_health, start_poll_health_stream
@@ -146,20 +150,22 @@ def answers_as_of_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_request_answers(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
     """Answer the landed messages; each micro-batch uses the snapshots that have landed by then.
 
-    Only updates of routes that the batch asks for are reduced to their history.
+    Snapshots are read once: what they predict is filed by the hour, and a batch reads the hours that its
+    messages need.
     """
     run = _state_dir(spark, base_dir, "answer-stream", state)
     t = _pinned_schedule(FeedTables(spark, base_dir))
     routes = t.map_routes.checkpoint()
+    store = f"{run}/landed"
 
     def answer(messages: DataFrame) -> DataFrame:
+        snapshots = _snapshot_stream(spark, base_dir)
+        start_filing_stream(spark, snapshots, t.on_map, store, f"{run}/filing-checkpoint", available_now=True).awaitTermination()
+        since = messages.agg(F.min(epoch_seconds("received_at"))).first()[0]
         asked = messages.select("route_id").distinct()
-
-        def asked_on_map(updates: DataFrame) -> DataFrame:
-            return t.on_map(updates.join(asked, "route_id", "left_semi").select(*updates.columns))
-
-        landed = FeedTables(spark, base_dir).snapshots
-        stretches = asof.fresh_stretches(asof.prediction_history(landed, asked_on_map))
+        landings = landings_since(spark, store, since or 0).join(asked, "route_id", "left_semi")
+        stretches = asof.fresh_stretches(asof.history_of_landings(landings.groupBy(*KEY, "landed_at").agg(F.max("w").alias("w"))))
+        add_base(spark, store)
         return asof.answer_as_of_arrival(messages, routes, t.live_map(stretches), stretches)
 
     query = start_answer_stream(

@@ -151,3 +151,26 @@ def test_live_map_stream_resumes_and_merges_into_its_store(spark, base, scratch)
         got = stream_jobs.stream_live_map(spark, feed, state)
     assert spark_rows(got) == spark_rows(jobs.refresh_live_map(spark, base))
     assert len(os.listdir(state)) == 1  # the second run went on where the first stopped
+
+
+def test_answers_from_the_filed_history_equal_a_replay(spark, base, scratch):
+    feed, state = os.path.join(scratch, "feed"), os.path.join(scratch, "state")
+    os.makedirs(feed)
+    for name in ("gtfs_calendar", "gtfs_trips", "gtfs_stops", "gtfs_stop_times"):
+        os.symlink(os.path.join(base, f"{name}.parquet"), os.path.join(feed, f"{name}.parquet"))
+    polls, messages = (spark.read.parquet(os.path.join(base, f"{t}.parquet")) for t in ("rt_snapshots", "arrival_requests"))
+    slot = lambda at: F.floor(F.unix_seconds(at) / (5 * 3600))
+    slots = [r["s"] for r in messages.select(slot("received_at").alias("s")).distinct().orderBy("s").collect()]
+    land_in = lambda table, name: table.coalesce(1).write.mode("append").parquet(os.path.join(feed, f"{name}.parquet"))
+    for k in slots:
+        land_in(polls.where(slot("landed_at") == k), "rt_snapshots")
+        # A tenth of the messages is only read after the next hours' snapshots have landed.
+        late = F.col("request_id") % 10 == 0
+        land_in(messages.where((slot("received_at") == k) & ~late | (slot("received_at") == k - 1) & late), "arrival_requests")
+        stream_jobs.stream_request_answers(spark, feed, state)
+    land_in(messages.where((slot("received_at") == slots[-1]) & (F.col("request_id") % 10 == 0)), "arrival_requests")
+    got = stream_jobs.stream_request_answers(spark, feed, state)
+    assert spark_rows(got) == spark_rows(stream_jobs.answers_as_of_arrival(spark, base))
+    (run_dir,) = os.listdir(state)
+    bases = os.listdir(os.path.join(state, run_dir, "landed", "bases"))
+    assert len(bases) == len(slots)  # each run read what landed since the last base only
