@@ -146,7 +146,7 @@ def judge(text: bytes, max_loss: float, shared: Collection[int] = ()) -> tuple:
     share = lost / own if own else float(bool(text))
     return (
         len(words), len(letters.decode()), len(text) - len(text.translate(None, SYMBOLS)), duplicates, repeats,
-        base_failed, share, not base_failed and share <= max_loss, b"\n".join(kept_lines).decode(),
+        base_failed, share, not base_failed and share <= max_loss, b"\n".join(kept_lines),
     )
 
 
@@ -162,11 +162,11 @@ def judge_lines(docs: DataFrame, text_col: str = "text", max_loss: float = 0.5,
 
     @F.arrow_udf(RESULT)
     def quality(texts: pa.Array) -> pa.Array:
-        kind = pa.struct([(n, pa.int64()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-                         + [("base_failed", pa.bool_()), ("lost", pa.float64()), ("kept", pa.bool_()), ("text", pa.string())])
+        kinds = [*[pa.int64()] * 5, pa.bool_(), pa.float64(), pa.bool_(), pa.binary()]
         found = [judge(text.as_py(), max_loss, shared) for text in texts] if cleaned else [(*judge(text.as_py(), max_loss, shared)[:-1], None) for text in texts]
-        columns = zip(*found) if found else [[]] * len(kind)
-        return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kind, strict=True)], fields=list(kind))
+        *measures, kept = (pa.array(c, kind) for c, kind in zip(zip(*found) if found else [[]] * len(kinds), kinds, strict=True))
+        names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "lost", "kept", "text"]
+        return pa.StructArray.from_arrays([*measures, kept.view(pa.string())], names=names)
 
     return docs.select(F.struct("*").alias("row"), quality.asNondeterministic()(utf8(text_col)).alias("quality"))
 
