@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.operators import lookups, realtime, service_day, timetable, typed
+from headway.plans import storage
 from headway.schemas import CITY_FEED, REQUESTS_TABLE, SERVICE_DAY_EPOCH, SNAPSHOTS_TABLE
 from headway.sources.landed import read_table
 
@@ -235,3 +236,40 @@ class FeedTables:
     @cached_property
     def lookups(self) -> DataFrame:
         return lookups.parse_requests(self.parsed_messages)
+
+
+class StoredSchedule(FeedTables):
+    """The city schedule as the warehouse under ``warehouse`` holds it, with the landed predictions and lookups.
+
+    Its timetable is joined already and its faulty lines are left out, so reports that need the stop
+    patterns read one stored table instead of joining all landed stop times again.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, warehouse: str, city_feed: str = CITY_FEED):
+        super().__init__(spark, base_dir, city_feed)
+        self.version = storage.version_path(warehouse, storage.require_version(spark, warehouse))
+
+    def stored(self, name: str) -> DataFrame:
+        """A table of the version that was current when this schedule was opened."""
+        return self.spark.read.parquet(f"{self.version}/{name}")
+
+    @property
+    def city_calendar(self) -> DataFrame:
+        return self.stored("calendar")
+
+    @cached_property
+    def city_trips(self) -> DataFrame:
+        return self.stored("trips")
+
+    @cached_property
+    def city_stops(self) -> DataFrame:
+        return self.stored("stops")
+
+    @cached_property
+    def stops_info(self) -> DataFrame:
+        return self.stored("stops_info")
+
+
+def feed_tables(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> FeedTables:
+    """The tables of a landed folder, with the schedule from a warehouse if one is named."""
+    return FeedTables(spark, base_dir) if warehouse is None else StoredSchedule(spark, base_dir, warehouse)

@@ -28,7 +28,7 @@ from headway.operators import (
     typed,
     variants,
 )
-from headway.plans.context import FeedTables
+from headway.plans.context import FeedTables, feed_tables
 from headway.plans import map_versions, schedule_update, storage
 from headway.schemas import GTFS_TABLES, LIVE_AGENCY, PROFILE_CITY, PROFILE_REGIONAL, SERVICE_DAY_EPOCH, STATUS_UNSUPPORTED
 from headway.session import job_dir, new_run_dir
@@ -276,12 +276,12 @@ def refresh_live_map(spark: SparkSession, base_dir: str) -> DataFrame:
     return _stored(spark, "predictions", base_dir, FeedTables(spark, base_dir).predictions)
 
 
-def next_arrivals_board(spark: SparkSession, base_dir: str, now: int = BOARD_NOW) -> DataFrame:
-    return FeedTables(spark, base_dir).board(now)
+def next_arrivals_board(spark: SparkSession, base_dir: str, now: int = BOARD_NOW, warehouse: str | None = None) -> DataFrame:
+    return feed_tables(spark, base_dir, warehouse).board(now)
 
 
-def upcoming_arrivals(spark: SparkSession, base_dir: str, now: int = BOARD_NOW) -> DataFrame:
-    t = FeedTables(spark, base_dir)
+def upcoming_arrivals(spark: SparkSession, base_dir: str, now: int = BOARD_NOW, warehouse: str | None = None) -> DataFrame:
+    t = feed_tables(spark, base_dir, warehouse)
     # Only the asked route's updates are reduced to the latest ones.
     updates = realtime.flatten_trip_updates(t.snapshots, dedupe=False).where(F.col("route_id") == PROBE_ROUTE)
     fresh = realtime.fresh_predictions(realtime.latest_updates(updates), now)
@@ -409,13 +409,13 @@ def route_exists(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookups.route_exists(t.lookups, t.map_routes)
 
 
-def batch_arrivals(spark: SparkSession, base_dir: str, now: int = BOARD_NOW) -> DataFrame:
-    t = FeedTables(spark, base_dir).pin_patterns()
+def batch_arrivals(spark: SparkSession, base_dir: str, now: int = BOARD_NOW, warehouse: str | None = None) -> DataFrame:
+    t = feed_tables(spark, base_dir, warehouse).pin_patterns()
     return lookups.batch_arrivals(t.lookups, t.map_routes, t.board(now))
 
 
-def answer_requests(spark: SparkSession, base_dir: str, now: int = BOARD_NOW) -> DataFrame:
-    t = FeedTables(spark, base_dir).pin_patterns()
+def answer_requests(spark: SparkSession, base_dir: str, now: int = BOARD_NOW, warehouse: str | None = None) -> DataFrame:
+    t = feed_tables(spark, base_dir, warehouse).pin_patterns()
     answers = lookups.answer_messages(t.parsed_messages, t.map_routes, t.board(now))
     return _stored(spark, "answers", base_dir, answers)
 

@@ -78,11 +78,15 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return names[-1].split("-", 1)[1]
 
 
-def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
+def require_version(spark: SparkSession, root: str) -> str:
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no committed table set under {root}")
-    return spark.read.parquet(f"{version_path(root, version)}/{table}")
+    return version
+
+
+def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
+    return spark.read.parquet(f"{version_path(root, require_version(spark, root))}/{table}")
 
 
 def folders(spark: SparkSession, path: str) -> list[str]:

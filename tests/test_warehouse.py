@@ -5,12 +5,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from headway.plans import storage
+from headway.plans import jobs, storage
 from headway.plans.context import FeedTables
 from headway.plans.snapshot_export import city_export_tables, current_export, export_snapshot
 from headway.plans.warehouse import load_with_quarantine, profile_violations, rebuild_city_warehouse, rebuild_regional_warehouse
 from headway.schemas import GTFS_TABLES, PROFILE_CITY
 from tests import golden
+from tests.agreement import spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -141,3 +142,21 @@ def test_stored_timetable_and_map_are_ordered_by_route_then_stop_name(spark, cle
             keys += list(zip(t.column("route_id").to_pylist(), t.column("stop_name").to_pylist()))
         assert len(keys) == summary[table]["rows"]
         assert keys == sorted(keys, key=lambda k: (k[0] is not None, k[0], k[1] is not None, k[1]))
+
+
+def test_lookups_are_answered_from_the_stored_schedule(spark, data_dir, scratch):
+    base = os.path.join(data_dir, "sf0.001")
+    load_with_quarantine(spark, FeedTables(spark, base), scratch)
+    # The same sound lines, landed anew.
+    lines = os.path.join(scratch, "lines", storage.current_version(spark, scratch))
+    sound = os.path.join(scratch, "sound")
+    for name in GTFS_TABLES:
+        table = spark.read.schema(f"{golden.GTFS_DDL[name]}, reason string").parquet(os.path.join(lines, name))
+        table.where("reason IS NULL").drop("reason").write.parquet(os.path.join(sound, f"{name}.parquet"))
+    for name in ("rt_snapshots", "arrival_requests"):
+        os.symlink(os.path.join(base, f"{name}.parquet"), os.path.join(sound, f"{name}.parquet"))
+    noon = jobs.AS_OF_EPOCH  # when the smallest tables still have predictions
+    for job in (jobs.next_arrivals_board, jobs.batch_arrivals, jobs.answer_requests, jobs.upcoming_arrivals):
+        found = spark_rows(job(spark, base, noon, warehouse=scratch))
+        assert found == spark_rows(job(spark, sound, noon))
+        assert found or job is jobs.upcoming_arrivals
