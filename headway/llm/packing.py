@@ -1,9 +1,9 @@
 """Pack documents into fixed-length token sequences with exact-complement hashing.
 
 Only the number of pieces of each length matters for the plan, and lengths are bounded by the
-capacity. So the plan is made from a histogram: for the longest length left, its gap is looked up
-among single lengths, then pair sums, then triple sums of what is available; a combination that
-fills the gap exactly is taken as often as the counts allow. What has no exact complement goes to
+capacity. So the plan is made from a histogram: single, pair and triple sums of the lengths are indexed, and
+for the longest length left, what fills its gap exactly is looked up, fewest pieces first, and taken as
+often as the counts allow. What has no exact complement goes to
 the fullest sequence it fits, longest first. Spark encodes the texts, counts the lengths and gives
 every piece its place; the driver sees the histogram only.
 """
@@ -30,26 +30,56 @@ def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, first), *((at, capacity) for at in range(first, length, capacity))]
 
 
-def _complement(gap: int, left: np.ndarray) -> tuple[int, ...] | None:
-    """Up to three available lengths that sum to the gap, fewest first, longest first."""
-    if left[gap]:
-        return (gap,)
-    sizes = np.flatnonzero(left[: gap + 1])[::-1]
-    rest = gap - sizes
-    fits = (rest > 0) & (left[rest] > (rest == sizes))
-    if fits.any():
-        a = int(sizes[np.argmax(fits)])
-        return (a, gap - a)
-    for a in sizes[sizes >= -(-gap // 3)].tolist():  # the longest of three is a third at least
-        left[a] -= 1
-        b = sizes[sizes <= min(a, gap - a - 1)]
-        c = gap - a - b
-        fits = (left[b] > 0) & (left[c] > (b == c))
-        left[a] += 1
-        if fits.any():
-            b = int(b[np.argmax(fits)])
-            return (a, b, gap - a - b)
-    return None
+class _Sums:
+    """Combinations of one to three lengths by their sum, as long as enough pieces of each are left.
+
+    Pieces only become fewer, so a combination that has run out is passed over for good.
+    """
+
+    def __init__(self, left: np.ndarray):
+        self.left = left
+        capacity = len(left) - 1
+        self.sizes = np.flatnonzero(left)[::-1]
+        # All pairs in the order of their sums, the one with the longest piece first.
+        at, other = np.triu_indices(len(self.sizes))
+        longest, total = self.sizes[at], self.sizes[at] + self.sizes[other]
+        order = np.lexsort((-longest, total))
+        self.longest = longest[order].tolist()
+        bounds = np.searchsorted(total[order], np.arange(capacity + 2)).tolist()
+        self.pair_at, self.pair_end = bounds[:-1], bounds[1:]
+        self.triple_at = [0] * (capacity + 1)
+
+    def _pair(self, total: int) -> tuple[int, int] | None:
+        left = self.left
+        for at in range(self.pair_at[total], self.pair_end[total]):
+            a = self.longest[at]
+            if left[a] > (2 * a == total) and left[total - a]:
+                return a, total - a
+        return None
+
+    def find(self, total: int) -> tuple[int, ...] | None:
+        """The fewest lengths that sum to ``total``, with the longest piece possible."""
+        if self.left[total]:
+            return (total,)
+        pair = self._pair(total)
+        if pair:
+            while self.longest[self.pair_at[total]] != pair[0]:
+                self.pair_at[total] += 1
+            return pair
+        self.pair_at[total] = self.pair_end[total]
+        # A triple is a length and a pair for what it leaves.
+        while self.triple_at[total] < len(self.sizes):
+            a = int(self.sizes[self.triple_at[total]])
+            if 3 * a < total:
+                break
+            if a < total and self.left[a]:
+                self.left[a] -= 1
+                pair = self._pair(total - a)
+                self.left[a] += 1
+                if pair:
+                    return (a, *pair)
+            self.triple_at[total] += 1
+        return None
 
 
 def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
@@ -59,11 +89,11 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, .
     if left[capacity]:
         plan.append(((capacity,), int(left[capacity])))
         left[capacity] = 0
-    rest = np.zeros_like(left)
+    rest, sums = np.zeros_like(left), _Sums(left)
     for size in range(capacity - 1, 0, -1):
         while left[size]:
             left[size] -= 1
-            found = _complement(capacity - size, left)
+            found = sums.find(capacity - size)
             left[size] += 1
             if found is None:
                 rest[size], left[size] = left[size], 0
