@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,8 @@ NOTICES = (
     b"is licensed under", b"licensed under the", b"lorem ipsum", b"privacy policy", b"sign up for our",
     b"terms of service", b"terms of use",
 )
+#: Documents that are judged before their results are handed on.
+PART = 500
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 RESULT = f"struct<{MEASURES.replace(' long', ': long')}, base_failed: boolean, lost: double, kept: boolean, text: string>"
 
@@ -160,13 +163,20 @@ def judge_lines(docs: DataFrame, text_col: str = "text", max_loss: float = 0.5,
     """
     shared = shared_lines(docs, text_col)
 
+    kinds = [*[pa.int64()] * 5, pa.bool_(), pa.float64(), pa.bool_(), pa.binary()]
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "lost", "kept", "text"]
+
     @F.arrow_udf(RESULT)
-    def quality(texts: pa.Array) -> pa.Array:
-        kinds = [*[pa.int64()] * 5, pa.bool_(), pa.float64(), pa.bool_(), pa.binary()]
-        found = [judge(text.as_py(), max_loss, shared) for text in texts] if cleaned else [(*judge(text.as_py(), max_loss, shared)[:-1], None) for text in texts]
-        *measures, kept = (pa.array(c, kind) for c, kind in zip(zip(*found) if found else [[]] * len(kinds), kinds, strict=True))
-        names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "lost", "kept", "text"]
-        return pa.StructArray.from_arrays([*measures, kept.view(pa.string())], names=names)
+    def quality(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            # A batch goes back in small parts, so its cleaned texts are never held together.
+            for at in range(0, max(len(batch), 1), PART):
+                found = [judge(text.as_py(), max_loss, shared) for text in batch.slice(at, PART)]
+                if not cleaned:
+                    found = [(*measures, None) for *measures, _ in found]
+                *measures, kept = (pa.array(c, kind) for c, kind in zip(zip(*found) if found else [[]] * len(kinds), kinds, strict=True))
+                yield pa.StructArray.from_arrays([*measures, kept.view(pa.string())], names=names)
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.struct("*").alias("row"), quality.asNondeterministic()(utf8(text_col)).alias("quality"))
 

@@ -163,6 +163,7 @@ def encode_pieces(docs: DataFrame, tokenizer: str, capacity: int, id_col: str, t
                     rows, held = [], 0
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), text).mapInArrow(encode, PIECES)

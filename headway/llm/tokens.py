@@ -14,9 +14,9 @@ from itertools import islice
 import numpy as np
 
 #: Words whose ids a worker keeps; of a full store, the half that has been there longest goes.
-MAX_KEPT = 1_000_000
+MAX_KEPT = 600_000
 #: Marks of words that appeared before, one byte each.
-MARKS = 1 << 23
+MARKS = 1 << 22
 
 #: The split that byte-level vocabularies of this family are trained with.
 PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
