@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.llm.common import pin
+from headway.llm.common import bind, pin
 from headway.llm.tokens import word_encoder
 
 PIECES = "doc_id long, piece int, start long, length int, ids binary, task int, nth long"
@@ -126,19 +126,18 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, .
     return plan + [entry for entries in open_.values() for entry in entries]
 
 
-def _places(plan: list[tuple[tuple[int, ...], int]]) -> dict[str, np.ndarray]:
+def _places(plan: list[tuple[tuple[int, ...], int]]) -> dict[int, list[tuple[int, int, int]]]:
     """The plan by length: from which piece of the length on, in which sequence and where."""
     used: dict[int, int] = defaultdict(int)
-    rows, sequence = [], 0
+    places, sequence = defaultdict(list), 0
     for lengths, times in plan:
         offset = 0
         for size in lengths:
-            rows.append((size, used[size], sequence, offset))
+            places[size].append((used[size], sequence, offset))
             used[size] += times
             offset += size
         sequence += times
-    table = np.array(sorted(rows), dtype=np.int64).reshape(-1, 4)
-    return {"length": table[:, 0], "from": table[:, 1], "sequence": table[:, 2], "offset": table[:, 3]}
+    return places
 
 
 def encode_pieces(docs: DataFrame, tokenizer: str, capacity: int, id_col: str, text_col: str, end_id: int) -> DataFrame:
@@ -169,17 +168,6 @@ def encode_pieces(docs: DataFrame, tokenizer: str, capacity: int, id_col: str, t
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), text).mapInArrow(encode, PIECES)
 
 
-def _dense(capacity: int):
-    """One task's numbers by length as an array, so that a piece finds its own at once."""
-
-    def gather(table: pa.Table) -> pa.Table:
-        before = np.zeros(capacity + 1, dtype=np.int64)
-        before[table.column("length").to_numpy()] = table.column("before").to_numpy()
-        return pa.table({"task": table.column("task").slice(0, 1), "before": pa.array([before], pa.list_(pa.int64()))})
-
-    return gather
-
-
 def pack_documents(
     docs: DataFrame, tokenizer: str, capacity: int = 2048, id_col: str = "doc_id", text_col: str = "text", end_id: int = 0
 ) -> DataFrame:
@@ -197,19 +185,16 @@ def pack_documents(
     counts = np.zeros(capacity + 1, dtype=np.int64)
     for row in offsets.groupBy("length").agg(F.sum("n").alias("n")).collect():  # one row per length
         counts[row["length"]] = row["n"]
-    places = docs.sparkSession.sparkContext.broadcast(_places(plan_sequences(counts, capacity)))
-
-    @F.arrow_udf("struct<sequence_id: long, offset: long>")
-    def place(length: pa.Array, nth: pa.Array) -> pa.Array:
-        at, size, number = places.value, np.asarray(length, dtype=np.int64), np.asarray(nth, dtype=np.int64)
-        if not len(size):
-            return pa.StructArray.from_arrays([pa.array([], pa.int64())] * 2, ["sequence_id", "offset"])
-        step = int(max(number.max(), at["from"].max())) + 1  # orders by length, then by number
-        found = np.searchsorted(at["length"] * step + at["from"], size * step + number, side="right") - 1
-        sequence = at["sequence"][found] + number - at["from"][found]
-        return pa.StructArray.from_arrays([pa.array(sequence), pa.array(at["offset"][found])], ["sequence_id", "offset"])
-
-    by_task = pin(offsets.groupBy("task").applyInArrow(_dense(capacity), "task int, before array<long>"), "packing-numbers")
+    # One row per length, so it is small whatever the input.
+    places = docs.sparkSession.createDataFrame(
+        list(_places(plan_sequences(counts, capacity)).items()), "length int, places array<struct<first: long, sequence: long, offset: long>>"
+    )
+    # One task's numbers as an array by length, so that a piece finds its own at once.
+    listed = F.map_from_entries(F.collect_list(F.struct("length", "before")))
+    dense = bind(listed, lambda numbers: F.transform(F.sequence(F.lit(0), F.lit(capacity)), lambda length: F.try_element_at(numbers, length)))
+    by_task = pin(offsets.groupBy("task").agg(dense.alias("before")), "packing-numbers")
     number = F.col("nth") + F.get("before", F.col("length"))
-    placed = pieces.join(by_task, "task").withColumn("place", place("length", number))
-    return placed.select("doc_id", "piece", "start", "length", "ids", "place.sequence_id", "place.offset")
+    place = F.element_at(F.filter("places", lambda p: p["first"] <= number), -1)
+    placed = pieces.join(by_task, "task").join(F.broadcast(places), "length").select("doc_id", "piece", "start", "length", "ids", number.alias("number"), place.alias("place"))
+    sequence = F.col("place.sequence") + F.col("number") - F.col("place.first")
+    return placed.select("doc_id", "piece", "start", "length", "ids", sequence.alias("sequence_id"), "place.offset")
