@@ -269,3 +269,26 @@ def test_map_keys_are_counted_once_for_a_trip_under_two_headsigns(spark):
     counted = {r["route_id"]: r["map_keys"] for r in timetable.map_keys_by_route(patterns, trips, stops).collect()}
     # Trip 10 reaches a1, a2, b and c; trip 11 reaches a1, a2 and b in both directions.
     assert counted == {"1": 4 + 3 + 3, "2": 2}
+
+
+def _broadcast_rows(plan):
+    """Rows of every broadcast in an executed plan."""
+    name = plan.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return _broadcast_rows(plan.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return _broadcast_rows(plan.plan())
+    rows = [plan.metrics().apply("numOutputRows").value()] if name == "BroadcastExchangeExec" else []
+    children = plan.children()
+    return rows + [n for i in range(children.size()) for n in _broadcast_rows(children.apply(i))]
+
+
+def test_map_routes_hand_out_each_headsign_once_however_many_trips_run(spark):
+    trips = spark.range(5000).selectExpr("CAST(id % 2 AS int) AS route_id", "'Nord' AS trip_headsign")
+    patterns = spark.createDataFrame([("A", 0, "Nord", 1), ("B", 7, "Nord", 1)], "stop_name string, route_id int, trip_headsign string, stop_seq int")
+    stops = spark.range(3000).selectExpr("'A' AS stop_name").union(spark.createDataFrame([("B",)], "stop_name string"))
+    for derived in (timetable.map_route_ids, timetable.served_stops):
+        routes = derived(patterns, trips, stops)
+        assert [r["route_id"] for r in routes.collect()] == ["0"]
+        sent = _broadcast_rows(routes._jdf.queryExecution().executedPlan())
+        assert sent and max(sent) <= 2
