@@ -4,6 +4,9 @@ import io
 import os
 import zipfile
 
+from pyspark.sql import functions as F
+
+from headway.plans.context import FeedTables
 from headway.sources.archives import unpack_feed_archives
 from headway.sources.feed_csv import scan_feed_folder
 
@@ -100,3 +103,17 @@ def test_members_longer_than_a_piece_are_counted_whole(spark, scratch):
     assert {r["member"]: r["lines"] for r in rows} == {"stops.txt": 60_001, "empty.txt": 0}
     with open(os.path.join(out, "big", "stops.txt"), encoding="utf-8", newline="") as f:
         assert f.read() == text
+
+
+def test_stop_times_are_dealt_by_trip_into_parts_that_grow_with_the_files(spark, scratch):
+    rows = spark.range(8000).selectExpr(
+        "id AS line_no", "'ctv' AS feed", "CAST(id DIV 10 AS string) AS trip_id", "'08:00:00' AS arrival_time",
+        "'08:00:30' AS departure_time", "CAST(id AS string) AS stop_id", "CAST(id % 10 AS string) AS stop_sequence",
+    )
+    rows.repartition(2).write.parquet(f"{scratch}/gtfs_stop_times.parquet")
+    tables = FeedTables(spark, scratch)
+    dealt = tables.stop_times_by_trip.withColumn("part", F.spark_partition_id())
+    parts = dealt.groupBy("trip_id").agg(F.countDistinct("part").alias("parts"), F.count("*").alias("lines")).collect()
+    assert len(parts) == 800 and {(r["parts"], r["lines"]) for r in parts} == {(1, 10)}
+    scan_tasks = tables.raw("gtfs_stop_times").rdd.getNumPartitions()
+    assert max(r["count"] for r in dealt.groupBy("part").count().collect()) < 4 * 8000 / (16 * scan_tasks)
