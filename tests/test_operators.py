@@ -6,7 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from headway.functions.parse import day_letters, feed_prefixed, parse_float, parse_int
-from headway.operators import export, lookups, ordering, quality, timetable, typed
+from headway.operators import export, lookups, ordering, quality, realtime, service_day, timetable, typed
 
 
 def test_strict_integer_and_float_parsing(spark):
@@ -292,3 +292,32 @@ def test_map_routes_hand_out_each_headsign_once_however_many_trips_run(spark):
         assert [r["route_id"] for r in routes.collect()] == ["0"]
         sent = _broadcast_rows(routes._jdf.queryExecution().executedPlan())
         assert sent and max(sent) <= 2
+
+
+def _sent(df):
+    """Rows of the largest broadcast once ``df`` was computed."""
+    df.collect()
+    return max(_broadcast_rows(df._jdf.queryExecution().executedPlan()), default=0)
+
+
+def test_timetables_do_not_broadcast_the_trips(spark):
+    trips = spark.range(5000).selectExpr("CAST(id AS int) AS trip_id", "1 AS route_id", "'Nord' AS trip_headsign", "0 AS direction_id", "'s' AS service_id")
+    times = trips.selectExpr("trip_id", "'a' AS stop_id", "'08:00:00' AS arrival_time", "1 AS stop_seq")
+    services = spark.createDataFrame([("s",)], "service_id string")
+    stops = spark.createDataFrame([("a", "A")], "stop_id string, stop_name string")
+    info = timetable.stops_info(times, trips, services, stops)
+    of_day = service_day.service_day_timetable(times, trips, services, stops, "2026-03-02")
+    assert info.count() == of_day.count() == 5000
+    assert _sent(info) <= 1 and _sent(of_day) <= 1
+
+
+def test_joins_with_the_schedule_do_not_broadcast_the_predictions(spark):
+    calls = spark.range(5000).selectExpr("CAST(id AS int) AS trip_id", "'1' AS route_id", "0 AS direction_id", "'a' AS stop_id", "'A' AS stop_name")
+    latest = calls.selectExpr("trip_id", "route_id", "direction_id", "stop_id", "CAST(1000 AS bigint) AS arrival_time")
+    on_map = calls.selectExpr("*", "'Nord' AS trip_headsign", "1 AS stop_seq", "CAST(0 AS bigint) AS arrival_time")
+    planned = calls.selectExpr("*", "CAST(900 AS bigint) AS scheduled_at")
+    assert _sent(realtime.apply_updates(on_map, latest)) == 0
+    assert _sent(service_day.live_bunching(planned, latest)) == 0
+    reliability = service_day.stop_reliability(planned, latest)
+    assert _sent(reliability) == 0
+    assert [(r["visits"], r["predicted"], r["mean_lateness"]) for r in reliability.collect()] == [(5000, 5000, 100.0)]
